@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsgraph.functions.money import money_sum
+from opsgraph.operators.cleaning import CLEANED_VIEWS_SQL
 
 YEARS = (2020, 2021, 2022, 2023, 2024)
 
@@ -147,3 +148,86 @@ def customer_activity(clean_projects: DataFrame, clean_invoices: DataFrame,
         F.sum("expense_rows").alias("expense_rows"),
         F.sum("expenses").cast("double").alias("Total_Expenses"),
         F.sum("time_rows").alias("time_rows"), F.sum("hours").alias("Total_Hours")))
+
+
+# DuckDB statements for cross-checking, over the views of CLEANED_VIEWS_SQL.
+MONTHLY_BILLING_SQL = CLEANED_VIEWS_SQL + """
+SELECT Customer_Name, CAST(date_trunc('month', Date) AS DATE) AS month, COUNT(*) AS invoices,
+       CAST(SUM(Amount) AS DOUBLE) AS Total_Amount
+FROM ci WHERE Customer_Name IS NOT NULL AND Date IS NOT NULL GROUP BY 1, 2
+"""
+BILLING_ROLLUP_SQL = CLEANED_VIEWS_SQL + """,
+d AS (SELECT year(Date) AS year, Customer_Name, Amount FROM ci
+      WHERE Customer_Name IS NOT NULL AND Date IS NOT NULL)
+SELECT 0 AS level, year, Customer_Name, COUNT(*) AS invoices, CAST(SUM(Amount) AS DOUBLE) AS Total_Amount
+FROM d GROUP BY year, Customer_Name
+UNION ALL
+SELECT 1, year, NULL, COUNT(*), CAST(SUM(Amount) AS DOUBLE) FROM d GROUP BY year
+UNION ALL
+SELECT 2, NULL, NULL, COUNT(*), CAST(SUM(Amount) AS DOUBLE) FROM d HAVING COUNT(*) > 0
+"""
+BILLING_BY_YEAR_PIVOT_SQL = CLEANED_VIEWS_SQL + """
+SELECT Customer_Name,
+       CAST(SUM(CASE WHEN year(Date) = 2020 THEN Amount END) AS DOUBLE) AS y2020,
+       CAST(SUM(CASE WHEN year(Date) = 2021 THEN Amount END) AS DOUBLE) AS y2021,
+       CAST(SUM(CASE WHEN year(Date) = 2022 THEN Amount END) AS DOUBLE) AS y2022,
+       CAST(SUM(CASE WHEN year(Date) = 2023 THEN Amount END) AS DOUBLE) AS y2023,
+       CAST(SUM(CASE WHEN year(Date) = 2024 THEN Amount END) AS DOUBLE) AS y2024
+FROM ci WHERE Customer_Name IS NOT NULL GROUP BY Customer_Name
+"""
+RUNNING_BILLING_SQL = CLEANED_VIEWS_SQL + """,
+daily AS (SELECT Customer_Name, Date, COALESCE(SUM(Amount), 0) AS day FROM ci
+          WHERE Customer_Name IS NOT NULL AND Date IS NOT NULL GROUP BY 1, 2)
+SELECT Customer_Name, Date, CAST(day AS DOUBLE) AS day_amount,
+       CAST(SUM(day) OVER (PARTITION BY Customer_Name ORDER BY Date) AS DOUBLE) AS running_amount
+FROM daily
+"""
+INVOICE_INTERVALS_SQL = CLEANED_VIEWS_SQL + """,
+daily AS (SELECT Customer_Name, Date, COUNT(*) AS invoices FROM ci
+          WHERE Customer_Name IS NOT NULL AND Date IS NOT NULL GROUP BY 1, 2)
+SELECT Customer_Name, Date, invoices,
+       CAST(Date - lag(Date) OVER (PARTITION BY Customer_Name ORDER BY Date) AS INTEGER)
+         AS days_since_previous
+FROM daily
+"""
+HOURS_BY_PROJECT_SQL = CLEANED_VIEWS_SQL + """
+SELECT Project_Name, Customer_Name, COUNT(*) AS entries, COUNT(DISTINCT Employee_Name) AS employees,
+       SUM(Hours) AS Total_Hours
+FROM ct WHERE Project_Name IS NOT NULL GROUP BY 1, 2
+"""
+HOURS_BY_EMPLOYEE_SQL = CLEANED_VIEWS_SQL + """
+SELECT Employee_Name, COUNT(*) AS entries, COUNT(DISTINCT Customer_Name) AS customers,
+       COUNT(DISTINCT Project_Name) AS projects, SUM(Hours) AS Total_Hours
+FROM ct WHERE Employee_Name IS NOT NULL GROUP BY 1
+"""
+TOP_PROJECTS_PER_CUSTOMER_SQL = CLEANED_VIEWS_SQL + """,
+hp AS (SELECT Project_Name, Customer_Name, SUM(Hours) AS Total_Hours FROM ct
+       WHERE Project_Name IS NOT NULL AND Customer_Name IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT Customer_Name, CAST(row_number() OVER (PARTITION BY Customer_Name
+             ORDER BY round(Total_Hours, 6) DESC NULLS LAST, Project_Name ASC) AS INTEGER) AS rank,
+             Project_Name, Total_Hours FROM hp)
+SELECT * FROM r WHERE rank <= 3
+"""
+EMPLOYEE_RANK_IN_CUSTOMER_SQL = CLEANED_VIEWS_SQL + """,
+e AS (SELECT Customer_Name, Employee_Name, SUM(Hours) AS Total_Hours FROM ct
+      WHERE Customer_Name IS NOT NULL AND Employee_Name IS NOT NULL GROUP BY 1, 2)
+SELECT Customer_Name, Employee_Name, Total_Hours,
+       CAST(dense_rank() OVER (PARTITION BY Customer_Name ORDER BY round(Total_Hours, 6) DESC NULLS LAST)
+            AS INTEGER) AS hours_rank,
+       Total_Hours / NULLIF(SUM(Total_Hours) OVER (PARTITION BY Customer_Name), 0.0) AS share
+FROM e
+"""
+CUSTOMER_ACTIVITY_SQL = CLEANED_VIEWS_SQL + """,
+names AS (SELECT Customer_Name FROM cp UNION SELECT Customer_Name FROM ci
+          UNION SELECT Customer_Name FROM ce UNION SELECT Customer_Name FROM ct),
+p AS (SELECT Customer_Name, COUNT(DISTINCT Project_Name) AS projects FROM cp GROUP BY 1),
+i AS (SELECT Customer_Name, COUNT(*) AS n, SUM(Amount) AS a FROM ci GROUP BY 1),
+x AS (SELECT Customer_Name, COUNT(*) AS n, SUM(Amount) AS a FROM ce GROUP BY 1),
+t AS (SELECT Customer_Name, COUNT(*) AS n, SUM(Hours) AS h FROM ct GROUP BY 1)
+SELECT names.Customer_Name, COALESCE(p.projects, 0) AS projects, COALESCE(i.n, 0) AS invoice_rows,
+       CAST(i.a AS DOUBLE) AS Total_Amount, COALESCE(x.n, 0) AS expense_rows,
+       CAST(x.a AS DOUBLE) AS Total_Expenses, COALESCE(t.n, 0) AS time_rows, t.h AS Total_Hours
+FROM names LEFT JOIN p USING (Customer_Name) LEFT JOIN i USING (Customer_Name)
+LEFT JOIN x USING (Customer_Name) LEFT JOIN t USING (Customer_Name)
+WHERE names.Customer_Name IS NOT NULL
+"""

@@ -160,3 +160,32 @@ CAST_HOURS_SQL = """
 SELECT Employee_Name, Project_Name, Customer_Name, TRY_CAST(Hours AS DOUBLE) AS Hours
 FROM (SELECT DISTINCT * FROM time_entries)
 """
+
+# DuckDB views of the cleaned and kept exports, shared by the cross-check statements
+# of the other operator modules: ci/ce/cp/ct are the cleaned invoices, expenses,
+# projects and time entries; ki/kp/kt the rows the graph keeps.
+CLEANED_VIEWS_SQL = f"""
+WITH ci AS (SELECT Customer_Name, Invoice_Number, {PARSE_AMOUNT_SQL_EXPR} AS Amount, Date
+            FROM (SELECT DISTINCT * FROM invoices)),
+ce AS (SELECT Customer_Name, {PARSE_AMOUNT_SQL_EXPR} AS Amount, Date
+       FROM (SELECT DISTINCT * FROM expenses)),
+cp AS (SELECT Project_Name, Customer_Name,
+              CASE WHEN lat IS NULL OR isnan(lat) THEN 0.0 ELSE lat END AS lat,
+              CASE WHEN lon IS NULL OR isnan(lon) THEN 0.0 ELSE lon END AS lon
+       FROM (SELECT DISTINCT * FROM projects)),
+ct AS (SELECT DISTINCT * FROM time_entries),
+kp AS (SELECT * FROM cp WHERE Customer_Name IS NOT NULL AND Project_Name IS NOT NULL),
+ki AS (SELECT * FROM ci WHERE Customer_Name IS NOT NULL AND Invoice_Number IS NOT NULL
+                          AND Date IS NOT NULL AND Amount IS NOT NULL),
+kt AS (SELECT * FROM ct WHERE Employee_Name IS NOT NULL AND Customer_Name IS NOT NULL),
+billing AS (SELECT Customer_Name, CAST(SUM(Amount) AS DOUBLE) AS Total_Amount
+            FROM ci GROUP BY Customer_Name),
+hours AS (SELECT Customer_Name, SUM(TRY_CAST(Hours AS DOUBLE)) AS Total_Hours
+          FROM ct GROUP BY Customer_Name),
+roi AS (SELECT b.Customer_Name, b.Total_Amount, h.Total_Hours,
+               b.Total_Amount / NULLIF(h.Total_Hours, 0.0) AS ROI
+        FROM billing b JOIN hours h ON b.Customer_Name = h.Customer_Name),
+expense_totals AS (SELECT Customer_Name, COUNT(*) AS expense_rows,
+                          CAST(SUM(Amount) AS DOUBLE) AS Total_Expenses
+                   FROM ce GROUP BY Customer_Name)
+"""

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from opsgraph import schemas
 from opsgraph.functions.ids import invoice_id, named_id
+from opsgraph.operators.cleaning import PARSE_AMOUNT_SQL_EXPR
 
 LOADED_LABELS = ("Customer", "Project", "Invoice", "Employee")
 
@@ -268,3 +269,137 @@ def build_graph(clean_projects: DataFrame, clean_invoices: DataFrame,
         owns=owns_edges(kp), has_invoice=has_invoice_edges(ki), worked_for=worked_for_edges(kt),
         worked_on=worked_on_edges(kt, projects), belongs_to=belongs_to, company_owns=company_owns,
         rejects=graph_rejects(clean_projects, clean_invoices, clean_time_entries))
+
+
+# ---------------------------------------------------------------- cross-check SQL
+
+def _graph_views_sql(s: str, projects: str, invoices: str, time_entries: str,
+                     registered_projects: str, time_customers: str, known_customers: str,
+                     between: str = "") -> str:
+    """DuckDB views of one graph build; `s` suffixes every view name.
+
+    `between` holds extra views placed after the vertex views and before the edge
+    views, for edge rules that depend on other vertices.
+    """
+    amount = PARSE_AMOUNT_SQL_EXPR
+    return f"""
+ci{s} AS (SELECT Customer_Name, Invoice_Number, {amount} AS Amount, Date
+          FROM (SELECT DISTINCT * FROM {invoices})),
+cp{s} AS (SELECT Project_Name, Customer_Name,
+                 CASE WHEN lat IS NULL OR isnan(lat) THEN 0.0 ELSE lat END AS lat,
+                 CASE WHEN lon IS NULL OR isnan(lon) THEN 0.0 ELSE lon END AS lon
+          FROM (SELECT DISTINCT * FROM {projects})),
+ct{s} AS (SELECT DISTINCT * FROM {time_entries}),
+kp{s} AS (SELECT * FROM cp{s} WHERE Customer_Name IS NOT NULL AND Project_Name IS NOT NULL),
+ki{s} AS (SELECT * FROM ci{s} WHERE Customer_Name IS NOT NULL AND Invoice_Number IS NOT NULL
+                                AND Date IS NOT NULL AND Amount IS NOT NULL),
+kt{s} AS (SELECT * FROM ct{s} WHERE Employee_Name IS NOT NULL AND Customer_Name IS NOT NULL),
+customers{s} AS (
+  SELECT n.Customer_Name AS customer_name, f.lat, f.lon
+  FROM (SELECT Customer_Name FROM kp{s} UNION SELECT Customer_Name FROM ki{s}
+        UNION SELECT Customer_Name FROM kt{s}) n
+  LEFT JOIN (SELECT Customer_Name, arg_min(lat, (Project_Name, lat, lon)) AS lat,
+                    arg_min(lon, (Project_Name, lat, lon)) AS lon
+             FROM kp{s} GROUP BY 1) f ON n.Customer_Name = f.Customer_Name),
+projects{s}_n AS (SELECT DISTINCT Project_Name AS project_name FROM kp{s}),
+invoices{s}_n AS (SELECT DISTINCT Invoice_Number AS invoice_number, Date AS invoice_date,
+                         Amount AS invoice_amount FROM ki{s}),
+employees{s}_n AS (SELECT DISTINCT Employee_Name AS employee_name FROM kt{s}),
+vertices{s} AS (
+  SELECT 'Customer:' || customer_name AS id, 'Customer' AS label, customer_name AS name, lat, lon,
+         CAST(NULL AS BIGINT) AS invoice_number, CAST(NULL AS DATE) AS invoice_date,
+         CAST(NULL AS DECIMAL(18,2)) AS invoice_amount FROM customers{s}
+  UNION ALL SELECT 'Project:' || project_name, 'Project', project_name, NULL, NULL, NULL, NULL, NULL
+            FROM projects{s}_n
+  UNION ALL SELECT 'Invoice:' || CAST(invoice_number AS VARCHAR) || '/' || strftime(invoice_date, '%Y-%m-%d')
+                   || '/' || CAST(invoice_amount AS VARCHAR), 'Invoice', NULL, NULL, NULL,
+                   invoice_number, invoice_date, invoice_amount FROM invoices{s}_n
+  UNION ALL SELECT 'Employee:' || employee_name, 'Employee', employee_name, NULL, NULL, NULL, NULL, NULL
+            FROM employees{s}_n),
+{between}owns{s} AS (SELECT DISTINCT Customer_Name AS customer_name, Project_Name AS project_name FROM kp{s}),
+has_invoice{s} AS (SELECT DISTINCT Customer_Name AS customer_name, Invoice_Number AS invoice_number,
+                          Date AS invoice_date, Amount AS invoice_amount FROM ki{s}),
+worked_for{s} AS (SELECT DISTINCT Employee_Name AS employee_name, Customer_Name AS customer_name
+                  FROM kt{s}),
+worked_on{s} AS (SELECT Employee_Name AS employee_name, Project_Name AS project_name,
+                        CASE WHEN COUNT(Hours) = COUNT(*) THEN SUM(Hours) END AS hours
+                 FROM kt{s} WHERE Project_Name IN (SELECT project_name FROM {registered_projects})
+                 GROUP BY 1, 2),
+owned{s} AS (SELECT DISTINCT Customer_Name, Company_Name FROM company_links
+             WHERE Customer_Name IS NOT NULL AND Company_Name IS NOT NULL
+               AND Company_Name IN (SELECT Company_Name FROM companies)),
+belongs_to{s} AS (SELECT Customer_Name AS customer_name, Company_Name AS company_name FROM owned{s}
+                  WHERE Customer_Name IN (SELECT Customer_Name FROM {time_customers})),
+company_owns{s} AS (SELECT Customer_Name AS customer_name, Company_Name AS company_name FROM owned{s}
+                    WHERE Customer_Name IN (SELECT customer_name FROM {known_customers})),
+edges{s} AS (
+  SELECT 'Customer:' || customer_name AS src, 'Project:' || project_name AS dst, 'OWNS' AS type,
+         CAST(NULL AS DOUBLE) AS hours FROM owns{s}
+  UNION ALL SELECT 'Customer:' || customer_name, 'Invoice:' || CAST(invoice_number AS VARCHAR) || '/'
+                   || strftime(invoice_date, '%Y-%m-%d') || '/' || CAST(invoice_amount AS VARCHAR),
+                   'HAS_INVOICE', NULL FROM has_invoice{s}
+  UNION ALL SELECT 'Employee:' || employee_name, 'Customer:' || customer_name, 'WORKED_FOR', NULL
+            FROM worked_for{s}
+  UNION ALL SELECT 'Employee:' || employee_name, 'Project:' || project_name, 'WORKED_ON', hours
+            FROM worked_on{s}
+  UNION ALL SELECT 'Customer:' || customer_name, 'Company:' || company_name, 'BELONGS_TO', NULL
+            FROM belongs_to{s}
+  UNION ALL SELECT 'Customer:' || customer_name, 'Company:' || company_name, 'OWNS', NULL
+            FROM company_owns{s})"""
+
+
+COMPANY_VERTICES_SQL = """
+  SELECT DISTINCT 'Company:' || Company_Name AS id, 'Company' AS label, Company_Name AS name,
+         CAST(NULL AS DOUBLE) AS lat, CAST(NULL AS DOUBLE) AS lon, CAST(NULL AS BIGINT) AS invoice_number,
+         CAST(NULL AS DATE) AS invoice_date, CAST(NULL AS DECIMAL(18,2)) AS invoice_amount
+  FROM companies"""
+
+# The graph built from projects, invoices and time_entries plus the company lists.
+GRAPH_VIEWS_SQL = ("WITH " + _graph_views_sql("", "projects", "invoices", "time_entries",
+                                              "projects_n", "kt", "customers")
+                   + ",\nall_vertices AS (SELECT * FROM vertices UNION ALL" + COMPANY_VERTICES_SQL + ")\n")
+
+CUSTOMER_NODES_SQL = GRAPH_VIEWS_SQL + "SELECT * FROM customers"
+PROJECT_NODES_SQL = GRAPH_VIEWS_SQL + "SELECT * FROM projects_n"
+INVOICE_NODES_SQL = GRAPH_VIEWS_SQL + "SELECT * FROM invoices_n"
+EMPLOYEE_NODES_SQL = GRAPH_VIEWS_SQL + "SELECT * FROM employees_n"
+COMPANY_NODES_SQL = """
+SELECT DISTINCT Company_Name AS company_name, Sector AS sector, Country AS country FROM companies
+"""
+OWNS_EDGES_SQL = GRAPH_VIEWS_SQL + "SELECT * FROM owns"
+HAS_INVOICE_EDGES_SQL = GRAPH_VIEWS_SQL + "SELECT * FROM has_invoice"
+WORKED_FOR_EDGES_SQL = GRAPH_VIEWS_SQL + "SELECT * FROM worked_for"
+WORKED_ON_EDGES_SQL = GRAPH_VIEWS_SQL + "SELECT * FROM worked_on"
+BELONGS_TO_EDGES_SQL = GRAPH_VIEWS_SQL + "SELECT * FROM belongs_to"
+GRAPH_VERTICES_SQL = GRAPH_VIEWS_SQL + "SELECT * FROM all_vertices"
+GRAPH_EDGES_SQL = GRAPH_VIEWS_SQL + "SELECT * FROM edges"
+GRAPH_REJECTS_SQL = GRAPH_VIEWS_SQL + """
+SELECT 'projects' AS source, Project_Name, Customer_Name, CAST(NULL AS VARCHAR) AS Employee_Name,
+       CAST(NULL AS BIGINT) AS Invoice_Number, CAST(NULL AS DECIMAL(18,2)) AS Amount,
+       CAST(NULL AS DATE) AS Date, lat, lon, CAST(NULL AS DOUBLE) AS Hours
+FROM cp WHERE Customer_Name IS NULL OR Project_Name IS NULL
+UNION ALL
+SELECT 'invoices', NULL, Customer_Name, NULL, Invoice_Number, Amount, Date, NULL, NULL, NULL
+FROM ci WHERE Customer_Name IS NULL OR Invoice_Number IS NULL OR Date IS NULL OR Amount IS NULL
+UNION ALL
+SELECT 'time_entries', Project_Name, Customer_Name, Employee_Name, NULL, NULL, NULL, NULL, NULL, Hours
+FROM ct WHERE Employee_Name IS NULL OR Customer_Name IS NULL
+"""
+
+# The graph after merging the update exports into the one above.
+UPSERT_VIEWS_SQL = (GRAPH_VIEWS_SQL.rstrip() + ",\n" + _graph_views_sql(
+    "_b", "project_updates", "invoice_updates", "time_entry_updates",
+    "registered", "time_customers", "merged_customers", between="""
+registered AS (SELECT project_name FROM projects_n UNION SELECT project_name FROM projects_b_n),
+time_customers AS (SELECT Customer_Name FROM kt UNION SELECT Customer_Name FROM kt_b),
+merged_vertices AS (SELECT * FROM all_vertices UNION ALL
+                    SELECT * FROM vertices_b WHERE id NOT IN (SELECT id FROM all_vertices)),
+merged_customers AS (SELECT name AS customer_name FROM merged_vertices WHERE label = 'Customer'),
+""") + """,
+merged_edges AS (
+  SELECT src, dst, type,
+         CASE WHEN type = 'WORKED_ON' AND COUNT(hours) = COUNT(*) THEN SUM(hours) END AS hours
+  FROM (SELECT * FROM edges UNION ALL SELECT * FROM edges_b) GROUP BY src, dst, type)
+""")
+GRAPH_UPSERT_VERTICES_SQL = UPSERT_VIEWS_SQL + "SELECT * FROM merged_vertices"
+GRAPH_UPSERT_EDGES_SQL = UPSERT_VIEWS_SQL + "SELECT * FROM merged_edges"

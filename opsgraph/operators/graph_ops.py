@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsgraph.operators import graph as g
+from opsgraph.operators.cleaning import CLEANED_VIEWS_SQL
 
 LOADED_TYPES = ("HAS_INVOICE", "WORKED_FOR", "WORKED_ON")
 
@@ -178,3 +179,39 @@ def append_projects(clean_projects: DataFrame) -> DataFrame:
     node_id = F.concat(F.lit("Project#"), F.col("n").cast("string"), F.lit(":"), F.col("Project_Name"))
     return numbered.select(F.col("Project_Name").alias("project_name"), node_id.alias("id"),
                            F.concat(F.col("Project_Name"), F.lit(", from node "), node_id).alias("message"))
+
+
+# DuckDB statements for cross-checking, over the views of GRAPH_VIEWS_SQL.
+VERTEX_DEGREES_SQL = g.GRAPH_VIEWS_SQL + """
+SELECT v.id, v.label,
+       (SELECT COUNT(*) FROM edges e WHERE e.src = v.id) AS out_degree,
+       (SELECT COUNT(*) FROM edges e WHERE e.dst = v.id) AS in_degree
+FROM all_vertices v
+"""
+PROJECT_STAFFING_SQL = g.GRAPH_VIEWS_SQL + """
+SELECT p.project_name,
+       (SELECT COUNT(*) FROM owns o WHERE o.project_name = p.project_name) AS owners,
+       (SELECT COUNT(*) FROM worked_on w WHERE w.project_name = p.project_name) AS employees,
+       (SELECT SUM(hours) FROM worked_on w WHERE w.project_name = p.project_name) AS known_hours,
+       (SELECT COUNT(*) FROM worked_on w WHERE w.project_name = p.project_name AND w.hours IS NULL)
+         AS null_hour_edges
+FROM projects_n p
+"""
+CUSTOMER_OVERLAP_BY_EMPLOYEE_SQL = g.GRAPH_VIEWS_SQL + """
+SELECT a.customer_name AS customer_a, b.customer_name AS customer_b, COUNT(*) AS shared_employees
+FROM worked_for a JOIN worked_for b ON a.employee_name = b.employee_name
+WHERE a.customer_name < b.customer_name
+GROUP BY 1, 2
+"""
+COMPANY_BILLING_SQL = CLEANED_VIEWS_SQL + """,
+links AS (SELECT DISTINCT Company_Name, Customer_Name FROM company_links
+          WHERE Company_Name IS NOT NULL AND Customer_Name IS NOT NULL)
+SELECT c.Company_Name, COUNT(l.Customer_Name) AS customers, COUNT(b.Total_Amount) AS billed_customers,
+       SUM(b.Total_Amount) AS Total_Amount
+FROM companies c LEFT JOIN links l ON c.Company_Name = l.Company_Name
+LEFT JOIN billing b ON b.Customer_Name = l.Customer_Name
+GROUP BY c.Company_Name
+"""
+GRAPH_WIPE_DETACH_SQL = g.GRAPH_VIEWS_SQL + """
+SELECT * FROM all_vertices WHERE label NOT IN ('Customer', 'Project', 'Invoice', 'Employee')
+"""

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from opsgraph.functions.coordinates import is_missing
 from opsgraph.functions.money import parse_amount
+from opsgraph.operators.cleaning import CLEANED_VIEWS_SQL, PARSE_AMOUNT_SQL_EXPR
+
 
 MAX_HOURS = 60.0
 # Leading or trailing white space by Unicode rules.
@@ -175,3 +177,90 @@ def shared_invoices(kept_invoices: DataFrame) -> DataFrame:
             .agg(F.countDistinct("Customer_Name").alias("customers"),
                  F.count(F.lit(1)).alias("rows"))
             .where(F.col("customers") >= 2))
+
+
+# DuckDB statements for cross-checking, over the views of CLEANED_VIEWS_SQL.
+CUSTOMERS_WITHOUT_PROJECTS_SQL = CLEANED_VIEWS_SQL + """,
+c AS (SELECT Customer_Name, 1 AS i, 0 AS t FROM ci UNION ALL SELECT Customer_Name, 0, 1 FROM ct)
+SELECT Customer_Name, CAST(SUM(i) AS BIGINT) AS invoice_rows, CAST(SUM(t) AS BIGINT) AS time_rows
+FROM c WHERE Customer_Name IS NOT NULL
+  AND Customer_Name NOT IN (SELECT Customer_Name FROM cp WHERE Customer_Name IS NOT NULL)
+GROUP BY 1
+"""
+TIME_ON_UNKNOWN_PROJECTS_SQL = CLEANED_VIEWS_SQL + """
+SELECT Project_Name, COUNT(*) AS entries, COUNT(DISTINCT Employee_Name) AS employees,
+       SUM(Hours) AS Total_Hours
+FROM ct WHERE Project_Name IS NOT NULL
+  AND Project_Name NOT IN (SELECT Project_Name FROM cp WHERE Project_Name IS NOT NULL)
+GROUP BY 1
+"""
+PROJECTS_WITHOUT_TIME_SQL = CLEANED_VIEWS_SQL + """
+SELECT DISTINCT Project_Name, Customer_Name FROM kp
+WHERE NOT EXISTS (SELECT 1 FROM ct WHERE ct.Project_Name = kp.Project_Name
+                                     AND ct.Customer_Name = kp.Customer_Name)
+"""
+SHARED_PROJECT_NAMES_SQL = CLEANED_VIEWS_SQL + """
+SELECT Project_Name, COUNT(DISTINCT Customer_Name) AS customers FROM kp
+GROUP BY 1 HAVING COUNT(DISTINCT Customer_Name) >= 2
+"""
+CONFLICTING_PROJECT_LOCATIONS_SQL = """
+SELECT Project_Name, Customer_Name, COUNT(DISTINCT (lat, lon)) AS locations,
+       MIN(lat) AS min_lat, MAX(lat) AS max_lat, MIN(lon) AS min_lon, MAX(lon) AS max_lon
+FROM projects
+WHERE Project_Name IS NOT NULL AND Customer_Name IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+  AND NOT isnan(lat) AND NOT isnan(lon)
+GROUP BY 1, 2 HAVING COUNT(DISTINCT (lat, lon)) >= 2
+"""
+REPEATED_INVOICE_NUMBERS_SQL = CLEANED_VIEWS_SQL + """
+SELECT Customer_Name, Invoice_Number, COUNT(DISTINCT (Date, Amount)) AS variants,
+       MIN(Date) AS first_date, MAX(Date) AS last_date
+FROM ci WHERE Customer_Name IS NOT NULL AND Invoice_Number IS NOT NULL
+GROUP BY 1, 2 HAVING COUNT(DISTINCT (Date, Amount)) >= 2
+"""
+AMOUNT_PARSE_REJECTS_SQL = f"""
+WITH r AS (SELECT 'invoices' AS source, Amount, Customer_Name, {PARSE_AMOUNT_SQL_EXPR} AS parsed
+           FROM invoices
+           UNION ALL
+           SELECT 'expenses', Amount, Customer_Name, {PARSE_AMOUNT_SQL_EXPR} FROM expenses)
+SELECT source, Amount, COUNT(*) AS rows, COUNT(DISTINCT Customer_Name) AS customers
+FROM r WHERE Amount IS NOT NULL AND parsed IS NULL GROUP BY 1, 2
+"""
+HOURS_OUT_OF_RANGE_SQL = CLEANED_VIEWS_SQL + """
+SELECT * FROM (
+  SELECT *, CASE WHEN Hours IS NULL OR isnan(Hours) THEN 'missing'
+                 WHEN Hours <= 0 THEN 'not_positive'
+                 WHEN Hours > 60 THEN 'too_high' END AS problem
+  FROM ct) WHERE problem IS NOT NULL
+"""
+CUSTOMER_NAME_VARIANTS_SQL = """
+WITH n AS (SELECT Customer_Name FROM projects UNION ALL SELECT Customer_Name FROM invoices
+           UNION ALL SELECT Customer_Name FROM expenses UNION ALL SELECT Customer_Name FROM time_entries),
+c AS (SELECT Customer_Name, COUNT(*) AS rows,
+             lower(regexp_replace(Customer_Name, '^\\s+|\\s+$', '', 'g')) AS normal
+      FROM n WHERE Customer_Name IS NOT NULL GROUP BY Customer_Name)
+SELECT normal, Customer_Name, rows FROM c
+WHERE normal IN (SELECT normal FROM c GROUP BY normal HAVING COUNT(*) >= 2)
+"""
+DEDUP_HOURS_LOST_SQL = CLEANED_VIEWS_SQL + """,
+r AS (SELECT Customer_Name, COUNT(*) AS raw_entries, COALESCE(SUM(Hours), 0.0) AS raw_hours
+      FROM time_entries GROUP BY 1),
+c AS (SELECT Customer_Name, COUNT(*) AS clean_entries, COALESCE(SUM(Hours), 0.0) AS clean_hours
+      FROM ct GROUP BY 1)
+SELECT r.Customer_Name, raw_entries, clean_entries, raw_hours, clean_hours,
+       raw_hours - clean_hours AS lost_hours
+FROM r JOIN c ON r.Customer_Name IS NOT DISTINCT FROM c.Customer_Name
+"""
+CUSTOMER_LOCATION_CONFLICTS_SQL = CLEANED_VIEWS_SQL + """,
+first AS (SELECT Customer_Name, arg_min(lat, (Project_Name, lat, lon)) AS lat,
+                 arg_min(lon, (Project_Name, lat, lon)) AS lon
+          FROM kp GROUP BY 1)
+SELECT kp.Customer_Name, COUNT(DISTINCT (kp.lat, kp.lon)) AS locations,
+       COUNT(DISTINCT kp.Project_Name) AS projects, first.lat, first.lon
+FROM kp JOIN first USING (Customer_Name)
+GROUP BY kp.Customer_Name, first.lat, first.lon HAVING COUNT(DISTINCT (kp.lat, kp.lon)) >= 2
+"""
+SHARED_INVOICES_SQL = CLEANED_VIEWS_SQL + """
+SELECT Invoice_Number AS invoice_number, Date AS invoice_date, Amount AS invoice_amount,
+       COUNT(DISTINCT Customer_Name) AS customers, COUNT(*) AS rows
+FROM ki GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT Customer_Name) >= 2
+"""

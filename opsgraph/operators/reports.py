@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsgraph.functions.money import money_sum
+from opsgraph.operators.cleaning import CLEANED_VIEWS_SQL
 
 
 def billing_by_customer(clean_invoices: DataFrame) -> DataFrame:
@@ -97,77 +98,35 @@ def margin_by_customer(billing: DataFrame, expenses: DataFrame) -> DataFrame:
 
 
 # DuckDB statements over the raw exports, one per report, for cross-checking.
-CLEAN_INVOICES_CTE = """
-WITH ci AS (
-  SELECT Customer_Name, Invoice_Number, Date,
-         CASE WHEN regexp_full_match(regexp_replace(regexp_replace(Amount, '[$,]', '', 'g'), '^\\s+|\\s+$', '', 'g'),
-                                     '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
-              THEN TRY_CAST(regexp_replace(regexp_replace(Amount, '[$,]', '', 'g'), '^\\s+|\\s+$', '', 'g') AS DECIMAL(18,2))
-         END AS Amount
-  FROM (SELECT DISTINCT * FROM invoices))
-"""
-CLEAN_EXPENSES_CTE = """
-ce AS (
-  SELECT Customer_Name, Date,
-         CASE WHEN regexp_full_match(regexp_replace(regexp_replace(Amount, '[$,]', '', 'g'), '^\\s+|\\s+$', '', 'g'),
-                                     '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
-              THEN TRY_CAST(regexp_replace(regexp_replace(Amount, '[$,]', '', 'g'), '^\\s+|\\s+$', '', 'g') AS DECIMAL(18,2))
-         END AS Amount
-  FROM (SELECT DISTINCT * FROM expenses))
-"""
-BILLING_CTE = CLEAN_INVOICES_CTE + """,
-billing AS (SELECT Customer_Name, CAST(SUM(Amount) AS DOUBLE) AS Total_Amount FROM ci GROUP BY Customer_Name)
-"""
-HOURS_CTE = """
-hours AS (SELECT Customer_Name, SUM(TRY_CAST(Hours AS DOUBLE)) AS Total_Hours
-          FROM (SELECT DISTINCT * FROM time_entries) GROUP BY Customer_Name)
-"""
-ROI_CTE = BILLING_CTE + "," + HOURS_CTE + """,
-roi AS (SELECT b.Customer_Name, b.Total_Amount, h.Total_Hours,
-               b.Total_Amount / NULLIF(h.Total_Hours, 0.0) AS ROI
-        FROM billing b JOIN hours h ON b.Customer_Name = h.Customer_Name)
-"""
-
-BILLING_BY_CUSTOMER_SQL = BILLING_CTE + "SELECT * FROM billing"
-HOURS_BY_CUSTOMER_SQL = "WITH " + HOURS_CTE + "SELECT * FROM hours"
-CUSTOMER_TOTALS_SQL = ROI_CTE + "SELECT Customer_Name, Total_Amount, Total_Hours FROM roi"
-ROI_BY_CUSTOMER_SQL = ROI_CTE + "SELECT * FROM roi"
-TOP_BILLED_CUSTOMER_SQL = BILLING_CTE + """
+BILLING_BY_CUSTOMER_SQL = CLEANED_VIEWS_SQL + "SELECT * FROM billing"
+HOURS_BY_CUSTOMER_SQL = CLEANED_VIEWS_SQL + "SELECT * FROM hours"
+CUSTOMER_TOTALS_SQL = CLEANED_VIEWS_SQL + "SELECT Customer_Name, Total_Amount, Total_Hours FROM roi"
+ROI_BY_CUSTOMER_SQL = CLEANED_VIEWS_SQL + "SELECT * FROM roi"
+TOP_BILLED_CUSTOMER_SQL = CLEANED_VIEWS_SQL + """
 SELECT Customer_Name, Total_Amount FROM billing
 ORDER BY Total_Amount DESC NULLS LAST, Customer_Name ASC NULLS LAST LIMIT 1
 """
-TOP_BILLED_CUSTOMERS_K_SQL = BILLING_CTE + """
-SELECT CAST(row_number() OVER (ORDER BY Total_Amount DESC NULLS LAST, Customer_Name ASC NULLS LAST) AS INTEGER) AS rank,
-       Customer_Name, Total_Amount
-FROM billing
-ORDER BY rank LIMIT 10
+TOP_BILLED_CUSTOMERS_K_SQL = CLEANED_VIEWS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY Total_Amount DESC NULLS LAST, Customer_Name ASC NULLS LAST)
+            AS INTEGER) AS rank, Customer_Name, Total_Amount
+FROM billing ORDER BY rank LIMIT 10
 """
-TOP_ROI_CUSTOMER_SQL = ROI_CTE + """
+TOP_ROI_CUSTOMER_SQL = CLEANED_VIEWS_SQL + """
 SELECT * FROM roi ORDER BY ROI DESC NULLS LAST, Customer_Name ASC NULLS LAST LIMIT 1
 """
-EXPENSES_BY_CUSTOMER_SQL = "WITH " + CLEAN_EXPENSES_CTE + """
-SELECT Customer_Name, COUNT(*) AS expense_rows, CAST(SUM(Amount) AS DOUBLE) AS Total_Expenses
-FROM ce GROUP BY Customer_Name
-"""
-MARGIN_BY_CUSTOMER_SQL = BILLING_CTE + "," + CLEAN_EXPENSES_CTE + """,
-exp AS (SELECT Customer_Name, CAST(SUM(Amount) AS DOUBLE) AS Total_Expenses FROM ce GROUP BY Customer_Name)
+EXPENSES_BY_CUSTOMER_SQL = CLEANED_VIEWS_SQL + "SELECT * FROM expense_totals"
+MARGIN_BY_CUSTOMER_SQL = CLEANED_VIEWS_SQL + """
 SELECT COALESCE(b.Customer_Name, e.Customer_Name) AS Customer_Name, b.Total_Amount, e.Total_Expenses,
        COALESCE(b.Total_Amount, 0.0) - COALESCE(e.Total_Expenses, 0.0) AS Margin
 FROM (SELECT * FROM billing WHERE Customer_Name IS NOT NULL) b
-FULL OUTER JOIN (SELECT * FROM exp WHERE Customer_Name IS NOT NULL) e ON b.Customer_Name = e.Customer_Name
-"""
-CLEAN_PROJECTS_CTE = """
-cp AS (SELECT Project_Name, Customer_Name,
-              CASE WHEN lat IS NULL OR isnan(lat) THEN 0.0 ELSE lat END AS lat,
-              CASE WHEN lon IS NULL OR isnan(lon) THEN 0.0 ELSE lon END AS lon
-       FROM (SELECT DISTINCT * FROM projects)),
-ct AS (SELECT DISTINCT * FROM time_entries)
+FULL OUTER JOIN (SELECT * FROM expense_totals WHERE Customer_Name IS NOT NULL) e
+  ON b.Customer_Name = e.Customer_Name
 """
-PROJECT_HOURS_SQL = "WITH " + CLEAN_PROJECTS_CTE + """
+PROJECT_HOURS_SQL = CLEANED_VIEWS_SQL + """
 SELECT cp.Project_Name, cp.Customer_Name, cp.lat, cp.lon, ct.Employee_Name, ct.Hours
 FROM cp JOIN ct ON cp.Project_Name = ct.Project_Name AND cp.Customer_Name = ct.Customer_Name
 """
-DROP_LOCATION_SQL = "WITH " + CLEAN_PROJECTS_CTE + """
+DROP_LOCATION_SQL = CLEANED_VIEWS_SQL + """
 SELECT cp.Project_Name, cp.Customer_Name, ct.Employee_Name, ct.Hours
 FROM cp JOIN ct ON cp.Project_Name = ct.Project_Name AND cp.Customer_Name = ct.Customer_Name
 """
