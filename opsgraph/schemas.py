@@ -39,6 +39,9 @@ TABLES = {
     "company_links": COMPANY_LINKS,
 }
 
+CLEAN_INVOICES = _fields(("Customer_Name", StringType()), ("Invoice_Number", LongType()),
+                         ("Amount", MONEY), ("Date", DateType()))
+
 VERTICES = _fields(("id", StringType()), ("label", StringType()), ("name", StringType()),
                    ("lat", DoubleType()), ("lon", DoubleType()),
                    ("invoice_number", LongType()), ("invoice_date", DateType()),
