@@ -51,7 +51,8 @@ def late_weekly_billing(invoice_stream: DataFrame, lateness: str = "14 days") ->
     Weeks are Monday-aligned event-time windows (epoch day 0 is a Thursday, hence
     the 4-day offset). The watermark bounds both the de-duplication state and the
     window state, so state stays proportional to the open weeks. Append mode emits
-    each week once, when it closes.
+    each week once, when it closes. As for any chain of stateful operators, a row
+    is judged late against the watermark of the previous micro-batch.
     """
     timed = (invoice_stream.where(F.col("Customer_Name").isNotNull() & F.col("Date").isNotNull())
              .withColumn("event_time", F.col("Date").cast("timestamp"))
