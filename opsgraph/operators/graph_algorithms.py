@@ -1,11 +1,17 @@
 """Iterative graph algorithms as repeated DataFrame joins and aggregates.
 
-Each round is a join of the undirected edge list with the current vertex state,
-followed by a grouped min, so no vertex's neighbourhood is ever collected into one
-task: a high-degree vertex is a skewed join key, which adaptive execution splits,
-and its updates are pre-aggregated map-side. The state is checkpointed to the
-reliable checkpoint folder every few rounds so plans stay short and a lost
-executor recomputes at most a few rounds.
+Vertex ids are long strings (project names can run to hundreds of characters), so
+both algorithms first give every vertex a long key in the byte order of its id: a
+distributed sort followed by monotonically_increasing_id, which grows with the
+partition index and the row position, so comparing keys is comparing ids. The
+undirected edge list is then rewritten on keys, hash-partitioned by its source
+and checkpointed once; every round joins it with the vertex state partitioned the
+same way, so the edges are never shuffled again, and only (key, label) pairs move.
+
+No vertex's neighbourhood is collected into one task: a high-degree vertex only
+contributes many rows to a grouped min, which is pre-aggregated map-side. State is
+checkpointed to the reliable checkpoint folder every round, so plans stay short and
+a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -16,6 +22,32 @@ from pyspark.sql import functions as F
 from opsgraph.session import shared_dir
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def keyed_vertices(vertices: DataFrame) -> DataFrame:
+    """(id, label, key): key is a long whose order is the byte order of id."""
+    ordered = vertices.select("id", "label").orderBy("id")
+    return _cut(ordered.withColumn("key", F.monotonically_increasing_id()))
+
+
+def keyed_adjacency(edges: DataFrame, keys: DataFrame) -> DataFrame:
+    """Both directions of every edge between distinct vertices, as (a, b) keys,
+    hash-partitioned by a."""
+    src = keys.select(F.col("id").alias("src"), F.col("key").alias("a"))
+    dst = keys.select(F.col("id").alias("dst"), F.col("key").alias("b"))
+    pairs = edges.select("src", "dst").join(src, "src").join(dst, "dst").select("a", "b")
+    both = (pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            .where(F.col("a") != F.col("b")).distinct())
+    return _cut(both.repartition(_partitions(edges), "a"))
+
+
 def undirected(edges: DataFrame) -> DataFrame:
     """Both directions of every edge between two distinct vertices, repeats removed."""
     return (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
@@ -23,68 +55,68 @@ def undirected(edges: DataFrame) -> DataFrame:
             .where(F.col("a") != F.col("b")).distinct())
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def connected_components(vertices: DataFrame, edges: DataFrame,
                          max_rounds: int = 1000) -> DataFrame:
     """(id, label, component, size): component is the least vertex id of its group.
 
     Min-label propagation with pointer jumping: every round each vertex takes the
     least label among itself and its neighbours, then the label of its label's
-    vertex. Labels only decrease, so the loop stops when no label changes. The state
-    is checkpointed each round: the change test reads it anyway, and the next round
-    then starts from stored data instead of the whole history.
+    vertex. Labels only decrease, so the loop stops after a round in which no label
+    changed; the change flag is computed with the new labels and read from the
+    checkpointed state.
     """
-    adj = _cut(undirected(edges))
-    labels = _cut(vertices.select("id", F.col("id").alias("comp")))
+    keys = keyed_vertices(vertices)
+    adj = keyed_adjacency(edges, keys)
+    n = _partitions(edges)
+    labels = _cut(keys.select(F.col("key").alias("a"), F.col("key").alias("comp"))
+                  .repartition(n, "a"))
     for _ in range(max_rounds):
-        offered = (adj.join(labels.withColumnRenamed("id", "a"), "a")
-                   .groupBy(F.col("b").alias("id")).agg(F.min("comp").alias("offer")))
-        stepped = (labels.join(offered, "id", "left")
-                   .select("id", F.least("comp", F.coalesce("offer", "comp")).alias("comp")))
-        jumped = (stepped.join(stepped.select(F.col("id").alias("comp"), F.col("comp").alias("via")),
-                               "comp", "left")
-                  .select("id", F.least("comp", F.coalesce("via", "comp")).alias("comp")))
+        offered = (adj.join(labels, "a").groupBy(F.col("b").alias("a"))
+                   .agg(F.min("comp").alias("offer")))
+        stepped = (labels.join(offered, "a", "left")
+                   .select("a", F.col("comp").alias("before"),
+                           F.least("comp", F.coalesce("offer", "comp")).alias("comp")))
+        via = stepped.select(F.col("a").alias("comp"), F.col("comp").alias("via"))
+        jumped = (stepped.join(via, "comp", "left")
+                  .select("a", F.least("comp", F.coalesce("via", "comp")).alias("comp"),
+                          (F.least("comp", F.coalesce("via", "comp")) < F.col("before")).alias("changed"))
+                  .repartition(n, "a"))
         jumped = _cut(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("comp", "before"), "id")
-                   .where(F.col("comp") != F.col("before")))
-        if changed.isEmpty():
-            labels = jumped
+        labels = jumped.select("a", "comp")
+        if jumped.where("changed").isEmpty():
             break
-        labels = jumped
     sizes = labels.groupBy("comp").agg(F.count(F.lit(1)).alias("size"))
-    return (vertices.select("id", "label").join(labels, "id")
-            .join(sizes, "comp")
-            .select("id", "label", F.col("comp").alias("component"), "size"))
+    names = keys.select(F.col("key").alias("comp"), F.col("id").alias("component"))
+    return (labels.join(sizes, "comp").join(names, "comp")
+            .join(keys.select(F.col("key").alias("a"), "id", "label"), "a")
+            .select("id", "label", "component", "size"))
 
 
 def hop_distance(vertices: DataFrame, edges: DataFrame, source_id: str,
-                 checkpoint_every: int = 3, max_hops: int = 1_000_000) -> DataFrame:
+                 checkpoint_every: int = 1, max_hops: int = 1_000_000) -> DataFrame:
     """(id, label, hops) for every vertex reachable from `source_id`, edges undirected.
 
     Breadth-first search: the frontier is joined to the edge list, new vertices are
     those not yet reached (anti-join), and the search ends when the frontier is empty.
     """
     spark = vertices.sparkSession
-    source = vertices.where(F.col("id") == F.lit(source_id)).select("id")
-    if source.isEmpty():
+    if vertices.where(F.col("id") == F.lit(source_id)).isEmpty():
         return spark.createDataFrame([], "id string, label string, hops int")
-    adj = _cut(undirected(edges))
-    reached = _cut(source.select("id", F.lit(0).alias("hops")))
+    keys = keyed_vertices(vertices)
+    adj = keyed_adjacency(edges, keys)
+    n = _partitions(edges)
+    source = keys.where(F.col("id") == F.lit(source_id)).select(F.col("key").alias("a"))
+    reached = _cut(source.select("a", F.lit(0).alias("hops")).repartition(n, "a"))
     frontier = source
     for hop in range(1, max_hops + 1):
-        step = (adj.join(frontier.withColumnRenamed("id", "a"), "a")
-                .select(F.col("b").alias("id")).distinct()
-                .join(reached.select("id"), "id", "left_anti"))
-        step = _cut(step)
+        step = (adj.join(frontier, "a").select(F.col("b").alias("a")).distinct()
+                .join(reached.select("a"), "a", "left_anti"))
+        step = _cut(step.repartition(n, "a"))
         if step.isEmpty():
             break
-        reached = reached.unionByName(step.select("id", F.lit(hop).alias("hops")))
+        reached = reached.unionByName(step.select("a", F.lit(hop).alias("hops")))
         if hop % checkpoint_every == 0:
-            reached = _cut(reached)
+            reached = _cut(reached.repartition(n, "a"))
         frontier = step
-    return (reached.join(vertices.select("id", "label"), "id")
+    return (reached.join(keys.select(F.col("key").alias("a"), "id", "label"), "a")
             .select("id", "label", F.col("hops").cast("int").alias("hops")))

@@ -26,15 +26,29 @@ def upsert_vertices(old_vertices: DataFrame, batch_vertices: DataFrame) -> DataF
 def batch_graph(old_vertices: DataFrame, old_edges: DataFrame, clean_project_batch: DataFrame,
                 clean_invoice_batch: DataFrame, clean_time_batch: DataFrame,
                 companies: DataFrame | None, links: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """The vertices and edges a batch contributes when merged into an existing graph.
+    """(merged vertices, batch edges) when a batch is merged into an existing graph.
 
+    See batch_delta for the rules; the merged vertices are the old ones plus the
+    batch's new ones.
+    """
+    new_vertices, edges = batch_delta(old_vertices, old_edges, clean_project_batch,
+                                      clean_invoice_batch, clean_time_batch, companies, links)
+    return old_vertices.unionByName(new_vertices), edges
+
+
+def batch_delta(old_vertices: DataFrame, old_edges: DataFrame, clean_project_batch: DataFrame,
+                clean_invoice_batch: DataFrame, clean_time_batch: DataFrame,
+                companies: DataFrame | None, links: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """(new vertices, batch edges): what a batch adds to an existing graph.
+
+    New vertices are the batch's vertices whose id is not old (old customers keep
+    their location).
     WORKED_ON edges count projects registered in the old graph or the batch; company
     OWNS edges count the merged customers; BELONGS_TO counts customers with kept time
     in the old graph (their WORKED_FOR edges) or the batch.
     """
     parts = g.build_graph(clean_project_batch, clean_invoice_batch, clean_time_batch)
-    batch_vertices = vertices_of(parts)
-    merged = upsert_vertices(old_vertices, batch_vertices)
+    new_vertices = vertices_of(parts).join(old_vertices.select("id"), "id", "left_anti")
     kt = g.kept_time_entries(clean_time_batch)
     old_projects = (old_vertices.where(F.col("label") == "Project")
                     .select(F.col("name").alias("project_name")))
@@ -47,12 +61,12 @@ def batch_graph(old_vertices: DataFrame, old_edges: DataFrame, clean_project_bat
                               .select(F.expr("substring(dst, 10)").alias("Customer_Name")))
         time_customers = old_time_customers.unionByName(kt.select("Customer_Name"))
         belongs_to = g.belongs_to_edges(owned, time_customers)
-        customers = (merged.where(F.col("label") == "Customer")
+        customers = (old_vertices.unionByName(new_vertices).where(F.col("label") == "Customer")
                      .select(F.col("name").alias("customer_name")))
         company_owns = g.company_owns_edges(owned, customers)
     edges = g.edges_table(parts.owns, parts.has_invoice, parts.worked_for, worked_on,
                           belongs_to, company_owns)
-    return merged, edges
+    return new_vertices, edges
 
 
 def vertices_of(parts: g.GraphParts) -> DataFrame:

@@ -2,11 +2,14 @@
 
 Each export stream de-duplicates across its whole stream, appends its new rows to
 an accumulated batch table (one partition per micro-batch, replaced on replay), and
-then the merged graph is recomputed from the stored base graph and all three
-accumulated tables and stored again. Because the merge is recomputed from the
-accumulated batch rather than patched incrementally, the final graph is the same
-whatever order the three streams arrive in: a time entry that arrives before its
-project still gets its WORKED_ON edge once the project has arrived.
+then the batch's contribution (its new vertices and its edges, with WORKED_ON hours
+summed) is recomputed from the three accumulated tables against the stored base
+graph and stored as the delta graph. The base graph is only read, with label and
+type partitions pruned, and never rewritten; the merged graph is the base plus the
+delta, merged when read. Because the delta is recomputed from the accumulated batch
+rather than patched, the result is the same whatever order the streams arrive in:
+a time entry that arrives before its project still gets its WORKED_ON edge once
+the project has arrived.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ STREAMS = {"projects": "project_updates", "invoices": "invoice_updates",
 class RefreshPaths:
     base_graph: str      # the stored graph the batch is merged into (read only)
     state_dir: str       # accumulated batch tables and stream checkpoints
-    output_graph: str    # where the merged graph is stored after every micro-batch
+    delta_graph: str     # the batch's vertices and edges, stored after every micro-batch
 
     def accumulated(self, base: str) -> str:
         return f"{self.state_dir}/batch/{STREAMS[base]}"
@@ -37,18 +40,33 @@ class RefreshPaths:
         return f"{self.state_dir}/checkpoints/{STREAMS[base]}"
 
 
-def store_merged_graph(spark: SparkSession, paths: RefreshPaths, companies: DataFrame,
-                       links: DataFrame) -> None:
-    """Recompute base graph + accumulated batch and store it at paths.output_graph."""
+def store_delta(spark: SparkSession, paths: RefreshPaths, companies: DataFrame,
+                links: DataFrame) -> None:
+    """Recompute the accumulated batch's contribution and store it at paths.delta_graph."""
     batch = {base: cleaning.clean_table(
         runner.read_batches(spark, paths.accumulated(base), schemas.TABLES[base]))
         for base in STREAMS}
     old_vertices = graph_store.read_vertices(spark, paths.base_graph)
     old_edges = graph_store.read_edges(spark, paths.base_graph)
-    merged, batch_edges = graph_ops.batch_graph(
+    new_vertices, batch_edges = graph_ops.batch_delta(
         old_vertices, old_edges, batch["projects"], batch["invoices"], batch["time_entries"],
         companies, links)
-    graph_store.write_graph(paths.output_graph, merged, graph_ops.upsert_edges(old_edges, batch_edges))
+    graph_store.write_graph(paths.delta_graph, new_vertices, batch_edges)
+
+
+def merged_graph(spark: SparkSession, paths: RefreshPaths) -> tuple[DataFrame, DataFrame]:
+    """(vertices, edges) of the base graph with the stored delta merged in."""
+    base_vertices = graph_store.read_vertices(spark, paths.base_graph)
+    base_edges = graph_store.read_edges(spark, paths.base_graph)
+    try:
+        delta_vertices = graph_store.read_vertices(spark, paths.delta_graph)
+        delta_edges = graph_store.read_edges(spark, paths.delta_graph)
+    except Exception as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return base_vertices, base_edges
+    return (graph_ops.upsert_vertices(base_vertices, delta_vertices),
+            graph_ops.upsert_edges(base_edges, delta_edges))
 
 
 def refresh_stream(spark: SparkSession, base: str, landing_dir: str, paths: RefreshPaths,
@@ -58,7 +76,7 @@ def refresh_stream(spark: SparkSession, base: str, landing_dir: str, paths: Refr
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         runner.write_batch_partition(batch, paths.accumulated(base), batch_id)
-        store_merged_graph(spark, paths, companies, links)
+        store_delta(spark, paths, companies, links)
 
     return runner.run_foreach_batch(stream, paths.checkpoint(base), apply,
                                     available_now=available_now)
