@@ -16,6 +16,7 @@ a lost executor recomputes at most one round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,16 @@ from opsgraph.session import shared_dir
 
 
 def _cut(df: DataFrame) -> DataFrame:
+    """Materialise `df` into the reliable checkpoint folder and cut its lineage.
+
+    The rows are cached while the checkpoint is written, so the plan runs once
+    instead of once for the eager count and again for the checkpoint write.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored
 
 
 def _partitions(df: DataFrame) -> int:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsgraph.operators import cleaning
 from opsgraph.operators import graph as g
 from opsgraph.operators.cleaning import CLEANED_VIEWS_SQL
 
@@ -179,20 +180,24 @@ def company_billing(companies: DataFrame, links: DataFrame, billing: DataFrame)
                     F.coalesce("billed_customers", zero).alias("billed_customers"), "Total_Amount"))
 
 
-def append_projects(clean_projects: DataFrame) -> DataFrame:
-    """One new Project node per cleaned row with a name, without merging.
+def append_projects(projects: DataFrame) -> DataFrame:
+    """One new Project node per cleaned project row with a name, without merging.
 
-    The node id is 'Project#<n>:<name>', n numbering the rows of one name in a fixed
-    order, so ids are unique, reproducible and never equal a merged 'Project:' id.
+    `projects` is the raw export; it is cleaned here (repeats removed, then
+    coordinates filled) because the node id is taken from the de-duplicated row
+    before filling: 'Project#' + the row's customer and raw coordinates as JSON +
+    ':' + the name. De-duplicated rows are distinct, and a JSON object is
+    self-delimiting, so ids are unique, reproducible, never equal a merged
+    'Project:' id, and need no numbering window, which a project name holding many
+    rows would skew.
     """
-    order = Window.partitionBy("Project_Name").orderBy(
-        F.col("Customer_Name").asc_nulls_first(), F.col("lat").asc_nulls_first(),
-        F.col("lon").asc_nulls_first())
-    numbered = (clean_projects.where(F.col("Project_Name").isNotNull())
-                .withColumn("n", F.row_number().over(order)))
-    node_id = F.concat(F.lit("Project#"), F.col("n").cast("string"), F.lit(":"), F.col("Project_Name"))
-    return numbered.select(F.col("Project_Name").alias("project_name"), node_id.alias("id"),
-                           F.concat(F.col("Project_Name"), F.lit(", from node "), node_id).alias("message"))
+    distinct_rows = cleaning.dedup_rows(projects).where(F.col("Project_Name").isNotNull())
+    node_id = F.concat(F.lit("Project#"), F.to_json(F.struct("Customer_Name", "lat", "lon")),
+                       F.lit(":"), F.col("Project_Name"))
+    named = distinct_rows.withColumn("id", node_id)
+    return (cleaning.fill_coordinates(named)
+            .select(F.col("Project_Name").alias("project_name"), "id",
+                    F.concat(F.col("Project_Name"), F.lit(", from node "), F.col("id")).alias("message")))
 
 
 # DuckDB statements for cross-checking, over the views of GRAPH_VIEWS_SQL.

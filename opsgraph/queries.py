@@ -348,7 +348,7 @@ def graph_wipe_detach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph_ops.append_projects(_clean(spark, tables_dir, "projects"))
+    return graph_ops.append_projects(_t(spark, tables_dir, "projects"))
 
 
 def vertex_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -142,9 +142,11 @@ def test_upsert_into_empty_graph_equals_fresh_build(spark):
 
 
 def test_append_projects_gives_new_ids(spark):
-    df = cleaning.clean_projects(spark.createDataFrame([("P", "C", None, None), ("P", "C", 0.0, 0.0),
-                                                        (None, "C", 1.0, 1.0)], P))
+    df = spark.createDataFrame([("P", "C", None, None), ("P", "C", 0.0, 0.0), ("P", "C", 0.0, 0.0),
+                                (None, "C", 1.0, 1.0)], P)
     rows = graph_ops.append_projects(df).collect()
     assert len(rows) == 2 and len({r.id for r in rows}) == 2
+    assert rows == graph_ops.append_projects(df).collect() or \
+        sorted(r.id for r in rows) == sorted(r.id for r in graph_ops.append_projects(df).collect())
     assert all(r.message == f"P, from node {r.id}" for r in rows)
     assert all(not r.id.startswith("Project:") for r in rows)
