@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from opsgraph.operators import cleaning
 from opsgraph.operators import graph as g
 from opsgraph.operators.cleaning import CLEANED_VIEWS_SQL
+from opsgraph.operators.skew import hot_key_join
 
 LOADED_TYPES = ("HAS_INVOICE", "WORKED_FOR", "WORKED_ON")
 
@@ -151,16 +152,18 @@ def project_staffing(project_nodes: DataFrame, owns: DataFrame, worked_on: DataF
                     F.coalesce("null_hour_edges", zero).alias("null_hour_edges")))
 
 
-def customer_overlap_by_employee(worked_for: DataFrame) -> DataFrame:
+def customer_overlap_by_employee(worked_for: DataFrame, split_hot_keys: bool = True) -> DataFrame:
     """Customer pairs sharing employees, each pair once with customer_a < customer_b.
 
     The self-join on employee emits one row per (employee, pair), which is exactly
     what the shared counts add up, so the work is proportional to the output sums.
-    A hot employee's join partition is split by adaptive skew handling.
+    An employee serving a large share of all customers is joined over salt buckets
+    (opsgraph.operators.skew), so its pairs are built by many tasks.
     """
     a = worked_for.select("employee_name", F.col("customer_name").alias("customer_a"))
     b = worked_for.select("employee_name", F.col("customer_name").alias("customer_b"))
-    return (a.join(b, "employee_name").where(F.col("customer_a") < F.col("customer_b"))
+    pairs = hot_key_join(a, b, ["employee_name"]) if split_hot_keys else a.join(b, "employee_name")
+    return (pairs.where(F.col("customer_a") < F.col("customer_b"))
             .groupBy("customer_a", "customer_b")
             .agg(F.count(F.lit(1)).alias("shared_employees")))
 

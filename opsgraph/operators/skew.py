@@ -1,0 +1,63 @@
+"""Joins that spread a hot key's rows over many tasks.
+
+Partial aggregation protects every grouped aggregate against a key holding a large
+share of the rows, but a row-level join cannot be pre-aggregated: all rows of one
+key meet in one task. hot_key_join finds the keys holding at least `hot_share` of
+the big side's rows, joins those rows on an extra salt column (the big side's rows
+get a salt from a hash of the whole row, the other side's rows of the hot keys are
+repeated once per salt value), and joins every other key normally. The salt is a
+hash, not a random number, so a recomputed task after an executor loss assigns
+the same salts. The hot-key list has at most `max_hot_keys` rows by construction:
+that bound is what makes it safe to broadcast; keys beyond it take the normal path.
+"""
+
+from __future__ import annotations
+
+import math
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALT = "_salt"
+
+
+def hot_keys(df: DataFrame, keys: list[str], hot_share: float = 0.01,
+             max_hot_keys: int = 1000, min_rows: int = 100_000) -> list[tuple]:
+    """Non-NULL key values holding at least `hot_share` of the rows of `df` and at
+    least `min_rows` rows, at most `max_hot_keys` of them (the largest first).
+    Counting is a partial aggregate, and only the selected keys reach the driver."""
+    counts = (df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+              .groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")))
+    total = df.count()
+    if total == 0:
+        return []
+    limit = max(min_rows, math.ceil(hot_share * total), 1)
+    rows = (counts.where(F.col("_rows") >= limit).orderBy(F.col("_rows").desc())
+            .limit(max_hot_keys).collect())
+    return [tuple(r[k] for k in keys) for r in rows]
+
+
+def hot_key_join(big: DataFrame, small: DataFrame, keys: list[str], salt_buckets: int = 32,
+                 hot_share: float = 0.01, max_hot_keys: int = 1000,
+                 min_rows: int = 100_000) -> DataFrame:
+    """Inner equi-join of `big` and `small` on `keys`, hot keys split over salt buckets.
+
+    Equal to big.join(small, keys, "inner") row for row; `small` is only "small" per
+    hot key (its rows of a hot key are repeated `salt_buckets` times).
+    """
+    hot = hot_keys(big, keys, hot_share, max_hot_keys, min_rows)
+    if not hot:
+        return big.join(small, keys, "inner")
+    spark = big.sparkSession
+    key_schema = ", ".join(f"`{k}` {dict(big.dtypes)[k]}" for k in keys)
+    hot_df = F.broadcast(spark.createDataFrame(hot, key_schema))
+    big_hot = big.join(hot_df, keys, "left_semi")
+    big_cold = big.join(hot_df, keys, "left_anti")
+    small_hot = small.join(hot_df, keys, "left_semi")
+    small_cold = small.join(hot_df, keys, "left_anti")
+    salted_big = big_hot.withColumn(SALT, F.pmod(F.xxhash64(*big.columns), F.lit(salt_buckets)))
+    salted_small = small_hot.withColumn(SALT, F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                                   F.lit(salt_buckets - 1).cast("bigint"))))
+    joined_hot = salted_big.join(salted_small, keys + [SALT], "inner").drop(SALT)
+    return joined_hot.unionByName(big_cold.join(small_cold, keys, "inner"))

@@ -111,7 +111,7 @@ def ops_report_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
     # The expense export is cleaned and validated like the others but feeds no report.
     clean["expenses"].agg(F.count(F.lit(1))).collect()
 
-    hours_report = reports.project_hours(clean["projects"], clean["time_entries"])
+    hours_report = reports.project_hours(clean["projects"], clean["time_entries"], split_hot_keys=True)
     csv_outputs = {
         "task_management": clean["projects"],
         "hours_per_project_per_employee": hours_report,

@@ -124,7 +124,7 @@ def margin_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.project_hours(_clean(spark, tables_dir, "projects"),
-                                 _clean(spark, tables_dir, "time_entries"))
+                                 _clean(spark, tables_dir, "time_entries"), split_hot_keys=True)
 
 
 def drop_location(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,0 +1,40 @@
+from pyspark.sql import functions as F
+
+from opsgraph.operators import skew
+from tests import oracle
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    # One key holds most rows of the big side; NULL keys and unmatched keys included.
+    big = spark.range(0, 3000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).when(F.col("id") % 10 == 7, F.lit(None))
+        .otherwise(F.concat(F.lit("k"), (F.col("id") % 13).cast("string"))).alias("k"),
+        F.col("id").alias("v"))
+    small = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), ("k2", 4), (None, 5), ("zz", 6)],
+                                  "k string, w int")
+    assert skew.hot_keys(big, ["k"], hot_share=0.2, min_rows=1) == [("hot",)]
+    salted = skew.hot_key_join(big, small, ["k"], salt_buckets=8, hot_share=0.2, min_rows=1).collect()
+    plain = big.join(small, "k").collect()
+    assert oracle.compare(salted, plain) is None
+    assert len(plain) == 2 * 2100 + sum(1 for i in range(3000) if i % 10 > 7 and i % 13 in (1, 2))
+
+
+def test_without_hot_keys_it_is_the_plain_join(spark):
+    big = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    small = spark.createDataFrame([("a", 3)], "k string, w int")
+    assert skew.hot_keys(big, ["k"], hot_share=0.9, min_rows=1) == []
+    assert [tuple(r) for r in skew.hot_key_join(big, small, ["k"], hot_share=0.9, min_rows=1).collect()] == [("a", 1, 3)]
+
+
+def test_overlap_pairs_with_a_hot_employee(spark):
+    from opsgraph.operators import graph_ops
+    # Made-up edges: one employee serves every customer, another serves two.
+    rows = [("busy", f"c{i:02d}") for i in range(30)] + [("quiet", "c01"), ("quiet", "c02")]
+    wf = spark.createDataFrame(rows, "employee_name string, customer_name string")
+    plain = graph_ops.customer_overlap_by_employee(wf, split_hot_keys=False).collect()
+    a = wf.select("employee_name", F.col("customer_name").alias("customer_a"))
+    b = wf.select("employee_name", F.col("customer_name").alias("customer_b"))
+    salted = (skew.hot_key_join(a, b, ["employee_name"], salt_buckets=4, hot_share=0.5, min_rows=1)
+              .where("customer_a < customer_b").groupBy("customer_a", "customer_b").count().collect())
+    assert oracle.compare(salted, plain) is None
+    assert len(plain) == 30 * 29 // 2
