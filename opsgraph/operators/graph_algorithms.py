@@ -57,13 +57,6 @@ def keyed_adjacency(edges: DataFrame, keys: DataFrame) -> DataFrame:
     return _cut(both.repartition(_partitions(edges), "a"))
 
 
-def undirected(edges: DataFrame) -> DataFrame:
-    """Both directions of every edge between two distinct vertices, repeats removed."""
-    return (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-            .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-            .where(F.col("a") != F.col("b")).distinct())
-
-
 def connected_components(vertices: DataFrame, edges: DataFrame,
                          max_rounds: int = 1000) -> DataFrame:
     """(id, label, component, size): component is the least vertex id of its group.

@@ -40,17 +40,20 @@ def batch_graph(old_vertices: DataFrame, old_edges: DataFrame, clean_project_bat
 
 def batch_delta(old_vertices: DataFrame, old_edges: DataFrame, clean_project_batch: DataFrame,
                 clean_invoice_batch: DataFrame, clean_time_batch: DataFrame,
-                companies: DataFrame | None, links: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+                companies: DataFrame | None, links: DataFrame | None,
+                new_vertices: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(new vertices, batch edges): what a batch adds to an existing graph.
 
     New vertices are the batch's vertices whose id is not old (old customers keep
-    their location).
+    their location); pass them as `new_vertices` when already stored, so the edge
+    rules read them instead of recomputing them.
     WORKED_ON edges count projects registered in the old graph or the batch; company
     OWNS edges count the merged customers; BELONGS_TO counts customers with kept time
     in the old graph (their WORKED_FOR edges) or the batch.
     """
     parts = g.build_graph(clean_project_batch, clean_invoice_batch, clean_time_batch)
-    new_vertices = vertices_of(parts).join(old_vertices.select("id"), "id", "left_anti")
+    if new_vertices is None:
+        new_vertices = vertices_of(parts).join(old_vertices.select("id"), "id", "left_anti")
     kt = g.kept_time_entries(clean_time_batch)
     old_projects = (old_vertices.where(F.col("label") == "Project")
                     .select(F.col("name").alias("project_name")))

@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, StringType
 
 from opsgraph import schemas, tables
 from opsgraph.operators import cleaning, graph, graph_ops, reports
@@ -22,8 +21,6 @@ from opsgraph.sources import csv, graph_store
 EXPORTS = ("projects", "invoices", "expenses", "time_entries")
 BATCH_EXPORTS = {"projects": "project_updates", "invoices": "invoice_updates",
                  "time_entries": "time_entry_updates"}
-COUNTS = StructType([StructField("output", StringType(), False),
-                     StructField("rows", LongType(), False)])
 
 
 class MissingEndError(RuntimeError):

@@ -48,10 +48,13 @@ def store_delta(spark: SparkSession, paths: RefreshPaths, companies: DataFrame,
         for base in STREAMS}
     old_vertices = graph_store.read_vertices(spark, paths.base_graph)
     old_edges = graph_store.read_edges(spark, paths.base_graph)
-    new_vertices, batch_edges = graph_ops.batch_delta(
-        old_vertices, old_edges, batch["projects"], batch["invoices"], batch["time_entries"],
-        companies, links)
-    graph_store.write_graph(paths.delta_graph, new_vertices, batch_edges)
+    args = (old_vertices, old_edges, batch["projects"], batch["invoices"], batch["time_entries"],
+            companies, links)
+    new_vertices, _ = graph_ops.batch_delta(*args)
+    graph_store.write_vertices(paths.delta_graph, new_vertices)
+    stored = graph_store.read_vertices(spark, paths.delta_graph)
+    _, batch_edges = graph_ops.batch_delta(*args, new_vertices=stored)
+    graph_store.write_edges(paths.delta_graph, batch_edges)
 
 
 def merged_graph(spark: SparkSession, paths: RefreshPaths) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def export_stream(spark: SparkSession, landing_dir: str, schema: StructType,
@@ -35,7 +35,8 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All rows written by write_batch_partition, without the batch column (empty if none)."""
     try:
-        return spark.read.parquet(path).select(*schema.fieldNames())
+        with_batch = StructType(schema.fields + [StructField("batch_id", LongType(), True)])
+        return spark.read.schema(with_batch).parquet(path).select(*schema.fieldNames())
     except Exception as error:
         if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
             raise

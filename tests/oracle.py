@@ -13,10 +13,6 @@ TABLES = ("projects", "invoices", "expenses", "time_entries", "project_updates",
           "time_entry_updates", "companies", "company_links")
 
 
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in TABLES:
