@@ -1,16 +1,16 @@
 """Batch jobs over a folder of exports.
 
 Every job writes with overwrite semantics to paths it is given, so a rerun after a
-stop leaves the same outputs. Tables read by several outputs are persisted for the
-job and released at the end; counts are taken from the stored outputs, not by
-recomputing them.
+stop leaves the same outputs. Cleaned exports that feed several outputs are
+written once as Parquet tables next to the job's output and read back, so later
+stages read compact columnar data and a lost executor never forces the cleaning
+to be recomputed; counts are taken from the stored outputs.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +27,14 @@ class MissingEndError(RuntimeError):
     """A stored edge names a vertex id that is not stored."""
 
 
-def _persist(*dfs: DataFrame) -> list[DataFrame]:
-    return [df.persist(StorageLevel.MEMORY_AND_DISK) for df in dfs]
-
-
-def _unpersist(*dfs: DataFrame) -> None:
-    for df in dfs:
-        df.unpersist()
+def stage_cleaned(spark: SparkSession, sources: dict[str, DataFrame], stage_dir: str) -> dict[str, DataFrame]:
+    """Clean each raw table, store it as `<stage_dir>/<name>` and return the stored tables."""
+    staged = {}
+    for name, raw in sources.items():
+        path = f"{stage_dir}/{name}"
+        cleaning.clean_table(raw).write.mode("overwrite").parquet(path)
+        staged[name] = spark.read.schema(cleaning.clean_table(raw).schema).parquet(path)
+    return staged
 
 
 def store_graph_checked(spark: SparkSession, root: str, parts: graph.GraphParts) -> DataFrame:
@@ -53,8 +54,8 @@ def _check_and_count(spark: SparkSession, root: str) -> DataFrame:
     return graph_store.graph_counts(vertices, edges)
 
 
-def _cleaned(spark: SparkSession, tables_dir: str, names=EXPORTS) -> dict[str, DataFrame]:
-    return {name: cleaning.clean_table(tables.load(spark, tables_dir, name)) for name in names}
+def _staged(spark: SparkSession, tables_dir: str, stage_dir: str, names=EXPORTS) -> dict[str, DataFrame]:
+    return stage_cleaned(spark, {name: tables.load(spark, tables_dir, name) for name in names}, stage_dir)
 
 
 def graph_rebuild_job(spark: SparkSession, tables_dir: str, graph_root: str) -> DataFrame:
@@ -62,14 +63,11 @@ def graph_rebuild_job(spark: SparkSession, tables_dir: str, graph_root: str) ->
 
     Returns (kind, name, rows) for each vertex label and edge type stored.
     """
-    clean = _cleaned(spark, tables_dir, ("projects", "invoices", "time_entries"))
-    persisted = _persist(*clean.values())
+    clean = _staged(spark, tables_dir, f"{graph_root}/cleaned", ("projects", "invoices", "time_entries"))
     parts = graph.build_graph(clean["projects"], clean["invoices"], clean["time_entries"],
                               tables.load(spark, tables_dir, "companies"),
                               tables.load(spark, tables_dir, "company_links"))
-    counts = store_graph_checked(spark, graph_root, parts)
-    _unpersist(*persisted)
-    return counts
+    return store_graph_checked(spark, graph_root, parts)
 
 
 def graph_refresh_job(spark: SparkSession, tables_dir: str, graph_root: str,
@@ -84,16 +82,14 @@ def graph_refresh_job(spark: SparkSession, tables_dir: str, graph_root: str,
         raise ValueError("the refreshed graph must be stored in a new place")
     old_vertices = graph_store.read_vertices(spark, graph_root)
     old_edges = graph_store.read_edges(spark, graph_root)
-    batch = {base: cleaning.clean_table(tables.load(spark, tables_dir, name))
-             for base, name in BATCH_EXPORTS.items()}
-    persisted = _persist(*batch.values())
+    batch = stage_cleaned(spark, {base: tables.load(spark, tables_dir, name)
+                                  for base, name in BATCH_EXPORTS.items()}, f"{new_root}/cleaned")
     merged_vertices, batch_edges = graph_ops.batch_graph(
         old_vertices, old_edges, batch["projects"], batch["invoices"], batch["time_entries"],
         tables.load(spark, tables_dir, "companies"), tables.load(spark, tables_dir, "company_links"))
     edges = graph_ops.upsert_edges(old_edges, batch_edges)
     rejects = graph.graph_rejects(batch["projects"], batch["invoices"], batch["time_entries"])
     graph_store.write_graph(new_root, merged_vertices, edges, rejects)
-    _unpersist(*persisted)
     return _check_and_count(spark, new_root)
 
 
@@ -103,10 +99,9 @@ def ops_report_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
 
     Returns (output, rows) per output.
     """
-    clean = _cleaned(spark, tables_dir)
-    persisted = _persist(clean["projects"], clean["invoices"], clean["time_entries"])
-    # The expense export is cleaned and validated like the others but feeds no report.
-    clean["expenses"].agg(F.count(F.lit(1))).collect()
+    # All four exports are cleaned and stored, expenses included, although the
+    # expense export feeds no report.
+    clean = _staged(spark, tables_dir, f"{out_dir}/cleaned")
 
     hours_report = reports.project_hours(clean["projects"], clean["time_entries"], split_hot_keys=True)
     csv_outputs = {
@@ -128,7 +123,6 @@ def ops_report_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
                               tables.load(spark, tables_dir, "companies"),
                               tables.load(spark, tables_dir, "company_links"))
     graph_counts = store_graph_checked(spark, f"{out_dir}/graph", parts)
-    _unpersist(*persisted)
 
     counted = [spark.read.option("header", True).csv(f"{out_dir}/{name}")
                .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")

@@ -81,3 +81,53 @@ def test_invoice_ingest_quarantines_and_is_exactly_once(spark, tmp_path):
     assert len(table) == 4
     bad = sorted(r.Amount for r in ingest.read_quarantine(spark, dirs[2]).collect())
     assert bad == ["", "($5.00)"]
+
+
+def test_graph_refresh_stream_restarts_and_ignores_arrival_order(spark, tmp_path):
+    from opsgraph.operators import graph, graph_ops
+    from opsgraph.sources import graph_store
+    from opsgraph.streaming import graph_refresh
+    companies = spark.createDataFrame([("Co", None, "US")], schemas.COMPANIES)
+    links = spark.createDataFrame([("C", "Co"), ("N", "Co")], schemas.COMPANY_LINKS)
+    base = graph.build_graph(
+        cleaning.clean_projects(spark.createDataFrame([("P", "C", 1.0, 1.0)], schemas.PROJECTS)),
+        cleaning.clean_invoices(spark.createDataFrame([("C", 1, "$5", D1)], schemas.INVOICES)),
+        cleaning.clean_time_entries(spark.createDataFrame([("e", "P", "C", 1.0)], schemas.TIME_ENTRIES)),
+        companies, links)
+    base_root = str(tmp_path / "base")
+    graph_store.write_graph(base_root, base.vertices(), base.edges())
+    paths = graph_refresh.RefreshPaths(base_root, str(tmp_path / "state"), str(tmp_path / "delta"))
+    batch = {"time_entries": [[("e", "P", "C", 2.0), ("e", "P", "C", 2.0)], [("f", "Q", "N", 3.0)]],
+             "invoices": [[("N", 1, "$7", D2)]],
+             "projects": [[("Q", "N", None, None)]]}
+    schema = {"time_entries": schemas.TIME_ENTRIES, "invoices": schemas.INVOICES, "projects": schemas.PROJECTS}
+    landing = {b: str(tmp_path / f"landing-{b}") for b in batch}
+    # Time first, stopped after its first file and restarted; the project it needs comes last.
+    land(spark, landing["time_entries"], batch["time_entries"][0], schema["time_entries"])
+    query = graph_refresh.refresh_stream(spark, "time_entries", landing["time_entries"], paths,
+                                         companies, links, available_now=False)
+    deadline = time.time() + 120
+    while not query.recentProgress and time.time() < deadline:
+        time.sleep(0.5)
+    query.processAllAvailable()
+    query.stop()
+    land(spark, landing["time_entries"], batch["time_entries"][1], schema["time_entries"])
+    for stream in ("time_entries", "invoices", "projects"):
+        if stream != "time_entries":
+            for rows in batch[stream]:
+                land(spark, landing[stream], rows, schema[stream])
+        graph_refresh.refresh_stream(spark, stream, landing[stream], paths, companies, links)
+    graph_refresh.refresh_stream(spark, "time_entries", landing["time_entries"], paths, companies, links)
+    _, edges = graph_refresh.merged_graph(spark, paths)
+
+    def clean(b, rows):
+        return cleaning.clean_table(spark.createDataFrame(rows, schema[b]))
+    merged, batch_edges = graph_ops.batch_graph(
+        base.vertices(), base.edges(), clean("projects", sum(batch["projects"], [])),
+        clean("invoices", sum(batch["invoices"], [])), clean("time_entries", sum(batch["time_entries"], [])),
+        companies, links)
+    want = graph_ops.upsert_edges(base.edges(), batch_edges).collect()
+    assert sorted(map(tuple, edges.collect()), key=str) == sorted(map(tuple, want), key=str)
+    hours = {(r.src, r.dst): r.hours for r in edges.collect() if r.type == "WORKED_ON"}
+    assert hours == {("Employee:e", "Project:P"): 3.0, ("Employee:f", "Project:Q"): 3.0}
+    assert ("Customer:N", "Company:Co", "BELONGS_TO", None) in set(map(tuple, edges.collect()))
