@@ -30,3 +30,19 @@ def test_rebuild_then_refresh_applies_the_batch_once(spark, data_root, tmp_path)
     again = graph_store.read_edges(spark, new).where("type = 'WORKED_ON'").agg(F.sum("hours")).first()[0]
     assert first == second and hours == again
     assert graph_store.read_rejects(spark, new).count() >= 0
+
+
+def test_ops_report_counts_match_the_queries(spark, data_root, tmp_path):
+    from opsgraph import queries
+    d = f"{data_root}/sf0.001"
+    outputs = dict(rows(jobs.ops_report_job(spark, d, str(tmp_path / "out"))))
+    want = {"task_management": queries.clean_projects(spark, d).count(),
+            "hours_per_project_per_employee": queries.project_hours(spark, d).count(),
+            "hours_per_project_per_employee_no_location": queries.drop_location(spark, d).count(),
+            "top_billed_customer": 1, "top_roi_customer": 1,
+            "graph_rejects": queries.graph_rejects(spark, d).count()}
+    for r in queries.graph_vertices(spark, d).groupBy("label").count().collect():
+        want[f"vertices:{r['label']}"] = r["count"]
+    for r in queries.graph_edges(spark, d).groupBy("type").count().collect():
+        want[f"edges:{r['type']}"] = r["count"]
+    assert outputs == want
