@@ -264,3 +264,21 @@ SELECT Invoice_Number AS invoice_number, Date AS invoice_date, Amount AS invoice
        COUNT(DISTINCT Customer_Name) AS customers, COUNT(*) AS rows
 FROM ki GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT Customer_Name) >= 2
 """
+
+
+def _quality_sql(table: str, columns: list[str]) -> str:
+    per_column = "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, COUNT(*) AS rows, "
+        f"COUNT(*) - COUNT({c}) AS nulls, COUNT(DISTINCT {c}) AS distinct_values FROM {table}"
+        for c in columns)
+    any_null = " OR ".join(f"{c} IS NULL" for c in columns)
+    return (per_column + f"\nUNION ALL\nSELECT '{table}', '*', COUNT(*), COUNT(*) FILTER (WHERE {any_null}), "
+            f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {table})) FROM {table}")
+
+
+EXPORT_QUALITY_REPORT_SQL = "\nUNION ALL\n".join([
+    _quality_sql("projects", ["Project_Name", "Customer_Name", "lat", "lon"]),
+    _quality_sql("invoices", ["Customer_Name", "Invoice_Number", "Amount", "Date"]),
+    _quality_sql("expenses", ["Customer_Name", "Amount", "Date"]),
+    _quality_sql("time_entries", ["Employee_Name", "Project_Name", "Customer_Name", "Hours"]),
+])

@@ -161,3 +161,33 @@ def export_cleaning_job(spark: SparkSession, csv_dir: str, out_dir: str) -> Data
                                            F.lit(row["raw_rows"]).cast("bigint").alias("raw_rows"),
                                            "clean_rows", "bad_amounts"))
     return reduce(DataFrame.unionByName, results)
+
+
+# DuckDB statements for cross-checking the jobs' count outputs.
+_GRAPH_COUNTS = """
+SELECT 'vertex' AS kind, label AS name, COUNT(*) AS rows FROM {vertices} GROUP BY label
+UNION ALL
+SELECT 'edge', type, COUNT(*) FROM {edges} GROUP BY type
+"""
+GRAPH_REBUILD_JOB_SQL = graph.GRAPH_VIEWS_SQL + _GRAPH_COUNTS.format(vertices="all_vertices", edges="edges")
+GRAPH_REFRESH_JOB_SQL = graph.UPSERT_VIEWS_SQL + _GRAPH_COUNTS.format(vertices="merged_vertices",
+                                                                     edges="merged_edges")
+OPS_REPORT_JOB_SQL = graph.GRAPH_VIEWS_SQL + """,
+billing AS (SELECT Customer_Name, SUM(Amount) AS Total_Amount FROM ci GROUP BY 1),
+hours AS (SELECT Customer_Name, SUM(Hours) AS Total_Hours FROM ct GROUP BY 1),
+report AS (SELECT cp.Project_Name FROM cp JOIN ct
+           ON cp.Project_Name = ct.Project_Name AND cp.Customer_Name = ct.Customer_Name),
+rejects AS (SELECT 1 FROM cp WHERE Customer_Name IS NULL OR Project_Name IS NULL
+            UNION ALL SELECT 1 FROM ci WHERE Customer_Name IS NULL OR Invoice_Number IS NULL
+                                          OR Date IS NULL OR Amount IS NULL
+            UNION ALL SELECT 1 FROM ct WHERE Employee_Name IS NULL OR Customer_Name IS NULL)
+SELECT 'task_management' AS output, COUNT(*) AS rows FROM cp
+UNION ALL SELECT 'hours_per_project_per_employee', COUNT(*) FROM report
+UNION ALL SELECT 'hours_per_project_per_employee_no_location', COUNT(*) FROM report
+UNION ALL SELECT 'top_billed_customer', LEAST(COUNT(*), 1) FROM billing
+UNION ALL SELECT 'top_roi_customer', LEAST(COUNT(*), 1)
+          FROM billing b JOIN hours h ON b.Customer_Name = h.Customer_Name
+UNION ALL SELECT 'graph_rejects', COUNT(*) FROM rejects
+UNION ALL SELECT 'vertices:' || label, COUNT(*) FROM all_vertices GROUP BY label
+UNION ALL SELECT 'edges:' || type, COUNT(*) FROM edges GROUP BY type
+"""

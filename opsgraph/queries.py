@@ -423,3 +423,13 @@ def graph_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ops_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.ops_report_job(spark, tables_dir, f"{run_dir(spark, 'ops_report_job')}/output")
+
+
+# DuckDB statements for the sinks: what reading the stored output back returns.
+# CSV text comes back trimmed of outer spaces, with empty text as NULL.
+CSV_SINK_SQL = reports.CLEANED_VIEWS_SQL + """
+SELECT NULLIF(trim(cp.Project_Name), '') AS Project_Name, NULLIF(trim(cp.Customer_Name), '') AS Customer_Name,
+       cp.lat, cp.lon, NULLIF(trim(ct.Employee_Name), '') AS Employee_Name, ct.Hours
+FROM cp JOIN ct ON cp.Project_Name = ct.Project_Name AND cp.Customer_Name = ct.Customer_Name
+"""
+GRAPH_SINK_SQL = graph.GRAPH_VERTICES_SQL
