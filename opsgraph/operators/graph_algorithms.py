@@ -20,6 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsgraph.operators.graph import GRAPH_VIEWS_SQL
 from opsgraph.session import shared_dir
 
 
@@ -122,3 +123,35 @@ def hop_distance(vertices: DataFrame, edges: DataFrame, source_id: str,
         frontier = step
     return (reached.join(keys.select(F.col("key").alias("a"), "id", "label"), "a")
             .select("id", "label", F.col("hops").cast("int").alias("hops")))
+
+
+# DuckDB statements over the graph views, for cross-checking. USING KEY keeps one
+# row per vertex; each step sees only the rows changed in the step before (the
+# frontier), and `recurring` the accumulated table.
+_UNDIRECTED_SQL = ", und AS (SELECT src AS a, dst AS b FROM edges UNION SELECT dst, src FROM edges)"
+_RECURSIVE_GRAPH_VIEWS_SQL = ("WITH RECURSIVE " + GRAPH_VIEWS_SQL.strip()[len("WITH "):]
+                              + _UNDIRECTED_SQL)
+
+GRAPH_COMPONENTS_SQL = _RECURSIVE_GRAPH_VIEWS_SQL + """,
+cc(id, comp) USING KEY (id) AS (
+  SELECT id, id FROM all_vertices
+  UNION
+  SELECT und.b, MIN(cc.comp) FROM cc JOIN und ON cc.id = und.a
+  GROUP BY und.b
+  HAVING MIN(cc.comp) < (SELECT r.comp FROM recurring.cc r WHERE r.id = und.b))
+SELECT cc.id, v.label, cc.comp AS component, COUNT(*) OVER (PARTITION BY cc.comp) AS size
+FROM cc JOIN all_vertices v ON v.id = cc.id
+"""
+
+
+def hop_distance_sql(source_id: str) -> str:
+    source = source_id.replace("'", "''")
+    return _RECURSIVE_GRAPH_VIEWS_SQL + f""",
+bfs(id, hops) USING KEY (id) AS (
+  SELECT id, 0 FROM all_vertices WHERE id = '{source}'
+  UNION
+  SELECT und.b, MIN(bfs.hops) + 1 FROM bfs JOIN und ON bfs.id = und.a
+  WHERE und.b NOT IN (SELECT id FROM recurring.bfs)
+  GROUP BY und.b)
+SELECT bfs.id, v.label, CAST(bfs.hops AS INTEGER) AS hops FROM bfs JOIN all_vertices v ON v.id = bfs.id
+"""

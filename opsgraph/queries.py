@@ -433,3 +433,4 @@ SELECT NULLIF(trim(cp.Project_Name), '') AS Project_Name, NULLIF(trim(cp.Custome
 FROM cp JOIN ct ON cp.Project_Name = ct.Project_Name AND cp.Customer_Name = ct.Customer_Name
 """
 GRAPH_SINK_SQL = graph.GRAPH_VERTICES_SQL
+CUSTOMER_HOP_DISTANCE_SQL = graph_algorithms.hop_distance_sql(HOP_SOURCE)

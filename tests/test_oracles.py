@@ -3,11 +3,12 @@
 import pytest
 
 from opsgraph import queries
-from opsgraph.operators import analytics, cleaning, graph, graph_ops, merge, quality, reports
+from opsgraph.operators import (analytics, cleaning, graph, graph_algorithms, graph_ops, merge, quality,
+                                reports)
 from opsgraph.plans import jobs
 from tests import oracle
 
-MODULES = (cleaning, reports, analytics, quality, graph, graph_ops, merge, jobs, queries)
+MODULES = (cleaning, reports, analytics, quality, graph, graph_ops, graph_algorithms, merge, jobs, queries)
 
 
 def statements():
