@@ -12,17 +12,19 @@ from opsgraph.schemas import MONEY
 PLAIN_AMOUNT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
-def parse_amount(text: Column | str) -> Column:
+def parse_amount(text: Column | str, exact: bool = True) -> Column:
     """Parse money text such as '$12,345.67' into decimal(18,2).
 
     Every '$' and ',' is deleted, then leading and trailing white space; a plain
     signed decimal is rounded half up to cents, anything else (or a value too big
-    for decimal(18,2)) becomes NULL. Non-string input is first cast to text.
+    for decimal(18,2)) becomes NULL. Non-string input is first cast to text. With
+    exact=False the value is a double instead, unrounded ('$0.005' gives 0.005);
+    double sums then depend on the order rows are added in.
     """
     text = F.col(text) if isinstance(text, str) else text
     stripped = F.regexp_replace(F.regexp_replace(text.cast("string"), "[$,]", ""),
                                 r"^\s+|\s+$", "")
-    return F.when(stripped.rlike(PLAIN_AMOUNT), stripped.try_cast(MONEY))
+    return F.when(stripped.rlike(PLAIN_AMOUNT), stripped.try_cast(MONEY if exact else "double"))
 
 
 def money_sum(amount: Column | str) -> Column:

@@ -27,9 +27,10 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def parse_amounts(df: DataFrame, column: str = "Amount") -> DataFrame:
-    """Replace money text in `column` by its decimal(18,2) value (NULL if unparseable)."""
-    return df.withColumn(column, parse_amount(column))
+def parse_amounts(df: DataFrame, column: str = "Amount", exact: bool = True) -> DataFrame:
+    """Replace money text in `column` by its decimal(18,2) value (NULL if unparseable),
+    or by an unrounded double with exact=False."""
+    return df.withColumn(column, parse_amount(column, exact))
 
 
 def fill_coordinates(df: DataFrame, value: float = 0.0) -> DataFrame:
@@ -64,18 +65,20 @@ def drop_sparse_rows(df: DataFrame, min_present: int = 3) -> DataFrame:
     return df.where(present >= min_present)
 
 
-def clean_table(df: DataFrame, dedup: bool = True, coordinates: str = "fill") -> DataFrame:
+def clean_table(df: DataFrame, dedup: bool = True, coordinates: str = "fill",
+                exact_money: bool = True) -> DataFrame:
     """Dedup, then parse `Amount` and apply the coordinate policy, by the columns present.
 
     coordinates: 'fill' (0.0 for missing), 'keep' (leave NULL), 'drop_missing' (drop
     rows lacking a coordinate) or 'drop_sparse' (keep rows with 3 of 4 values).
+    exact_money=False parses money as unrounded doubles instead of decimal(18,2).
     """
     if coordinates not in COORDINATE_POLICIES:
         raise ValueError(f"unknown coordinate policy {coordinates!r}")
     if dedup:
         df = dedup_rows(df)
     if "Amount" in df.columns:
-        df = parse_amounts(df)
+        df = parse_amounts(df, exact=exact_money)
     if coordinates == "fill":
         df = fill_coordinates(df)
     elif coordinates == "drop_missing":

@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,14 +28,19 @@ def hot_keys(df: DataFrame, keys: list[str], hot_share: float = 0.01,
     """Non-NULL key values holding at least `hot_share` of the rows of `df` and at
     least `min_rows` rows, at most `max_hot_keys` of them (the largest first).
     Counting is a partial aggregate, and only the selected keys reach the driver."""
-    counts = (df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-              .groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")))
-    total = df.count()
-    if total == 0:
-        return []
-    limit = max(min_rows, math.ceil(hot_share * total), 1)
-    rows = (counts.where(F.col("_rows") >= limit).orderBy(F.col("_rows").desc())
-            .limit(max_hot_keys).collect())
+    # One pass over `df`: the per-key counts (NULL keys as one group) are cached
+    # while the total and the hot keys are read from them.
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = counts.agg(F.sum("_rows")).first()[0] or 0
+        if total == 0:
+            return []
+        limit = max(min_rows, math.ceil(hot_share * total), 1)
+        present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+        rows = (counts.where(present & (F.col("_rows") >= limit)).orderBy(F.col("_rows").desc())
+                .limit(max_hot_keys).collect())
+    finally:
+        counts.unpersist()
     return [tuple(r[k] for k in keys) for r in rows]
 
 

@@ -25,6 +25,13 @@ def test_sub_cent_rounds_half_up(spark):
                                                               Decimal("-0.01")]
 
 
+def test_money_as_double_keeps_sub_cents(spark):
+    df = spark.createDataFrame([("$0.005",), ("N/A",)], "Amount string")
+    assert [r[0] for r in df.select(parse_amount("Amount", exact=False)).collect()] == [0.005, None]
+    table = spark.createDataFrame([("A", "$0.005", None)], "Customer_Name string, Amount string, Date date")
+    assert cleaning.clean_table(table, exact_money=False).first().Amount == 0.005
+
+
 def test_too_many_digits_is_null(spark):
     assert amounts(spark, ["12345678901234567890", "9999999999999999.99"]) == [
         None, Decimal("9999999999999999.99")]
