@@ -30,8 +30,9 @@ def hours_totals(time_stream: DataFrame) -> DataFrame:
 
 
 def week_start(date_col: str = "Date"):
-    """The Monday on or before the date."""
-    return F.date_trunc("week", F.col(date_col)).cast("date")
+    """The Monday on or before the date (dayofweek: 1 is Sunday, 2 Monday, ...),
+    computed on dates alone, so the session time zone plays no part."""
+    return F.date_sub(F.col(date_col), (F.dayofweek(date_col) + 5) % 7)
 
 
 def weekly_billing(invoice_stream: DataFrame) -> DataFrame:
@@ -54,13 +55,17 @@ def late_weekly_billing(invoice_stream: DataFrame, lateness: str = "14 days") ->
     each week once, when it closes. As for any chain of stateful operators, a row
     is judged late against the watermark of the previous micro-batch.
     """
+    # Event time is midnight UTC of the invoice date, built from the epoch day so the
+    # session time zone cannot move a date into a neighbouring week.
     timed = (invoice_stream.where(F.col("Customer_Name").isNotNull() & F.col("Date").isNotNull())
-             .withColumn("event_time", F.col("Date").cast("timestamp"))
+             .withColumn("event_time", F.timestamp_seconds(F.unix_date("Date").cast("bigint") * 86400))
              .withWatermark("event_time", lateness)
              .dropDuplicates(["Customer_Name", "Invoice_Number", "Amount", "Date", "event_time"])
              .withColumn("Amount", parse_amount("Amount")))
     return (timed.groupBy("Customer_Name", F.window("event_time", "7 days", "7 days", "4 days"))
             .agg(F.count(F.lit(1)).alias("invoices"),
                  F.sum("Amount").cast("double").alias("Total_Amount"))
-            .select("Customer_Name", F.col("window.start").cast("date").alias("week_start"),
+            .select("Customer_Name",
+                    F.date_from_unix_date(F.floor(F.unix_seconds("window.start") / 86400).cast("int"))
+                    .alias("week_start"),
                     "invoices", "Total_Amount"))

@@ -131,3 +131,24 @@ def test_graph_refresh_stream_restarts_and_ignores_arrival_order(spark, tmp_path
     hours = {(r.src, r.dst): r.hours for r in edges.collect() if r.type == "WORKED_ON"}
     assert hours == {("Employee:e", "Project:P"): 3.0, ("Employee:f", "Project:Q"): 3.0}
     assert ("Customer:N", "Company:Co", "BELONGS_TO", None) in set(map(tuple, edges.collect()))
+
+
+def test_week_start_ignores_the_session_time_zone(spark, tmp_path):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            days = spark.createDataFrame([(datetime.date(2021, 3, d),) for d in range(1, 8)], "Date date")
+            assert {r[0] for r in days.select(billing.week_start()).collect()} == {datetime.date(2021, 3, 1)}
+            landing = str(tmp_path / f"landing-{zone.replace('/', '-')}")
+            land(spark, landing, [("A", 1, "$1", datetime.date(2021, 3, 7))], schemas.INVOICES)
+            land(spark, landing, [("A", 2, "$1", datetime.date(2021, 6, 1))], schemas.INVOICES)
+            land(spark, landing, [("A", 3, "$1", datetime.date(2021, 7, 1))], schemas.INVOICES)
+            out = str(tmp_path / f"out-{zone.replace('/', '-')}")
+            runner.run_append(billing.late_weekly_billing(
+                runner.export_stream(spark, landing, schemas.INVOICES), "7 days"),
+                str(tmp_path / f"ckpt-{zone.replace('/', '-')}"), out)
+            weeks = {r.week_start for r in spark.read.parquet(out).collect()}
+            assert datetime.date(2021, 3, 1) in weeks
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
