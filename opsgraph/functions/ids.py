@@ -17,6 +17,12 @@ def named_id(label: str, name: Column | str) -> Column:
     return F.concat(F.lit(f"{label}:"), name)
 
 
+def natural_key(label: str, vertex_id: Column | str) -> Column:
+    """The natural key part of a '<label>:<key>' id (the inverse of named_id)."""
+    vertex_id = F.col(vertex_id) if isinstance(vertex_id, str) else vertex_id
+    return F.substring(vertex_id, len(label) + 2, 1 << 30)
+
+
 def invoice_id(number: Column | str, date: Column | str, amount: Column | str) -> Column:
     """'Invoice:' + number + '/' + yyyy-MM-dd + '/' + amount with two decimals."""
     number = F.col(number) if isinstance(number, str) else number

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsgraph.functions.ids import natural_key
 from opsgraph.operators import cleaning
 from opsgraph.operators import graph as g
 from opsgraph.operators.cleaning import CLEANED_VIEWS_SQL
@@ -63,7 +64,7 @@ def batch_delta(old_vertices: DataFrame, old_edges: DataFrame, clean_project_bat
     if companies is not None and links is not None:
         owned = g.company_links(links, companies)
         old_time_customers = (old_edges.where(F.col("type") == "WORKED_FOR")
-                              .select(F.expr("substring(dst, 10)").alias("Customer_Name")))
+                              .select(natural_key("Customer", "dst").alias("Customer_Name")))
         time_customers = old_time_customers.unionByName(kt.select("Customer_Name"))
         belongs_to = g.belongs_to_edges(owned, time_customers)
         customers = (old_vertices.unionByName(new_vertices).where(F.col("label") == "Customer")
