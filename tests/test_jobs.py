@@ -46,3 +46,10 @@ def test_ops_report_counts_match_the_queries(spark, data_root, tmp_path):
     for r in queries.graph_edges(spark, d).groupBy("type").count().collect():
         want[f"edges:{r['type']}"] = r["count"]
     assert outputs == want
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_path, capsys):
+    from opsgraph.__main__ import main
+    main(["rebuild-graph", "--tables", f"{data_root}/sf0.001", "--graph", str(tmp_path / "graph")])
+    printed = capsys.readouterr().out
+    assert "WORKED_ON" in printed and "Customer" in printed
