@@ -172,6 +172,21 @@ def customer_overlap_by_employee(worked_for: DataFrame, split_hot_keys: bool = T
             .agg(F.count(F.lit(1)).alias("shared_employees")))
 
 
+def worked_for_hours(kept_time_entries: DataFrame) -> DataFrame:
+    """Hours each employee booked per customer: the weight a WORKED_FOR edge does not carry.
+
+    One row per WORKED_FOR edge (employee and customer present). entries counts
+    the cleaned rows, projects the distinct present project names, and Total_Hours
+    sums Hours with NULL skipped (NULL if all are NULL). Unlike WORKED_ON, one
+    missing value does not void the total.
+    """
+    return (kept_time_entries.groupBy(F.col("Employee_Name").alias("employee_name"),
+                                      F.col("Customer_Name").alias("customer_name"))
+            .agg(F.count(F.lit(1)).alias("entries"),
+                 F.countDistinct("Project_Name").alias("projects"),
+                 F.sum("Hours").alias("Total_Hours")))
+
+
 def company_billing(companies: DataFrame, links: DataFrame, billing: DataFrame) -> DataFrame:
     owned = (links.where(F.col("Customer_Name").isNotNull() & F.col("Company_Name").isNotNull())
              .select("Company_Name", "Customer_Name").distinct())
@@ -238,6 +253,11 @@ FROM companies c LEFT JOIN links l ON c.Company_Name = l.Company_Name
 LEFT JOIN billing b ON b.Customer_Name = l.Customer_Name
 GROUP BY c.Company_Name
 """
+WORKED_FOR_HOURS_SQL = CLEANED_VIEWS_SQL + """
+SELECT Employee_Name AS employee_name, Customer_Name AS customer_name, COUNT(*) AS entries,
+       COUNT(DISTINCT Project_Name) AS projects, SUM(Hours) AS Total_Hours
+FROM kt GROUP BY 1, 2
+"""
 GRAPH_WIPE_DETACH_SQL = g.GRAPH_VIEWS_SQL + """
 SELECT * FROM all_vertices WHERE label NOT IN ('Customer', 'Project', 'Invoice', 'Employee')
 """

@@ -365,6 +365,10 @@ def customer_overlap_by_employee(spark: SparkSession, tables_dir: str) -> DataFr
     return graph_ops.customer_overlap_by_employee(_graph(spark, tables_dir).worked_for)
 
 
+def worked_for_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph_ops.worked_for_hours(graph.kept_time_entries(_clean(spark, tables_dir, "time_entries")))
+
+
 def company_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph_ops.company_billing(_t(spark, tables_dir, "companies"),
                                      _t(spark, tables_dir, "company_links"),
