@@ -3,126 +3,108 @@
 Vertex ids are long strings (project names can run to hundreds of characters), so
 both algorithms first give every vertex a long key in the byte order of its id: a
 distributed sort followed by monotonically_increasing_id, which grows with the
-partition index and the row position, so comparing keys is comparing ids. The
-undirected edge list is then rewritten on keys, hash-partitioned by its source
-and checkpointed once; every round joins it with the vertex state partitioned the
-same way, so the edges are never shuffled again, and only (key, label) pairs move.
-
-No vertex's neighbourhood is collected into one task: a high-degree vertex only
-contributes many rows to a grouped min, which is pre-aggregated map-side. State is
-checkpointed to the reliable checkpoint folder every round, so plans stay short and
-a lost executor recomputes at most one round.
+partition index and the row position, so comparing keys is comparing ids.
+
+Both loops run until nothing changes. Every round is stored as a Parquet table in the
+shared work folder, so plans stay short and a lost executor repeats one round at most.
+A vertex with very many edges is safe: its least neighbour is pre-aggregated in every
+task, and the joins leave the partitioning to adaptive execution, which splits the
+partition of such a vertex.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsgraph.operators.graph import GRAPH_VIEWS_SQL
-from opsgraph.session import shared_dir
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise `df` into the reliable checkpoint folder and cut its lineage.
-
-    The rows are cached while the checkpoint is written, so the plan runs once
-    instead of once for the eager count and again for the checkpoint write.
-    """
-    shared_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    stored = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return stored
-
-
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+from opsgraph.session import materialize, run_dir
 
 
 def keyed_vertices(vertices: DataFrame) -> DataFrame:
     """(id, label, key): key is a long whose order is the byte order of id."""
     ordered = vertices.select("id", "label").orderBy("id")
-    return _cut(ordered.withColumn("key", F.monotonically_increasing_id()))
+    return materialize(ordered.withColumn("key", F.monotonically_increasing_id()), "vertex-keys")
 
 
-def keyed_adjacency(edges: DataFrame, keys: DataFrame) -> DataFrame:
-    """Both directions of every edge between distinct vertices, as (a, b) keys,
-    hash-partitioned by a."""
+def keyed_edges(edges: DataFrame, keys: DataFrame) -> DataFrame:
+    """Every edge between distinct vertices once, as (a, b) keys."""
     src = keys.select(F.col("id").alias("src"), F.col("key").alias("a"))
     dst = keys.select(F.col("id").alias("dst"), F.col("key").alias("b"))
-    pairs = edges.select("src", "dst").join(src, "src").join(dst, "dst").select("a", "b")
-    both = (pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-            .where(F.col("a") != F.col("b")).distinct())
-    return _cut(both.repartition(_partitions(edges), "a"))
+    return edges.select("src", "dst").join(src, "src").join(dst, "dst").select("a", "b")
+
 
+def _downward(edges: DataFrame) -> DataFrame:
+    """The edges as (hi, lo), from the greater to the lesser key, without loops."""
+    return (edges.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+            .where("hi != lo").distinct())
 
-def connected_components(vertices: DataFrame, edges: DataFrame,
-                         max_rounds: int = 1000) -> DataFrame:
-    """(id, label, component, size): component is the least vertex id of its group.
 
-    Min-label propagation with pointer jumping: every round each vertex takes the
-    least label among itself and its neighbours, then the label of its label's
-    vertex. Labels only decrease, so the loop stops after a round in which no label
-    changed; the change flag is computed with the new labels and read from the
-    checkpointed state.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(key, root) for every vertex on an edge of (a, b) keys that isn't the least key
+    of its component; root is that least key.
+
+    Star contraction: first every vertex links its greater neighbours to its least
+    neighbour, then its lesser ones. The number of rounds grows with the logarithm of
+    the number of vertices, not with the length of the longest path, and the edges
+    shrink to one per vertex. The loop ends when a round leaves the edges as they were.
     """
+    def state(stored: DataFrame) -> tuple:
+        return tuple(stored.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first())
+
+    links = materialize(_downward(edges), "components")
+    before, after = None, state(links)
+    while before != after:
+        both = links.select(F.col("hi").alias("a"), F.col("lo").alias("b")).unionByName(
+            links.select(F.col("lo").alias("a"), F.col("hi").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        raised = (links.select(F.col("lo").alias("a"), F.col("hi").alias("b")).join(least, "a")
+                  .select("b", F.col("least").alias("a")))
+        raised = _downward(raised)
+        lowest = raised.groupBy("hi").agg(F.min("lo").alias("least"))
+        lowered = raised.join(lowest, "hi").select(F.col("lo").alias("a"), F.col("least").alias("b"))
+        tops = lowest.select(F.col("hi").alias("a"), F.col("least").alias("b"))
+        links = materialize(_downward(lowered.unionByName(tops)), "components")
+        before, after = after, state(links)
+    return links.select(F.col("hi").alias("key"), F.col("lo").alias("root"))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """(id, label, component, size): component is the least vertex id of its group."""
     keys = keyed_vertices(vertices)
-    adj = keyed_adjacency(edges, keys)
-    n = _partitions(edges)
-    labels = _cut(keys.select(F.col("key").alias("a"), F.col("key").alias("comp"))
-                  .repartition(n, "a"))
-    for _ in range(max_rounds):
-        offered = (adj.join(labels, "a").groupBy(F.col("b").alias("a"))
-                   .agg(F.min("comp").alias("offer")))
-        stepped = (labels.join(offered, "a", "left")
-                   .select("a", F.col("comp").alias("before"),
-                           F.least("comp", F.coalesce("offer", "comp")).alias("comp")))
-        via = stepped.select(F.col("a").alias("comp"), F.col("comp").alias("via"))
-        jumped = (stepped.join(via, "comp", "left")
-                  .select("a", F.least("comp", F.coalesce("via", "comp")).alias("comp"),
-                          (F.least("comp", F.coalesce("via", "comp")) < F.col("before")).alias("changed"))
-                  .repartition(n, "a"))
-        jumped = _cut(jumped)
-        labels = jumped.select("a", "comp")
-        if jumped.where("changed").isEmpty():
-            break
-    sizes = labels.groupBy("comp").agg(F.count(F.lit(1)).alias("size"))
-    names = keys.select(F.col("key").alias("comp"), F.col("id").alias("component"))
-    return (labels.join(sizes, "comp").join(names, "comp")
-            .join(keys.select(F.col("key").alias("a"), "id", "label"), "a")
-            .select("id", "label", "component", "size"))
+    roots = materialize(keys.join(component_roots(keyed_edges(edges, keys)), "key", "left")
+                        .select("key", F.coalesce("root", "key").alias("root"), "id", "label"),
+                        "component-members")
+    groups = (roots.groupBy("root").agg(F.count("*").alias("size"))
+              .join(keys.select(F.col("key").alias("root"), F.col("id").alias("component")), "root"))
+    return roots.join(groups, "root").select("id", "label", "component", "size")
 
 
-def hop_distance(vertices: DataFrame, edges: DataFrame, source_id: str,
-                 checkpoint_every: int = 1, max_hops: int = 1_000_000) -> DataFrame:
+def hop_distance(vertices: DataFrame, edges: DataFrame, source_id: str) -> DataFrame:
     """(id, label, hops) for every vertex reachable from `source_id`, edges undirected.
 
     Breadth-first search: the frontier is joined to the edge list, new vertices are
     those not yet reached (anti-join), and the search ends when the frontier is empty.
+    Each hop appends its new vertices to the table of those reached.
     """
     spark = vertices.sparkSession
-    if vertices.where(F.col("id") == F.lit(source_id)).isEmpty():
-        return spark.createDataFrame([], "id string, label string, hops int")
     keys = keyed_vertices(vertices)
-    adj = keyed_adjacency(edges, keys)
-    n = _partitions(edges)
-    source = keys.where(F.col("id") == F.lit(source_id)).select(F.col("key").alias("a"))
-    reached = _cut(source.select("a", F.lit(0).alias("hops")).repartition(n, "a"))
-    frontier = source
-    for hop in range(1, max_hops + 1):
-        step = (adj.join(frontier, "a").select(F.col("b").alias("a")).distinct()
-                .join(reached.select("a"), "a", "left_anti"))
-        step = _cut(step.repartition(n, "a"))
-        if step.isEmpty():
+    pairs = keyed_edges(edges, keys)
+    adjacent = materialize(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+                           .where("a != b").distinct(), "adjacent")
+    path = run_dir(spark, "reached")
+    frontier = keys.where(F.col("id") == F.lit(source_id)).select(F.col("key").alias("a"))
+    hop = 0
+    while True:
+        frontier.write.parquet(f"{path}/hops={hop}")
+        reached = spark.read.schema("a long, hops int").parquet(path)
+        newest = reached.where(F.col("hops") == hop)
+        if newest.isEmpty():
             break
-        reached = reached.unionByName(step.select("a", F.lit(hop).alias("hops")))
-        if hop % checkpoint_every == 0:
-            reached = _cut(reached.repartition(n, "a"))
-        frontier = step
-    return (reached.join(keys.select(F.col("key").alias("a"), "id", "label"), "a")
-            .select("id", "label", F.col("hops").cast("int").alias("hops")))
+        frontier = (adjacent.join(newest.select("a"), "a").select(F.col("b").alias("a")).distinct()
+                    .join(reached.select("a"), "a", "left_anti"))
+        hop += 1
+    return reached.join(keys.select(F.col("key").alias("a"), "id", "label"), "a").select("id", "label", "hops")
 
 
 # DuckDB statements over the graph views, for cross-checking. USING KEY keeps one

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RECOMMENDED_CONF = {
     # Runtime re-planning: coalesce small shuffle partitions, split skewed join
@@ -45,21 +45,13 @@ def build_session(master: str | None = None, app_name: str = "opsgraph",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-shared folder named by spark.checkpoint.dir.
+    """The cluster-shared folder that holds checkpoints and intermediate tables.
 
-    Jobs keep checkpoints, stream progress and intermediate tables there. A local
-    session without the setting gets a fresh temporary folder (a single machine
-    shares its own disk); a cluster session without it is an error, because a
-    machine-local folder would not survive the loss of an executor.
+    It is the one that spark.checkpoint.dir names, else a folder below
+    spark.sql.warehouse.dir, which the driver and all executors share as well.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        path = tempfile.mkdtemp(prefix="opsgraph-")
-        spark.conf.set("spark.checkpoint.dir", path)
+    path = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
@@ -68,3 +60,23 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder below shared_dir for one run of the job `name`."""
     return f"{shared_dir(spark)}/opsgraph/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Run `df` once, store its rows as a Parquet table in a new run_dir and read it back.
+
+    Later plans start from the stored files, so they stay short, and a lost executor
+    costs only a reread. Compressed columns take far less room than checkpointed rows.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checked_broadcast(df: DataFrame, rows: int, max_rows: int = 500_000) -> DataFrame:
+    """`df` marked for a broadcast join if its counted `rows` are few, else as it is.
+
+    Without the mark Spark joins by its own choice, which holds at any size. Meant for
+    tables of a few numeric columns, where 500,000 rows take some tens of MB.
+    """
+    return F.broadcast(df) if rows <= max_rows else df

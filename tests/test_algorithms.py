@@ -71,3 +71,16 @@ def test_components_and_hops_on_exports(spark, data_root):
     assert got == brute_components(ids, pairs)
     hops = {r.id: r.hops for r in queries.customer_hop_distance(spark, d).collect()}
     assert hops == brute_hops(set(ids), pairs, queries.HOP_SOURCE)
+
+
+def test_long_path_is_one_component(spark):
+    path = spark.range(306).selectExpr("(id * 7) % 307 AS a", "((id + 1) * 7) % 307 AS b")
+    rows = graph_algorithms.component_roots(path).collect()
+    assert len(rows) == 306 and {r.root for r in rows} == {0}
+
+
+def test_star_with_loops_and_no_edges(spark):
+    star = spark.range(1, 500).selectExpr("7000 AS a", "id AS b").union(spark.sql("SELECT 9000L, 9000L"))
+    rows = graph_algorithms.component_roots(star).collect()
+    assert {r.root for r in rows} == {1} and len(rows) == 499
+    assert graph_algorithms.component_roots(star.limit(0)).count() == 0
