@@ -5,14 +5,16 @@ a document in which its values were changed. Windows of eight template words are
 In the matched windows every value of the item must then have been replaced in one way only
 (12 always by 15, say); a document that matches by its placeholders alone has no such mapping.
 
-The first pass over the documents only looks for the longest plain word of each window of
-the benchmark. It can't miss a window, and leaves few documents for which windows are made. Texts
-are told apart by a hash, so copies are checked once, and NULL or repeated doc_ids do no harm.
+Windows are made for few documents only. A text that holds an item has a certain share of its
+windows, and so the rarest word of each of these. A first pass counts the benchmark's words in the
+documents, a second finds the texts with such a rare word. The windows whose rarest word is the
+commonest may be left out there, as long as a text could not hold the item by them alone. Texts are
+told apart by a hash, so copies are checked once, and NULL or repeated doc_ids do no harm.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsgraph.llm.text import WHITE
@@ -63,6 +65,19 @@ def _windows(rows: DataFrame, widths: list[int]) -> DataFrame:
     return rows.select("id", F.size("slots").alias("n"), F.explode(F.flatten(F.array(*map(spans, widths)))).alias("w")).select("id", "n", "w.*").where("width <= n")
 
 
+def _rare_words(windows: DataFrame, seen: DataFrame, share: float) -> DataFrame:
+    """Words of which every text has one that has `share` of an item's windows."""
+    words = windows.select("id", "at", F.explode(F.split(F.array_join("plain", " "), APART)).alias("word")).where("word != ''")
+    known = materialize(words.select("word").distinct(), "benchmark-words")
+    counts = seen.join(checked_broadcast(known, known.count()), "word").groupBy("word").agg(F.count("*").alias("n"))
+    rarest = words.join(materialize(counts, "benchmark-word-counts"), "word", "left").groupBy("id", "at").agg(
+        F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word")).alias("rarest"))
+    item = Window.partitionBy("id")  # of one benchmark item at most
+    return (rarest.withColumns({"place": F.row_number().over(item.orderBy(F.desc("rarest"), "at")),
+                                "windows": F.count("*").over(item)})
+            .where(F.col("place") >= F.ceil(share * F.col("windows"))).select("rarest.word").distinct())
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
                  share: float = 0.3) -> DataFrame:
     """(text_hash, item_id, windows, matched, reworded): texts that hold an item of `benchmark`.
@@ -80,14 +95,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
         return items.selectExpr("0L AS text_hash", "id AS item_id", "0L AS windows", "0L AS matched", "false AS reworded")
     plain = F.filter("template", lambda w: ~w.isin(NUMBER, UNIT, NAME))
     asked = _windows(items, widths).where(F.col("width") == F.least("n", F.lit(WINDOW))).where(F.size(plain) >= PLAIN)
-    longest = F.array_max(F.transform(F.split(F.array_join(plain, " "), APART), lambda w: F.struct(
-        F.length(w).alias("n"), w.alias("word"))))["word"]
-    asked = materialize(asked.withColumn("anchor", longest).where("anchor != ''"), "benchmark-windows")
-    anchors = materialize(asked.select("anchor").distinct(), "benchmark-anchors")
-
+    asked = materialize(asked, "benchmark-windows")
     texts = docs.select(F.xxhash64(text).alias("id"), F.col(text).alias("text")).where("text IS NOT NULL")
-    seen = texts.select("id", F.explode(F.split(F.lower("text"), APART)).alias("anchor"))
-    suspects = materialize(seen.join(checked_broadcast(anchors, anchors.count()), "anchor", "left_semi")
+    seen = texts.select("id", F.explode(F.split(F.lower("text"), APART)).alias("word"))
+    anchors = materialize(_rare_words(asked.withColumn("plain", plain), seen, share), "benchmark-anchors")
+    suspects = materialize(seen.join(checked_broadcast(anchors, anchors.count()), "word", "left_semi")
                            .select("id").distinct(), "suspects")
     checked = (texts.join(checked_broadcast(suspects, suspects.count()), "id").dropDuplicates(["id"])
                .select("id", words_of(F.col("text")).alias("words")))
