@@ -13,6 +13,7 @@ from __future__ import annotations
 import struct
 import uuid
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ class WordTokenizer:
     then the ids of a text are those of its words in a row.
     """
 
-    def __init__(self, path: str, remembered: int = 500_000) -> None:
+    def __init__(self, path: str, remembered: int = 1_000_000) -> None:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.remembered = remembered
@@ -53,6 +54,12 @@ class WordTokenizer:
         return b"".join([self.ids[w] for w in words])
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One for each worker process, so the tasks that it runs share the remembered words."""
+    return WordTokenizer(path)
+
+
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
@@ -69,7 +76,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, text:
     end = struct.pack("<I", end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordTokenizer(tokenizer), zstandard.ZstdCompressor(level=1)
+        encoder, packer = _tokenizer(tokenizer), zstandard.ZstdCompressor(level=1)
         store, folder = _file_system(path)
         name = f"{uuid.uuid4().hex}.tokens.zst"
         keys, entries = [], []
