@@ -45,24 +45,28 @@ def template(words: Column) -> Column:
     A number is a number. A unit follows a number. A name has a capital in front but doesn't
     begin a sentence.
     """
-    def slot(word: Column, i: Column) -> Column:
-        before = F.get(words, i - 1)
+    def slot(at: Column) -> Column:
+        word, before, bare = at["word"], at["before"], at["bare"]
         return (F.when(word.rlike(r"^[\p{P}\p{S}]*\p{N}[\p{N}.,:/\-]*[\p{P}\p{S}]*$"), NUMBER)
-                .when(before.rlike(r"\p{N}") & _bare(word).isin(UNITS), UNIT)
+                .when(before.rlike(r"\p{N}") & bare.isin(UNITS), UNIT)
                 .when(word.rlike(r"^\p{P}*\p{Lu}") & before.rlike(r"[^.!?:]$"), NAME)
-                .otherwise(_bare(word)))
-    return F.transform(words, slot)
+                .otherwise(bare))
+    before = F.slice(F.concat(F.array(F.lit(None).cast("string")), words), 1, F.size(words))
+    return F.transform(F.arrays_zip(words.alias("word"), before.alias("before"), F.transform(words, _bare).alias("bare")), slot)
 
 
 def _windows(rows: DataFrame, widths: list[int]) -> DataFrame:
-    """`rows` (id, words, slots), a row for each window: id, at, width, window and its values."""
+    """A row for each window of `rows` (id, slots): id, n (words in all), at, width, window."""
     def spans(width: int) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size("slots") - width, F.lit(0)))
-        cut = lambda column, i: F.slice(column, i + 1, width)
-        return F.transform(starts, lambda i: F.struct(
-            i.alias("at"), F.lit(width).alias("width"), F.xxhash64(cut("slots", i)).alias("window"),
-            cut("words", i).alias("values"), cut("slots", i).alias("template")))
-    return rows.select("id", F.size("slots").alias("n"), F.explode(F.flatten(F.array(*map(spans, widths)))).alias("w")).select("id", "n", "w.*").where("width <= n")
+        return F.transform(starts, lambda i: F.struct(i.alias("at"), F.lit(width).alias("width"),
+                                                      F.xxhash64(F.slice("slots", i + 1, width)).alias("window")))
+    return (rows.select("id", F.size("slots").alias("n"), F.explode(F.flatten(F.array(*map(spans, widths)))).alias("w"))
+            .select("id", "n", "w.*").where("width <= n"))
+
+
+def _cut(column: str, at: str) -> Column:
+    return F.slice(column, F.col(at) + 1, F.col("width"))
 
 
 def _rare_words(windows: DataFrame, seen: DataFrame, share: float) -> DataFrame:
@@ -94,21 +98,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
     if not widths:
         return items.selectExpr("0L AS text_hash", "id AS item_id", "0L AS windows", "0L AS matched", "false AS reworded")
     plain = F.filter("template", lambda w: ~w.isin(NUMBER, UNIT, NAME))
-    asked = _windows(items, widths).where(F.col("width") == F.least("n", F.lit(WINDOW))).where(F.size(plain) >= PLAIN)
+    asked = (_windows(items, widths).where(F.col("width") == F.least("n", F.lit(WINDOW))).join(items, "id")
+             .select("id", "at", "width", "window", _cut("words", "at").alias("values"), _cut("slots", "at").alias("template"))
+             .where(F.size(plain) >= PLAIN))
     asked = materialize(asked, "benchmark-windows")
     texts = docs.select(F.xxhash64(text).alias("id"), F.col(text).alias("text")).where("text IS NOT NULL")
     seen = texts.select("id", F.explode(F.split(F.lower("text"), APART)).alias("word"))
     anchors = materialize(_rare_words(asked.withColumn("plain", plain), seen, share), "benchmark-anchors")
     suspects = materialize(seen.join(checked_broadcast(anchors, anchors.count()), "word", "left_semi")
                            .select("id").distinct(), "suspects")
-    checked = (texts.join(checked_broadcast(suspects, suspects.count()), "id").dropDuplicates(["id"])
-               .select("id", words_of(F.col("text")).alias("words")))
-    found = _windows(checked.withColumn("slots", template(F.col("words"))), widths).select(
-        F.col("id").alias("text_hash"), "window", "width", F.col("at").alias("there"), F.col("values").alias("now"))
-    pairs = F.filter(F.arrays_zip("template", "values", "now"), lambda p: p["template"].isin(NUMBER, UNIT, NAME))
-    hits = (found.join(checked_broadcast(asked, asked.count()), ["window", "width"])
-            .select("text_hash", F.col("id").alias("item_id"), "at", (F.col("there") - F.col("at")).alias("shift"),
-                    F.transform(pairs, lambda p: F.struct(_bare(p["values"]).alias("was"), _bare(p["now"]).alias("now"))).alias("values")))
+    checked = materialize(texts.join(checked_broadcast(suspects, suspects.count()), "id").dropDuplicates(["id"])
+                          .select("id", words_of(F.col("text")).alias("words")), "suspect-words")
+    checked = materialize(checked.withColumn("slots", template(F.col("words"))), "suspect-slots")
+    hits = materialize(
+        _windows(checked, widths)
+        .select(F.col("id").alias("text_hash"), F.col("at").alias("there"), "width", "window")
+        .join(checked_broadcast(asked, asked.count()), ["window", "width"]), "benchmark-hits")
+    slots = F.filter(F.arrays_zip("template", "values", _cut("words", "there").alias("now")),
+                     lambda p: p["template"].isin(NUMBER, UNIT, NAME))
+    hits = hits.join(checked.select(F.col("id").alias("text_hash"), "words"), "text_hash").select(
+        "text_hash", F.col("id").alias("item_id"), (F.col("there") - F.col("at")).alias("shift"),
+        F.transform(slots, lambda p: F.struct(_bare(p["values"]).alias("was"), _bare(p["now"]).alias("now"))).alias("values"))
     whole = asked.groupBy(F.col("id").alias("item_id")).agg(F.count("*").alias("windows"))
     mapping = F.array_distinct(F.flatten(F.collect_set("values")))  # of one item's words at most
     return (hits.groupBy("text_hash", "item_id", "shift").agg(F.count("*").alias("matched"), mapping.alias("map"))
