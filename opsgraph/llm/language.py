@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from opsgraph.llm.text import share_of_hash
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 13
 WIDTHS = (2, 3, 4)
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -38,7 +38,7 @@ def subword_counts(text: str) -> np.ndarray:
         for width in range(2, max(WIDTHS) + 1):
             rolled = rolled[:-1] * np.uint32(0x01000193) ^ letters[width - 1:]
             if width in WIDTHS:
-                spread = (rolled * np.uint32(0x9E3779B1)) >> np.uint32(32 - 14)
+                spread = (rolled * np.uint32(0x9E3779B1)) >> np.uint32(32 - 13)
                 counts += np.bincount(spread[:_BLOCK], minlength=BUCKETS)
     return counts
 
@@ -124,12 +124,12 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: i
         for frame in frames:
             frame = frame[[bool(_LETTER.search(t)) for t in frame["text"]]]
             counts = [subword_counts(t) for t in frame["text"]]
-            yield pd.DataFrame({"lang": frame["lang"], "shares": [(c / c.sum()).astype("<f4").tobytes() for c in counts]})
+            yield pd.DataFrame({"lang": frame["lang"], "shares": [(1000 * c / c.sum()).astype("<f2").tobytes() for c in counts]})
 
     found = rows.where(share_of_hash("text") < chances[F.col("lang")]).mapInPandas(
-        counted, "lang string, shares binary").toPandas().sort_values(["lang", "shares"])
+        counted, "lang string, shares binary").toArrow().to_pandas().sort_values(["lang", "shares"])
     languages = sorted(found["lang"].unique())
-    shares = np.frombuffer(b"".join(found["shares"]), "<f4").reshape(len(found), BUCKETS)
+    shares = np.frombuffer(b"".join(found["shares"]), "<f2").reshape(len(found), BUCKETS).astype(np.float32) / 1000
     labels = found["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(int)
     return fit(shares, labels, languages)
 

@@ -66,7 +66,7 @@ def _common_tokens(docs: DataFrame, share: float, most: int) -> tuple[np.ndarray
         if kept > most:
             least = n + 1
             break
-    found = counts.where(F.col("n") >= least).toPandas()
+    found = counts.where(F.col("n") >= least).toArrow().to_pandas()
     tokens = found["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(tokens)
     return tokens[order], found["n"].to_numpy(np.int64)[order]

@@ -59,7 +59,7 @@ def train(labelled: DataFrame, sample: int = 5000, epochs: int = 10, rate: float
     """
     rows = labelled.where("blocked IS NOT NULL").distinct()
     n = rows.count()
-    rows = rows.where(share_of_hash("host", "path") < sample / max(n, 1)).toPandas().sort_values(["host", "path", "blocked"])
+    rows = rows.where(share_of_hash("host", "path") < sample / max(n, 1)).toArrow().to_pandas().sort_values(["host", "path", "blocked"])
     found = [(features(h, p), float(b)) for h, p, b in rows[["host", "path", "blocked"]].itertuples(index=False)]
     weights, rng = np.zeros(BUCKETS + 1), np.random.default_rng(0)
     for _ in range(epochs):
