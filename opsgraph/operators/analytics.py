@@ -21,6 +21,38 @@ def _dated(clean_invoices: DataFrame) -> DataFrame:
     return clean_invoices.where(F.col("Customer_Name").isNotNull() & F.col("Date").isNotNull())
 
 
+def invoice_aging(clean_invoices: DataFrame, reference: str = "2024-12-31") -> DataFrame:
+    """Days from each customer's latest invoice to `reference`, with its open credit notes.
+
+    Credit notes are rows with a negative amount. Later and undated invoices are left out.
+    """
+    credit = F.when(F.col("Amount") < 0, F.col("Amount"))
+    return (clean_invoices.where(F.col("Customer_Name").isNotNull() & (F.col("Date") <= F.lit(reference).cast("date")))
+            .groupBy("Customer_Name")
+            .agg(F.max("Date").alias("latest_invoice"), F.count(credit).alias("credit_notes"),
+                 F.sum(credit).cast("double").alias("Credit_Amount"))
+            .select("Customer_Name", "latest_invoice",
+                    F.date_diff(F.lit(reference).cast("date"), "latest_invoice").alias("days_since_latest"),
+                    "credit_notes", "Credit_Amount"))
+
+
+def project_cost_rate(project_hours: DataFrame, billing: DataFrame) -> DataFrame:
+    """Billing per hour of each project, each customer's billing divided over its hours.
+
+    `project_hours` has Total_Hours per Project_Name and Customer_Name, `billing` Total_Amount
+    per Customer_Name. Customers without billing, or whose hours add up to 0, divide nothing.
+    """
+    pairs = (project_hours.where("Customer_Name IS NOT NULL AND Total_Hours IS NOT NULL")
+             .select("Project_Name", "Customer_Name", F.round("Total_Hours", 6).alias("Total_Hours")))
+    rates = (pairs.groupBy("Customer_Name").agg(F.round(F.sum("Total_Hours"), 6).alias("hours"))
+             .where("hours != 0").join(billing.where("Total_Amount IS NOT NULL"), "Customer_Name")
+             .select("Customer_Name", "hours", "Total_Amount"))
+    return (pairs.join(rates, "Customer_Name").groupBy("Project_Name")
+            .agg(F.count(F.lit(1)).alias("customers"), F.round(F.sum("Total_Hours"), 6).alias("Total_Hours"),
+                 F.sum(F.col("Total_Amount") * F.col("Total_Hours") / F.col("hours")).alias("Allocated_Amount"))
+            .withColumn("Billing_Per_Hour", F.try_divide("Allocated_Amount", "Total_Hours")))
+
+
 def monthly_billing(clean_invoices: DataFrame) -> DataFrame:
     return (_dated(clean_invoices)
             .groupBy("Customer_Name", F.trunc("Date", "month").alias("month"))

@@ -156,7 +156,7 @@ def company_links(links: DataFrame, companies: DataFrame) -> DataFrame:
 
 def belongs_to_edges(owned: DataFrame, time_customers: DataFrame) -> DataFrame:
     """Customers with kept time -> each listed company they own."""
-    booked = time_customers.select("Customer_Name")
+    booked = time_customers.select("Customer_Name").distinct()
     return (owned.join(booked, "Customer_Name", "left_semi")
             .select(F.col("Customer_Name").alias("customer_name"),
                     F.col("Company_Name").alias("company_name")))

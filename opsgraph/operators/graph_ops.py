@@ -9,7 +9,6 @@ from opsgraph.functions.ids import natural_key
 from opsgraph.operators import cleaning
 from opsgraph.operators import graph as g
 from opsgraph.operators.cleaning import CLEANED_VIEWS_SQL
-from opsgraph.operators.skew import hot_key_join
 
 LOADED_TYPES = ("HAS_INVOICE", "WORKED_FOR", "WORKED_ON")
 
@@ -156,18 +155,23 @@ def project_staffing(project_nodes: DataFrame, owns: DataFrame, worked_on: DataF
                     F.coalesce("null_hour_edges", zero).alias("null_hour_edges")))
 
 
-def customer_overlap_by_employee(worked_for: DataFrame, split_hot_keys: bool = True) -> DataFrame:
+def customer_overlap_by_employee(worked_for: DataFrame, block: int = 1000) -> DataFrame:
     """Customer pairs sharing employees, each pair once with customer_a < customer_b.
 
     The self-join on employee emits one row per (employee, pair), which is exactly
     what the shared counts add up, so the work is proportional to the output sums.
-    An employee serving a large share of all customers is joined over salt buckets
-    (opsgraph.operators.skew), so its pairs are built by many tasks.
+    Every employee's customers are dealt into blocks of about `block`, and each pair of
+    blocks is a join key of its own, so the pairs of one employee are built by many tasks.
     """
-    a = worked_for.select("employee_name", F.col("customer_name").alias("customer_a"))
-    b = worked_for.select("employee_name", F.col("customer_name").alias("customer_b"))
-    pairs = hot_key_join(a, b, ["employee_name"]) if split_hot_keys else a.join(b, "employee_name")
-    return (pairs.where(F.col("customer_a") < F.col("customer_b"))
+    sizes = worked_for.groupBy("employee_name").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    rows = (worked_for.join(sizes, "employee_name")
+            .withColumn("own", F.pmod(F.xxhash64("customer_name"), "blocks"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    a = rows.select("employee_name", F.col("own").alias("i"), F.col("other").alias("j"),
+                    F.col("customer_name").alias("customer_a"))
+    b = rows.select("employee_name", F.col("other").alias("i"), F.col("own").alias("j"),
+                    F.col("customer_name").alias("customer_b"))
+    return (a.join(b, ["employee_name", "i", "j"]).where(F.col("customer_a") < F.col("customer_b"))
             .groupBy("customer_a", "customer_b")
             .agg(F.count(F.lit(1)).alias("shared_employees")))
 

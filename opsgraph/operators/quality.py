@@ -37,24 +37,24 @@ def customers_without_projects(clean_projects: DataFrame, clean_invoices: DataFr
               .groupBy("Customer_Name")
               .agg(F.sum("i").cast("bigint").alias("invoice_rows"),
                    F.sum("t").cast("bigint").alias("time_rows")))
-    owners = clean_projects.select("Customer_Name").where(F.col("Customer_Name").isNotNull())
+    owners = clean_projects.select("Customer_Name").where(F.col("Customer_Name").isNotNull()).distinct()
     return counts.join(owners, "Customer_Name", "left_anti")
 
 
 def time_on_unknown_projects(clean_projects: DataFrame, clean_time_entries: DataFrame) -> DataFrame:
-    known = clean_projects.select("Project_Name").where(F.col("Project_Name").isNotNull())
+    known = clean_projects.select("Project_Name").where(F.col("Project_Name").isNotNull()).distinct()
     return (clean_time_entries.where(F.col("Project_Name").isNotNull())
-            .join(known, "Project_Name", "left_anti")
             .groupBy("Project_Name")
             .agg(F.count(F.lit(1)).alias("entries"),
                  F.countDistinct("Employee_Name").alias("employees"),
-                 F.sum("Hours").alias("Total_Hours")))
+                 F.sum("Hours").alias("Total_Hours"))
+            .join(known, "Project_Name", "left_anti"))
 
 
 def projects_without_time(clean_projects: DataFrame, clean_time_entries: DataFrame) -> DataFrame:
     keys = ["Project_Name", "Customer_Name"]
     assignments = _present(clean_projects.select(*keys), *keys).distinct()
-    booked = _present(clean_time_entries.select(*keys), *keys)
+    booked = _present(clean_time_entries.select(*keys), *keys).distinct()
     return assignments.join(booked, keys, "left_anti")
 
 
@@ -106,9 +106,8 @@ def export_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
         cols = df.columns
         any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
         counts = df.agg(F.count(F.lit(1)).alias("rows"),
-                        F.sum(F.when(any_null, 1).otherwise(0)).cast("bigint").alias("null_rows"),
-                        *[F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).cast("bigint")
-                          .alias(f"n{i}") for i, c in enumerate(cols)],
+                        F.count_if(any_null).alias("null_rows"),
+                        *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)],
                         *[F.countDistinct(c).alias(f"d{i}") for i, c in enumerate(cols)],
                         # A struct is never NULL, so NULL fields compare equal here.
                         F.countDistinct(F.struct(*cols)).alias("distinct_rows"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from opsgraph.functions.money import money_sum
 from opsgraph.operators.cleaning import CLEANED_VIEWS_SQL
-from opsgraph.operators.skew import hot_key_join
 
 
 def billing_by_customer(clean_invoices: DataFrame) -> DataFrame:
@@ -72,21 +71,15 @@ def top_roi_customer(roi: DataFrame, k: int = 1) -> DataFrame:
     return top_k(roi, "ROI", k).select("Customer_Name", "Total_Amount", "Total_Hours", "ROI")
 
 
-def project_hours(clean_projects: DataFrame, clean_time_entries: DataFrame,
-                  split_hot_keys: bool = False) -> DataFrame:
+def project_hours(clean_projects: DataFrame, clean_time_entries: DataFrame) -> DataFrame:
     """Each time entry matched to its project rows on project and customer; nothing summed.
 
     An inner equi-join: NULL keys match nothing and a project listed at two
-    locations doubles its entries. With `split_hot_keys` (batch inputs only), a
-    (project, customer) holding a large share of the entries is joined over salt
-    buckets (opsgraph.operators.skew); otherwise adaptive execution splits skewed
-    partitions once they pass its size threshold.
+    locations doubles its entries. Adaptive execution splits the partition of a project
+    that holds a large share of the entries.
     """
     keys = ["Project_Name", "Customer_Name"]
-    if split_hot_keys:
-        joined = hot_key_join(clean_time_entries, clean_projects, keys)
-    else:
-        joined = clean_projects.join(clean_time_entries, keys, "inner")
+    joined = clean_projects.join(clean_time_entries, keys, "inner")
     return joined.select("Project_Name", "Customer_Name", "lat", "lon", "Employee_Name", "Hours")
 
 

@@ -13,7 +13,7 @@ from opsgraph import tables
 from opsgraph.operators import (analytics, approx, cleaning, graph, graph_algorithms, graph_ops,
                                 merge, quality, reports)
 from opsgraph.plans import jobs
-from opsgraph.session import run_dir
+from opsgraph.session import materialize, run_dir
 from opsgraph.sources import csv, graph_store
 
 HOP_SOURCE = "Customer:Quorvanta Industries"
@@ -124,7 +124,7 @@ def margin_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.project_hours(_clean(spark, tables_dir, "projects"),
-                                 _clean(spark, tables_dir, "time_entries"), split_hot_keys=True)
+                                 _clean(spark, tables_dir, "time_entries"))
 
 
 def drop_location(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -390,9 +390,17 @@ def customer_hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph_algorithms.hop_distance(vertices, edges, HOP_SOURCE)
 
 
+def invoice_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.invoice_aging(_clean(spark, tables_dir, "invoices"))
+
+
+def project_cost_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.project_cost_rate(hours_by_project(spark, tables_dir), billing_by_customer(spark, tables_dir))
+
+
 def merge_invoice_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge.merge_new_rows(_clean(spark, tables_dir, "invoices"),
-                                _clean(spark, tables_dir, "invoice_updates"))
+    return materialize(merge.merge_new_rows(_clean(spark, tables_dir, "invoices"),
+                                            _clean(spark, tables_dir, "invoice_updates")), "merged-invoices")
 
 
 # ---------------------------------------------------------------- sinks and jobs

@@ -29,7 +29,8 @@ def test_rebuild_then_refresh_applies_the_batch_once(spark, data_root, tmp_path)
     second = rows(jobs.graph_refresh_job(spark, d, old, new))
     again = graph_store.read_edges(spark, new).where("type = 'WORKED_ON'").agg(F.sum("hours")).first()[0]
     assert first == second and hours == again
-    assert graph_store.read_rejects(spark, new).count() >= 0
+    rejects = graph_store.read_rejects(spark, new)
+    assert rejects.count() > 0 and rejects.where("source IS NULL").isEmpty()
 
 
 def test_ops_report_counts_match_the_queries(spark, data_root, tmp_path):

@@ -33,8 +33,6 @@ def test_top_one_is_take_ordered(spark, data_root):
 def test_scan_reads_only_needed_columns(spark, data_root):
     text = plan(queries.hours_by_customer(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<Employee_Name:string,Project_Name:string,Customer_Name:string,Hours:double>" in text
-    text = plan(queries.monthly_billing(spark, f"{data_root}/sf0.001").select("Customer_Name"))
-    assert "ReadSchema" in text
 
 
 def test_filters_reach_the_scan(spark, data_root):

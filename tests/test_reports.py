@@ -1,5 +1,3 @@
-from decimal import Decimal
-
 from opsgraph.operators import cleaning, reports
 
 INVOICE_SCHEMA = "Customer_Name string, Invoice_Number long, Amount string, Date date"
@@ -14,23 +12,19 @@ def times(spark, rows):
     return cleaning.clean_time_entries(spark.createDataFrame(rows, TIME_SCHEMA))
 
 
-def test_highest_billed_client_after_parsing(spark):
-    billed = invoices(spark, [("Client A", 1, "$100", None), ("Client A", 2, "$300", None),
-                              ("Client B", 1, "$200", None), ("Client C", 1, "$150", None)])
+def test_credit_notes_lower_the_billing_that_ranks_customers(spark):
+    billed = invoices(spark, [("Norr", 1, "$9,000.00", None), ("Norr", 2, "-$8,500.50", None),
+                              ("Sund", 1, "$700.25", None), ("Vik", 1, "N/A", None), (None, 3, "$1", None)])
     top = reports.top_billed_customer(reports.billing_by_customer(billed)).collect()
-    assert [tuple(r) for r in top] == [("Client A", 400.0)]
+    assert [tuple(r) for r in top] == [("Sund", 700.25)]
 
 
-def test_highest_roi_is_billing_per_hour(spark):
-    billed = spark.createDataFrame([("Client A", Decimal("100")), ("Client A", Decimal("300")),
-                                    ("Client B", Decimal("200")), ("Client C", Decimal("150"))],
-                                   "Customer_Name string, Amount decimal(18,2)")
-    hours = spark.createDataFrame([("Client A", 10.0), ("Client A", 15.0), ("Client B", 5.0),
-                                   ("Client C", 8.0)], "Customer_Name string, Hours double")
+def test_negative_hour_totals_rank_below_positive_ones(spark):
+    billed = invoices(spark, [("Norr", 1, "$60.00", None), ("Sund", 1, "$90.00", None)])
+    hours = times(spark, [("e", "p", "Norr", 6.5), ("e", "q", "Norr", 1.0), ("f", "p", "Sund", -3.0)])
     roi = reports.roi_by_customer(reports.customer_totals(reports.billing_by_customer(billed),
                                                           reports.hours_by_customer(hours)))
-    top = reports.top_roi_customer(roi).collect()
-    assert [tuple(r) for r in top] == [("Client B", 200.0, 5.0, 40.0)]
+    assert [tuple(r) for r in reports.top_roi_customer(roi).collect()] == [("Norr", 60.0, 7.5, 8.0)]
 
 
 def test_zero_hours_gives_null_roi_ranked_last(spark):
