@@ -15,6 +15,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,6 +74,7 @@ def fit(shares: np.ndarray, labels: np.ndarray, languages: list[str], size: int
         rate: float = 40.0, precision: float = 0.99, seed: int = 0) -> LanguageModel:
     """Trains on four fifths of the rows and calibrates on the others.
 
+    `shares` may be in half precision; only the rows in use are widened.
     The accepted part of the held-back rows has at least `precision` right predictions, if any
     threshold gives that; the least such threshold is taken, so that few texts are rejected.
     """
@@ -83,7 +86,7 @@ def fit(shares: np.ndarray, labels: np.ndarray, languages: list[str], size: int
     truth = np.eye(len(languages), dtype=np.float32)[labels]
     for epoch in range(epochs):
         for batch in np.array_split(rng.permutation(used), max(1, len(used) // 32)):
-            x, step = shares[batch], rate * (1 - epoch / epochs) / max(len(batch), 1)
+            x, step = shares[batch].astype(np.float32), rate * (1 - epoch / epochs) / max(len(batch), 1)
             hidden = x @ embeddings
             scores = hidden @ matrix + bias
             odds = np.exp(scores - scores.max(1, keepdims=True))
@@ -94,11 +97,13 @@ def fit(shares: np.ndarray, labels: np.ndarray, languages: list[str], size: int
             embeddings -= step * back
     model = LanguageModel(languages, (embeddings @ matrix).astype(np.float64), bias.astype(np.float64))
     if len(held):
+        known = shares[held].astype(np.float32)
+
         def loss(sharpness: float) -> float:
             model.sharpness = sharpness
-            return -np.log(model.probabilities(shares[held])[np.arange(len(held)), labels[held]] + 1e-12).mean()
+            return -np.log(model.probabilities(known)[np.arange(len(held)), labels[held]] + 1e-12).mean()
         model.sharpness = min(2.0 ** np.arange(-4, 4.5, 0.5), key=loss)
-        p = model.probabilities(shares[held])
+        p = model.probabilities(known)
         best, right = p.max(1), p.argmax(1) == labels[held]
         for least in (0.0, *np.sort(best)):
             if right[best >= least].mean() >= precision:
@@ -116,21 +121,27 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: i
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     each = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample).collect()
+    nothing = LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
     if not each:
-        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
+        return nothing
     chances = F.create_map(*(F.lit(v) for r in each for v in (r["lang"], sample / len(each) / r["count"])))
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             frame = frame[[bool(_LETTER.search(t)) for t in frame["text"]]]
             counts = [subword_counts(t) for t in frame["text"]]
-            yield pd.DataFrame({"lang": frame["lang"], "shares": [(1000 * c / c.sum()).astype("<f2").tobytes() for c in counts]})
+            yield pd.DataFrame({"lang": frame["lang"], "shares": [(c / c.sum()).astype("<f2").tobytes() for c in counts]})
 
     found = rows.where(share_of_hash("text") < chances[F.col("lang")]).mapInPandas(
-        counted, "lang string, shares binary").toArrow().to_pandas().sort_values(["lang", "shares"])
-    languages = sorted(found["lang"].unique())
-    shares = np.frombuffer(b"".join(found["shares"]), "<f2").reshape(len(found), BUCKETS).astype(np.float32) / 1000
-    labels = found["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(int)
+        counted, "lang string, shares binary").toArrow()
+    found = found.take(pc.sort_indices(found, [("lang", "ascending"), ("shares", "ascending")]))
+    languages = sorted(pc.unique(found["lang"]).to_pylist())
+    if not languages:
+        return nothing
+    labels = pc.index_in(found["lang"], pa.array(languages, found["lang"].type)).to_numpy()
+    shares = np.empty((len(found), BUCKETS), "<f2")
+    for i, row in enumerate(found["shares"]):
+        shares[i] = np.frombuffer(row.as_buffer(), "<f2")
     return fit(shares, labels, languages)
 
 

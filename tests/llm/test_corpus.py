@@ -115,6 +115,7 @@ def test_language_of_unseen_texts(spark):
     got = [(r.lang_pred, r.rejected) for r in language.identify(tests, model).collect()]
     assert got == [("a", False), ("b", False), ("und", True), ("und", True)]
     assert language.train(tests.withColumn("lang", F.lit(None).cast("string"))).predict("abc") == ("und", 0.0, True)
+    assert language.train(spark.createDataFrame([("12 ?!", "a"), ("", "b")], "text string, lang string")).languages == []
 
 
 def test_scores_follow_the_counts(docs):
