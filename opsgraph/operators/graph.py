@@ -137,13 +137,16 @@ def worked_on_edges(kept_time_df: DataFrame, project_names: DataFrame) -> DataFr
     against the project names only sees pre-aggregated rows; a hot project is
     already collapsed map-side.
     """
-    per_pair = (kept_time_df.where(F.col("Project_Name").isNotNull())
-                .groupBy("Employee_Name", "Project_Name")
-                .agg(voided_sum("Hours").alias("hours")))
-    registered = project_names.select(F.col("project_name").alias("Project_Name"))
-    return (per_pair.join(registered, "Project_Name", "left_semi")
-            .select(F.col("Employee_Name").alias("employee_name"),
-                    F.col("Project_Name").alias("project_name"), "hours"))
+    return (hours_on_projects(kept_time_df)
+            .join(project_names.select("project_name"), "project_name", "left_semi")
+            .select("employee_name", "project_name", "hours"))
+
+
+def hours_on_projects(kept_time_df: DataFrame) -> DataFrame:
+    """Hours of each employee on each named project, whether or not it is registered."""
+    return (kept_time_df.where(F.col("Project_Name").isNotNull())
+            .groupBy(F.col("Employee_Name").alias("employee_name"), F.col("Project_Name").alias("project_name"))
+            .agg(voided_sum("Hours").alias("hours")))
 
 
 def company_links(links: DataFrame, companies: DataFrame) -> DataFrame:

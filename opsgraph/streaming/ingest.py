@@ -22,7 +22,8 @@ def ingest_invoices(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
     stream = runner.export_stream(spark, landing_dir, schemas.INVOICES, file_format).dropDuplicates()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("Parsed", parse_amount("Amount"))
+        # Both tables are written from the stored batch, so repeats are looked up once.
+        batch = batch.withColumn("Parsed", parse_amount("Amount")).persist()
         runner.write_batch_partition(
             batch.select("Customer_Name", "Invoice_Number", F.col("Parsed").alias("Amount"), "Date"),
             table_dir, batch_id)
@@ -30,6 +31,7 @@ def ingest_invoices(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
             batch.where(F.col("Amount").isNotNull() & F.col("Parsed").isNull())
             .select("Customer_Name", "Invoice_Number", "Amount", "Date"),
             quarantine_dir, batch_id)
+        batch.unpersist()
 
     runner.run_foreach_batch(stream, checkpoint_dir, store)
 

@@ -16,10 +16,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 
 def export_stream(spark: SparkSession, landing_dir: str, schema: StructType,
-                  file_format: str = "parquet", max_files_per_trigger: int = 1) -> DataFrame:
-    """Files landing in `landing_dir`, oldest first, read with the declared schema."""
-    reader = (spark.readStream.schema(schema).format(file_format)
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+                  file_format: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Files landing in `landing_dir`, oldest first, read with the declared schema.
+
+    A micro-batch takes all files that have landed, or `max_files_per_trigger` of them.
+    """
+    reader = spark.readStream.schema(schema).format(file_format)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_format == "csv":
         reader = reader.option("header", True).option("escape", '"').option("enforceSchema", False)
     return reader.load(landing_dir)

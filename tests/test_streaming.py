@@ -49,7 +49,7 @@ def test_late_weekly_billing_drops_rows_after_their_week_closed(spark, tmp_path)
     land(spark, landing, [("A", 5, "$3", datetime.date(2021, 6, 2))], schemas.INVOICES)
     land(spark, landing, [("A", 3, "$7", D2), ("A", 4, "$9", datetime.date(2021, 7, 1))], schemas.INVOICES)
     out = str(tmp_path / "out")
-    runner.run_append(billing.late_weekly_billing(runner.export_stream(spark, landing, schemas.INVOICES),
+    runner.run_append(billing.late_weekly_billing(runner.export_stream(spark, landing, schemas.INVOICES, max_files_per_trigger=1),
                                                   "7 days"), str(tmp_path / "ckpt"), out)
     got = sorted((r.week_start, r.invoices, r.Total_Amount) for r in spark.read.parquet(out).collect())
     assert (datetime.date(2021, 3, 1), 1, 1.0) in got
@@ -96,29 +96,24 @@ def test_graph_refresh_stream_restarts_and_ignores_arrival_order(spark, tmp_path
         companies, links)
     base_root = str(tmp_path / "base")
     graph_store.write_graph(base_root, base.vertices(), base.edges())
-    paths = graph_refresh.RefreshPaths(base_root, str(tmp_path / "state"), str(tmp_path / "delta"))
-    batch = {"time_entries": [[("e", "P", "C", 2.0), ("e", "P", "C", 2.0)], [("f", "Q", "N", 3.0)]],
+    paths = graph_refresh.RefreshPaths(base_root, str(tmp_path / "checkpoint"), str(tmp_path / "delta"))
+    batch = {"time_entries": [[("e", "P", "C", 2.0), ("e", "P", "C", 2.0)], [("f", "Q", "N", 3.0), ("e", "P", "C", 2.0)]],
              "invoices": [[("N", 1, "$7", D2)]],
-             "projects": [[("Q", "N", None, None)]]}
+             "projects": [[("Q", "N", None, None)], [("B", "N", 4.0, 5.0)]]}
     schema = {"time_entries": schemas.TIME_ENTRIES, "invoices": schemas.INVOICES, "projects": schemas.PROJECTS}
     landing = {b: str(tmp_path / f"landing-{b}") for b in batch}
-    # Time first, stopped after its first file and restarted; the project it needs comes last.
+    for name in batch:
+        land(spark, landing[name], [], schema[name])
+    # Time comes first, the project that it needs last; the stream stops in between.
     land(spark, landing["time_entries"], batch["time_entries"][0], schema["time_entries"])
-    query = graph_refresh.refresh_stream(spark, "time_entries", landing["time_entries"], paths,
-                                         companies, links, available_now=False)
-    deadline = time.time() + 120
-    while not query.recentProgress and time.time() < deadline:
-        time.sleep(0.5)
+    query = graph_refresh.refresh_stream(spark, landing, paths, available_now=False)
     query.processAllAvailable()
     query.stop()
-    land(spark, landing["time_entries"], batch["time_entries"][1], schema["time_entries"])
-    for stream in ("time_entries", "invoices", "projects"):
-        if stream != "time_entries":
-            for rows in batch[stream]:
-                land(spark, landing[stream], rows, schema[stream])
-        graph_refresh.refresh_stream(spark, stream, landing[stream], paths, companies, links)
-    graph_refresh.refresh_stream(spark, "time_entries", landing["time_entries"], paths, companies, links)
-    _, edges = graph_refresh.merged_graph(spark, paths)
+    for name, i in (("time_entries", 1), ("projects", 0), ("invoices", 0), ("projects", 1)):
+        land(spark, landing[name], batch[name][i], schema[name])
+        graph_refresh.refresh_stream(spark, landing, paths)
+    graph_refresh.refresh_stream(spark, landing, paths)
+    vertices, edges = graph_refresh.merged_graph(spark, paths, companies, links)
 
     def clean(b, rows):
         return cleaning.clean_table(spark.createDataFrame(rows, schema[b]))
@@ -128,6 +123,7 @@ def test_graph_refresh_stream_restarts_and_ignores_arrival_order(spark, tmp_path
         companies, links)
     want = graph_ops.upsert_edges(base.edges(), batch_edges).collect()
     assert sorted(map(tuple, edges.collect()), key=str) == sorted(map(tuple, want), key=str)
+    assert sorted(map(tuple, vertices.collect()), key=str) == sorted(map(tuple, merged.collect()), key=str)
     hours = {(r.src, r.dst): r.hours for r in edges.collect() if r.type == "WORKED_ON"}
     assert hours == {("Employee:e", "Project:P"): 3.0, ("Employee:f", "Project:Q"): 3.0}
     assert ("Customer:N", "Company:Co", "BELONGS_TO", None) in set(map(tuple, edges.collect()))
@@ -146,7 +142,7 @@ def test_week_start_ignores_the_session_time_zone(spark, tmp_path):
             land(spark, landing, [("A", 3, "$1", datetime.date(2021, 7, 1))], schemas.INVOICES)
             out = str(tmp_path / f"out-{zone.replace('/', '-')}")
             runner.run_append(billing.late_weekly_billing(
-                runner.export_stream(spark, landing, schemas.INVOICES), "7 days"),
+                runner.export_stream(spark, landing, schemas.INVOICES, max_files_per_trigger=1), "7 days"),
                 str(tmp_path / f"ckpt-{zone.replace('/', '-')}"), out)
             weeks = {r.week_start for r in spark.read.parquet(out).collect()}
             assert datetime.date(2021, 3, 1) in weeks
