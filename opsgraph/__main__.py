@@ -1,6 +1,7 @@
 """Command line: run one of the batch jobs over a folder of exports.
 
     python -m opsgraph ops-report    --tables DIR --out DIR
+    python -m opsgraph ops-report    --csv DIR    --out DIR
     python -m opsgraph clean-exports --csv DIR    --out DIR
     python -m opsgraph rebuild-graph --tables DIR --graph DIR
     python -m opsgraph refresh-graph --tables DIR --graph DIR --new-graph DIR
@@ -22,7 +23,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None)
     commands = parser.add_subparsers(dest="command", required=True)
     report = commands.add_parser("ops-report")
-    report.add_argument("--tables", required=True)
+    source = report.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder of Parquet exports")
+    source.add_argument("--csv", help="folder of headed CSV exports")
     report.add_argument("--out", required=True)
     exports = commands.add_parser("clean-exports")
     exports.add_argument("--csv", required=True)
@@ -37,7 +40,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
-    if args.command == "ops-report":
+    if args.command == "ops-report" and args.csv:
+        result = jobs.csv_report_job(spark, args.csv, args.out)
+    elif args.command == "ops-report":
         result = jobs.ops_report_job(spark, args.tables, args.out)
     elif args.command == "clean-exports":
         result = jobs.export_cleaning_job(spark, args.csv, args.out)

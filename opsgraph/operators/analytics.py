@@ -142,6 +142,21 @@ def employee_rank_in_customer(clean_time_entries: DataFrame) -> DataFrame:
                      F.nullif(F.sum("Total_Hours").over(whole), F.lit(0.0))).alias("share"))
 
 
+def employee_utilization(clean_time_entries: DataFrame) -> DataFrame:
+    """Each employee's hours per customer and their share of the employee's total hours.
+
+    Entries without a customer form a row of their own. Missing hours are skipped; the share
+    is NULL where there are no hours or they add up to 0.
+    """
+    pairs = (clean_time_entries.where(F.col("Employee_Name").isNotNull())
+             .groupBy("Employee_Name", "Customer_Name").agg(F.sum("Hours").alias("hours")))
+    totals = pairs.groupBy("Employee_Name").agg(F.round(F.sum("hours"), 6).alias("Employee_Hours"),
+                                                F.count("Customer_Name").alias("customers"))
+    return (pairs.join(totals, "Employee_Name").withColumn("Total_Hours", F.round("hours", 6))
+            .select("Employee_Name", "Customer_Name", "Total_Hours", "Employee_Hours",
+                    F.try_divide("Total_Hours", "Employee_Hours").alias("share"), "customers"))
+
+
 def customer_activity(clean_projects: DataFrame, clean_invoices: DataFrame,
                       clean_expenses: DataFrame, clean_time_entries: DataFrame) -> DataFrame:
     """One profile row per named customer across the four exports.
@@ -263,3 +278,11 @@ FROM names LEFT JOIN p USING (Customer_Name) LEFT JOIN i USING (Customer_Name)
 LEFT JOIN x USING (Customer_Name) LEFT JOIN t USING (Customer_Name)
 WHERE names.Customer_Name IS NOT NULL
 """
+EMPLOYEE_UTILIZATION_SQL = CLEANED_VIEWS_SQL + """,
+pairs AS (SELECT Employee_Name, Customer_Name, SUM(Hours) AS h FROM ct WHERE Employee_Name IS NOT NULL GROUP BY 1, 2),
+totals AS (SELECT Employee_Name, round(SUM(Hours), 6) AS h, COUNT(DISTINCT Customer_Name) AS customers
+           FROM ct WHERE Employee_Name IS NOT NULL GROUP BY 1)
+SELECT p.Employee_Name, p.Customer_Name, round(p.h, 6) AS Total_Hours, t.h AS Employee_Hours,
+       round(p.h, 6) / NULLIF(t.h, 0.0) AS share, t.customers
+FROM pairs p JOIN totals t ON p.Employee_Name = t.Employee_Name
+"""

@@ -45,6 +45,31 @@ def fill_coordinates(df: DataFrame, value: float = 0.0) -> DataFrame:
     return df
 
 
+def backfill_coordinates(projects: DataFrame, next_projects: DataFrame) -> DataFrame:
+    """Distinct project rows, a missing location taken from another row of the same project.
+
+    A location is known if lat and lon are both present. Others come from `next_projects`,
+    else from `projects`, for the same project and customer, the least (lat, lon) of
+    several; location_source says 'own', 'update', 'export', or 'placeholder' where each
+    missing coordinate became 0.0. The known locations are reduced to one row per project
+    before the join.
+    """
+    rows = dedup_rows(projects)
+    keys = ["Project_Name", "Customer_Name"]
+    known = (next_projects.withColumn("place", F.lit(0)).unionByName(projects.withColumn("place", F.lit(1)))
+             .where(~is_missing("lat") & ~is_missing("lon") & F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull())
+             .groupBy(*keys).agg(F.min(F.struct("place", "lat", "lon")).alias("found")))
+    own = ~is_missing("lat") & ~is_missing("lon")
+    found = F.col("found").isNotNull()
+
+    def chosen(name: str) -> F.Column:
+        return F.when(own, F.col(name)).when(found, F.col(f"found.{name}")).otherwise(filled(name)).alias(name)
+
+    source = (F.when(own, "own").when(~found, "placeholder").when(F.col("found.place") == 0, "update")
+              .otherwise("export"))
+    return rows.join(known, keys, "left").select(*keys, chosen("lat"), chosen("lon"), source.alias("location_source"))
+
+
 def drop_missing_coordinates(df: DataFrame) -> DataFrame:
     """Keep only rows whose lat and lon are both present and not NaN."""
     keep = F.lit(True)
@@ -192,3 +217,17 @@ expense_totals AS (SELECT Customer_Name, COUNT(*) AS expense_rows,
                           CAST(SUM(Amount) AS DOUBLE) AS Total_Expenses
                    FROM ce GROUP BY Customer_Name)
 """
+BACKFILL_COORDINATES_SQL = """
+WITH known AS (
+  SELECT Project_Name, Customer_Name, lat, lon, source,
+         row_number() OVER (PARTITION BY Project_Name, Customer_Name ORDER BY source DESC, lat, lon) AS n
+  FROM (SELECT *, 'update' AS source FROM project_updates UNION ALL SELECT *, 'export' FROM projects)
+  WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)),
+p AS (SELECT *, lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon) AS own
+      FROM (SELECT DISTINCT * FROM projects))
+SELECT p.Project_Name, p.Customer_Name,
+       CASE WHEN own THEN p.lat WHEN k.n = 1 THEN k.lat WHEN p.lat IS NULL OR isnan(p.lat) THEN 0.0 ELSE p.lat END AS lat,
+       CASE WHEN own THEN p.lon WHEN k.n = 1 THEN k.lon WHEN p.lon IS NULL OR isnan(p.lon) THEN 0.0 ELSE p.lon END AS lon,
+       CASE WHEN own THEN 'own' ELSE COALESCE(k.source, 'placeholder') END AS location_source
+FROM p LEFT JOIN known k ON k.n = 1 AND k.Project_Name = p.Project_Name AND k.Customer_Name = p.Customer_Name
+"""

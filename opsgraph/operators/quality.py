@@ -23,6 +23,11 @@ MAX_HOURS = 60.0
 OUTER_SPACE = r"(?U)^\s+|\s+$"
 
 
+def normal_name(name: str) -> F.Column:
+    """The lower-cased name without outer white space."""
+    return F.lower(F.regexp_replace(name, OUTER_SPACE, ""))
+
+
 def _present(df: DataFrame, *cols: str) -> DataFrame:
     cond = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
     return df.where(cond)
@@ -133,12 +138,34 @@ def customer_name_variants(tables: list[DataFrame]) -> DataFrame:
     names = reduce(DataFrame.unionByName, [t.select("Customer_Name") for t in tables])
     per_name = (names.where(F.col("Customer_Name").isNotNull())
                 .groupBy("Customer_Name").agg(F.count(F.lit(1)).alias("rows"))
-                .withColumn("normal", F.lower(F.regexp_replace("Customer_Name", OUTER_SPACE, ""))))
+                .withColumn("normal", normal_name("Customer_Name")))
     return (per_name.withColumn("spellings", F.count(F.lit(1)).over(Window.partitionBy("normal")))
             .where(F.col("spellings") >= 2)
             .select("normal", "Customer_Name", "rows"))
 
 
+def missing_invoice_numbers(invoices: DataFrame, bucket: int = 100_000) -> DataFrame:
+    """Runs of invoice numbers that a customer's export skips, counted from 1.
+
+    One row per gap between numbers present; customers are told apart by normal_name, and
+    numbers below 1 are ignored. Every number is compared with the one before it inside
+    its `bucket` of numbers, and the first of a bucket with the last of the bucket before,
+    so a customer with very many invoices is spread over many tasks.
+    """
+    numbers = (invoices.where(F.col("Customer_Name").isNotNull() & (F.col("Invoice_Number") >= 1))
+               .select(normal_name("Customer_Name").alias("normal"), F.col("Invoice_Number").alias("number"))
+               .distinct().withColumn("bucket", F.floor(F.col("number") / bucket)))
+    ends = (numbers.groupBy("normal", "bucket").agg(F.max("number").alias("last"))
+            .select("normal", "bucket", F.lag("last", 1, 0).over(Window.partitionBy("normal").orderBy("bucket"))
+                    .alias("before")))
+    inside = F.lag("number").over(Window.partitionBy("normal", "bucket").orderBy("number"))
+    return (numbers.withColumn("previous", inside).join(ends, ["normal", "bucket"])
+            .withColumn("previous", F.coalesce("previous", "before"))
+            .where(F.col("number") > F.col("previous") + 1)
+            .select("normal", (F.col("previous") + 1).alias("first_missing"), (F.col("number") - 1).alias("last_missing"),
+                    (F.col("number") - F.col("previous") - 1).alias("missing")))
+
+
 def dedup_hours_lost(time_entries: DataFrame, clean_time_entries: DataFrame) -> DataFrame:
     raw = time_entries.select("Customer_Name", F.lit(1).alias("raw"), F.lit(0).alias("clean"),
                               F.col("Hours").alias("raw_h"), F.lit(None).cast("double").alias("clean_h"))
@@ -281,3 +308,10 @@ EXPORT_QUALITY_REPORT_SQL = "\nUNION ALL\n".join([
     _quality_sql("expenses", ["Customer_Name", "Amount", "Date"]),
     _quality_sql("time_entries", ["Employee_Name", "Project_Name", "Customer_Name", "Hours"]),
 ])
+MISSING_INVOICE_NUMBERS_SQL = """
+WITH n AS (SELECT DISTINCT lower(regexp_replace(Customer_Name, '^\\s+|\\s+$', '', 'g')) AS normal, Invoice_Number AS number
+           FROM invoices WHERE Customer_Name IS NOT NULL AND Invoice_Number >= 1),
+p AS (SELECT normal, number, lag(number, 1, 0) OVER (PARTITION BY normal ORDER BY number) AS previous FROM n)
+SELECT normal, previous + 1 AS first_missing, number - 1 AS last_missing, number - previous - 1 AS missing
+FROM p WHERE number > previous + 1
+"""

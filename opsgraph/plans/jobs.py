@@ -19,6 +19,7 @@ from opsgraph.operators import cleaning, graph, graph_ops, reports
 from opsgraph.sources import csv, graph_store
 
 EXPORTS = ("projects", "invoices", "expenses", "time_entries")
+TOP_CUSTOMERS = ("top_billed_customer", "top_roi_customer")
 BATCH_EXPORTS = {"projects": "project_updates", "invoices": "invoice_updates",
                  "time_entries": "time_entry_updates"}
 
@@ -102,7 +103,28 @@ def ops_report_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
     # All four exports are cleaned and stored, expenses included, although the
     # expense export feeds no report.
     clean = _staged(spark, tables_dir, f"{out_dir}/cleaned")
+    return _write_reports(spark, clean, out_dir, tables.load(spark, tables_dir, "companies"),
+                          tables.load(spark, tables_dir, "company_links"))
 
+
+def csv_report_job(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """ops_report_job from the headed CSV files `<csv_dir>/<table>.csv` of the four exports.
+
+    A missing file or header column fails the job. No file lists parent companies, so the
+    graph has none. Returns (output, rows, Customer_Name, Total_Amount); the last two name
+    the winner in the two top-customer rows and are NULL in all others.
+    """
+    raw = {name: csv.read_export(spark, f"{csv_dir}/{name}.csv", schemas.TABLES[name]) for name in EXPORTS}
+    counts = _write_reports(spark, stage_cleaned(spark, raw, f"{out_dir}/cleaned"), out_dir)
+    winners = reduce(DataFrame.unionByName, [
+        spark.read.parquet(f"{out_dir}/{name}").select(F.lit(name).alias("output"), "Customer_Name", "Total_Amount")
+        for name in TOP_CUSTOMERS])
+    return counts.join(winners, "output", "left")
+
+
+def _write_reports(spark: SparkSession, clean: dict[str, DataFrame], out_dir: str,
+                   companies: DataFrame | None = None, links: DataFrame | None = None) -> DataFrame:
+    """Write the reports, top customers and graph of the cleaned exports; (output, rows)."""
     hours_report = reports.project_hours(clean["projects"], clean["time_entries"])
     csv_outputs = {
         "task_management": clean["projects"],
@@ -119,9 +141,7 @@ def ops_report_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
     for name, df in (("top_billed_customer", top_billed), ("top_roi_customer", top_roi)):
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
 
-    parts = graph.build_graph(clean["projects"], clean["invoices"], clean["time_entries"],
-                              tables.load(spark, tables_dir, "companies"),
-                              tables.load(spark, tables_dir, "company_links"))
+    parts = graph.build_graph(clean["projects"], clean["invoices"], clean["time_entries"], companies, links)
     graph_counts = store_graph_checked(spark, f"{out_dir}/graph", parts)
 
     counted = [spark.read.option("header", True).csv(f"{out_dir}/{name}")
@@ -129,7 +149,7 @@ def ops_report_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
                for name in csv_outputs]
     counted += [spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("rows"))
                 .select(F.lit(name).alias("output"), "rows")
-                for name in ("top_billed_customer", "top_roi_customer")]
+                for name in TOP_CUSTOMERS]
     counted.append(graph_store.read_rejects(spark, f"{out_dir}/graph")
                    .agg(F.count(F.lit(1)).alias("rows")).select(F.lit("graph_rejects").alias("output"), "rows"))
     counted.append(graph_counts.select(

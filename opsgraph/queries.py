@@ -55,6 +55,10 @@ def fill_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.fill_coordinates(_t(spark, tables_dir, "projects"))
 
 
+def backfill_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.backfill_coordinates(_t(spark, tables_dir, "projects"), _t(spark, tables_dir, "project_updates"))
+
+
 def drop_missing_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_table(_t(spark, tables_dir, "projects"), coordinates="drop_missing")
 
@@ -169,6 +173,10 @@ def employee_rank_in_customer(spark: SparkSession, tables_dir: str) -> DataFrame
     return analytics.employee_rank_in_customer(_clean(spark, tables_dir, "time_entries"))
 
 
+def employee_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.employee_utilization(_clean(spark, tables_dir, "time_entries"))
+
+
 def customer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.customer_activity(*[_clean(spark, tables_dir, n) for n in jobs.EXPORTS])
 
@@ -234,6 +242,10 @@ def customer_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.customer_name_variants([_t(spark, tables_dir, n) for n in jobs.EXPORTS])
 
 
+def missing_invoice_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.missing_invoice_numbers(_t(spark, tables_dir, "invoices"))
+
+
 def dedup_hours_lost(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _t(spark, tables_dir, "time_entries")
     return quality.dedup_hours_lost(raw, cleaning.clean_time_entries(raw))

@@ -94,3 +94,15 @@ def test_cast_hours_keeps_values_and_nan(spark):
                                "Employee_Name string, Project_Name string, Customer_Name string, Hours string")
     got = [r.Hours for r in cleaning.cast_hours(df).collect()]
     assert got[0] is None and got[1] == 2.0 and math.isnan(got[2])
+
+
+def test_backfilled_locations(spark):
+    nan = float("nan")
+    schema = "Project_Name string, Customer_Name string, lat double, lon double"
+    now = spark.createDataFrame([("P", "A", 1.0, None), ("P", "A", 1.0, None), ("P", "A", 5.0, 6.0), ("Q", "A", nan, 2.0),
+                                 ("R", "A", None, 7.0), ("R", "A", 8.0, 9.0), ("R", "A", 8.0, 1.0), (None, "A", None, 3.0)], schema)
+    later = spark.createDataFrame([("P", "A", 9.0, 0.0), (None, "A", 4.0, 4.0), ("Q", "B", 4.0, 4.0)], schema)
+    assert {tuple(r) for r in cleaning.backfill_coordinates(now, later).collect()} == {
+        ("P", "A", 9.0, 0.0, "update"), ("P", "A", 5.0, 6.0, "own"), ("Q", "A", 0.0, 2.0, "placeholder"),
+        ("R", "A", 8.0, 1.0, "export"), ("R", "A", 8.0, 9.0, "own"), ("R", "A", 8.0, 1.0, "own"),
+        (None, "A", 0.0, 3.0, "placeholder")}

@@ -69,3 +69,11 @@ def test_export_cleaning_fails_on_missing_file_or_header(spark, tmp_path):
     got = {r.table_name: tuple(r)[1:] for r in
            jobs.export_cleaning_job(spark, str(csv_dir), str(tmp_path / "out")).collect()}
     assert got["time_entries"] == (2, 1, 0) and got["invoices"] == (0, 0, 0)
+
+
+def test_missing_invoice_numbers_across_buckets(spark):
+    rows = [("A", 3), (" a", 4), ("A", 4), ("A", 25), ("B", 1), ("B", 2), (None, 9), ("C", 0), ("C", None)]
+    invoices = spark.createDataFrame(rows, "Customer_Name string, Invoice_Number long")
+    for bucket in (2, 10, 100):
+        got = sorted(map(tuple, quality.missing_invoice_numbers(invoices, bucket).collect()))
+        assert got == [("a", 1, 2, 2), ("a", 5, 24, 20)]
