@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsgraph.session import materialize
+
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_distinct_employees(clean_time_entries: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_employees(clean_time_entries: DataFrame, rsd: float = 0.025) -> DataFrame:
     """HyperLogLog++ estimate of distinct employees per named customer.
 
-    rsd=0.01 keeps the error well inside a tenth of the exact count, and small
-    counts are exact in the sketch's sparse mode.
+    The standard error `rsd` keeps estimates well inside a tenth of the exact count. A
+    sketch takes about 1.6 KB for each customer and task.
     """
     return (clean_time_entries.where(F.col("Customer_Name").isNotNull())
             .groupBy("Customer_Name")
@@ -46,9 +48,10 @@ def approx_heavy_customers(clean_time_entries: DataFrame, threshold: float = 0.0
     shuffled; the reported share is therefore exact, and customers are cut at
     threshold - margin/2, inside the allowed band.
     """
-    counts = clean_time_entries.groupBy("Customer_Name").agg(F.count(F.lit(1)).alias("rows"))
-    # n is one number: it is computed as a scalar aggregate over the per-customer
-    # counts and inlined, rather than spread to every row by a global window.
+    counts = materialize(clean_time_entries.groupBy("Customer_Name").agg(F.count(F.lit(1)).alias("rows")),
+                         "customer-entries")
+    # n is one number: it is taken from the stored counts and inlined, rather than
+    # spread to every row by a global window.
     n = counts.agg(F.sum("rows")).first()[0] or 0
     if n == 0:
         return counts.where(F.lit(False)).select("Customer_Name", F.lit(0.0).alias("share"))

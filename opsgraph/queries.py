@@ -315,8 +315,7 @@ def graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _batch_merge(spark, d):
-    parts = _graph(spark, d)
-    old_vertices, old_edges = parts.vertices(), parts.edges()
+    old_vertices, old_edges = _stored_parts(spark, d, "batch_merge")
     batch = {base: _clean(spark, d, name) for base, name in jobs.BATCH_EXPORTS.items()}
     merged, batch_edges = graph_ops.batch_graph(
         old_vertices, old_edges, batch["projects"], batch["invoices"], batch["time_entries"],
@@ -364,8 +363,7 @@ def append_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vertex_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parts = _graph(spark, tables_dir)
-    return graph_ops.vertex_degrees(parts.vertices(), parts.edges())
+    return graph_ops.vertex_degrees(*_stored_parts(spark, tables_dir, "vertex_degrees"))
 
 
 def project_staffing(spark: SparkSession, tables_dir: str) -> DataFrame:
