@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsgraph.functions.money import money_sum
-from opsgraph.operators.cleaning import CLEANED_VIEWS_SQL
+from opsgraph.operators.cleaning import CLEANED_VIEWS_SQL, PARSE_AMOUNT_SQL_EXPR
 
 YEARS = (2020, 2021, 2022, 2023, 2024)
 
@@ -197,6 +197,29 @@ def customer_activity(clean_projects: DataFrame, clean_invoices: DataFrame,
         F.sum("time_rows").alias("time_rows"), F.sum("hours").alias("Total_Hours")))
 
 
+def hours_and_billing_by_period(clean_timesheets: DataFrame, clean_terms: DataFrame) -> DataFrame:
+    """Hours, billing and amounts falling due per customer, by calendar month and by week.
+
+    Weeks begin on Monday. Each date counts for its own measure, so an invoice is billed in one
+    period and due in another. Rows without a customer are left out, as is a measure without a date.
+    """
+    none = lambda kind: F.lit(None).cast(kind)
+    booked = clean_timesheets.select("Customer_Name", F.col("Entry_Date").alias("day"), "Hours",
+                                     none("decimal(18,2)").alias("billed"), none("decimal(18,2)").alias("due"))
+    dated = F.explode(F.array(
+        F.struct(F.col("Date").alias("day"), F.col("Amount").alias("billed"), none("decimal(18,2)").alias("due")),
+        F.struct(F.col("Due_Date").alias("day"), none("decimal(18,2)").alias("billed"), F.col("Amount").alias("due"))))
+    invoiced = clean_terms.select("Customer_Name", dated.alias("d")).select(
+        "Customer_Name", "d.day", none("double").alias("Hours"), "d.billed", "d.due")
+    periods = F.explode(F.array(*(F.struct(F.lit(p).alias("period"), F.trunc("day", p).alias("period_start"))
+                                  for p in ("month", "week"))))
+    return (booked.unionByName(invoiced).where("Customer_Name IS NOT NULL AND day IS NOT NULL")
+            .withColumn("p", periods).groupBy("Customer_Name", "p.period", "p.period_start")
+            .agg(F.round(F.sum("Hours"), 6).alias("Total_Hours"), money_sum("billed").alias("Total_Amount"),
+                 money_sum("due").alias("Due_Amount"))
+            .withColumn("Billing_Per_Hour", F.try_divide("Total_Amount", F.nullif("Total_Hours", F.lit(0.0)))))
+
+
 # DuckDB statements for cross-checking, over the views of CLEANED_VIEWS_SQL.
 MONTHLY_BILLING_SQL = CLEANED_VIEWS_SQL + """
 SELECT Customer_Name, CAST(date_trunc('month', Date) AS DATE) AS month, COUNT(*) AS invoices,
@@ -286,3 +309,18 @@ SELECT p.Employee_Name, p.Customer_Name, round(p.h, 6) AS Total_Hours, t.h AS Em
        round(p.h, 6) / NULLIF(t.h, 0.0) AS share, t.customers
 FROM pairs p JOIN totals t ON p.Employee_Name = t.Employee_Name
 """
+HOURS_AND_BILLING_BY_PERIOD_SQL = f"""
+WITH terms AS (SELECT Customer_Name, {PARSE_AMOUNT_SQL_EXPR} AS Amount, Date, Due_Date
+               FROM (SELECT DISTINCT * FROM invoice_terms)),
+days AS (
+  SELECT Customer_Name, Entry_Date AS day, Hours, NULL AS billed, NULL AS due FROM (SELECT DISTINCT * FROM timesheets)
+  UNION ALL SELECT Customer_Name, Date, NULL, Amount, NULL FROM terms
+  UNION ALL SELECT Customer_Name, Due_Date, NULL, NULL, Amount FROM terms),
+periods AS (
+  SELECT *, 'month' AS period, CAST(date_trunc('month', day) AS DATE) AS period_start FROM days
+  UNION ALL SELECT *, 'week', CAST(date_trunc('week', day) AS DATE) FROM days),
+sums AS (SELECT Customer_Name, period, period_start, round(SUM(Hours), 6) AS hours,
+                CAST(SUM(billed) AS DOUBLE) AS billed, CAST(SUM(due) AS DOUBLE) AS due
+         FROM periods WHERE Customer_Name IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, billed / NULLIF(hours, 0.0) FROM sums
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsgraph.functions.ids import natural_key
@@ -191,6 +191,32 @@ def worked_for_hours(kept_time_entries: DataFrame) -> DataFrame:
                  F.sum("Hours").alias("Total_Hours")))
 
 
+def project_backup_staff(owns: DataFrame, worked_on: DataFrame, worked_for: DataFrame, k: int = 3) -> DataFrame:
+    """For each project, the `k` employees with the most hours for its owners who never worked on it.
+
+    `worked_for` has Total_Hours (see worked_for_hours). Employees are ranked once for each set of
+    owners, which most projects share with others. A project with n workers has its stand-ins among
+    the first n + k ranks, so the rows joined grow with the edges instead of with projects times
+    employees.
+    """
+    team = ["team", "check"]  # two order-free hashes of the set of owners
+    projects = owns.groupBy("project_name").agg(F.bit_xor(F.xxhash64("customer_name")).alias("team"),
+                                                F.bit_xor(F.xxhash64("customer_name", F.lit(1))).alias("check"))
+    owners = projects.groupBy(team).agg(F.min("project_name").alias("project_name")).join(owns, "project_name")
+    best = Window.partitionBy(team).orderBy(F.desc("Owner_Hours"), "employee_name")
+    ranked = (owners.join(worked_for, "customer_name").groupBy(*team, "employee_name")
+              .agg(F.round(F.sum("Total_Hours"), 6).alias("Owner_Hours")).where(F.col("Owner_Hours").isNotNull())
+              .withColumn("place", F.row_number().over(best)))
+    workers = worked_on.groupBy("project_name").agg(F.count(F.lit(1)).cast("int").alias("workers"))
+    places = F.explode(F.sequence(F.lit(1), F.coalesce("workers", F.lit(0)) + k))
+    rank = F.row_number().over(Window.partitionBy("project_name").orderBy("place"))
+    return (projects.join(workers, "project_name", "left").withColumn("place", places)
+            .join(ranked, [*team, "place"])
+            .join(worked_on.select("project_name", "employee_name"), ["project_name", "employee_name"], "left_anti")
+            .withColumn("rank", rank).where(F.col("rank") <= k)
+            .select("project_name", "rank", "employee_name", "Owner_Hours"))
+
+
 def company_billing(companies: DataFrame, links: DataFrame, billing: DataFrame) -> DataFrame:
     owned = (links.where(F.col("Customer_Name").isNotNull() & F.col("Company_Name").isNotNull())
              .select("Company_Name", "Customer_Name").distinct())
@@ -242,6 +268,15 @@ SELECT p.project_name,
          AS null_hour_edges
 FROM projects_n p
 """
+PROJECT_BACKUP_STAFF_SQL = g.GRAPH_VIEWS_SQL.rstrip() + """,
+known AS (SELECT o.project_name, t.Employee_Name AS employee_name, round(SUM(t.Hours), 6) AS hours
+          FROM owns o JOIN kt t ON t.Customer_Name = o.customer_name GROUP BY 1, 2),
+ranked AS (SELECT k.project_name, row_number() OVER (PARTITION BY k.project_name ORDER BY k.hours DESC, k.employee_name)
+                  AS rank, k.employee_name, k.hours
+           FROM known k ANTI JOIN worked_on w ON w.project_name = k.project_name AND w.employee_name = k.employee_name
+           WHERE k.hours IS NOT NULL)
+SELECT * FROM ranked WHERE rank <= 3
+"""
 CUSTOMER_OVERLAP_BY_EMPLOYEE_SQL = g.GRAPH_VIEWS_SQL + """
 SELECT a.customer_name AS customer_a, b.customer_name AS customer_b, COUNT(*) AS shared_employees
 FROM worked_for a JOIN worked_for b ON a.employee_name = b.employee_name

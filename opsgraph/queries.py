@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsgraph import tables
 from opsgraph.operators import (analytics, approx, cleaning, graph, graph_algorithms, graph_ops,
-                                merge, quality, reports)
+                                merge, quality, reports, unified)
 from opsgraph.plans import jobs
 from opsgraph.session import materialize, run_dir
 from opsgraph.sources import csv, graph_store
@@ -400,6 +400,24 @@ def customer_hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph_algorithms.hop_distance(vertices, edges, HOP_SOURCE)
 
 
+def unified_customer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    spellings = unified.customer_spellings([_t(spark, tables_dir, n) for n in jobs.EXPORTS])
+    return unified.unified_customer_report(
+        materialize(spellings, "customer-spellings"),
+        *(_clean(spark, tables_dir, n) for n in ("invoices", "expenses", "time_entries")))
+
+
+def hours_and_billing_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.hours_and_billing_by_period(_clean(spark, tables_dir, "timesheets"),
+                                                 _clean(spark, tables_dir, "invoice_terms"))
+
+
+def project_backup_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parts = _graph(spark, tables_dir)
+    return graph_ops.project_backup_staff(materialize(parts.owns, "owns"), materialize(parts.worked_on, "worked-on"),
+                                          worked_for_hours(spark, tables_dir))
+
+
 def invoice_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.invoice_aging(_clean(spark, tables_dir, "invoices"))
 

@@ -22,6 +22,10 @@ EXPENSES = _fields(("Customer_Name", StringType()), ("Amount", StringType()),
                    ("Date", DateType()))
 TIME_ENTRIES = _fields(("Employee_Name", StringType()), ("Project_Name", StringType()),
                        ("Customer_Name", StringType()), ("Hours", DoubleType()))
+TIMESHEETS = _fields(("Employee_Name", StringType()), ("Project_Name", StringType()),
+                     ("Customer_Name", StringType()), ("Hours", DoubleType()), ("Entry_Date", DateType()))
+INVOICE_TERMS = _fields(("Customer_Name", StringType()), ("Invoice_Number", LongType()),
+                        ("Amount", StringType()), ("Date", DateType()), ("Due_Date", DateType()))
 COMPANIES = _fields(("Company_Name", StringType()), ("Sector", StringType()),
                     ("Country", StringType()))
 COMPANY_LINKS = _fields(("Customer_Name", StringType()), ("Company_Name", StringType()))
@@ -35,6 +39,8 @@ TABLES = {
     "project_updates": PROJECTS,
     "invoice_updates": INVOICES,
     "time_entry_updates": TIME_ENTRIES,
+    "timesheets": TIMESHEETS,
+    "invoice_terms": INVOICE_TERMS,
     "companies": COMPANIES,
     "company_links": COMPANY_LINKS,
 }

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("projects", "invoices", "expenses", "time_entries", "project_updates", "invoice_updates",
-          "time_entry_updates", "companies", "company_links")
+          "time_entry_updates", "timesheets", "invoice_terms", "companies", "company_links")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -1,6 +1,6 @@
 import datetime
 
-from opsgraph.operators import analytics, cleaning, graph_ops, merge, quality
+from opsgraph.operators import analytics, cleaning, graph_ops, merge, quality, unified
 from opsgraph.session import materialize
 
 INVOICES = "Customer_Name string, Invoice_Number long, Amount string, Date date"
@@ -45,3 +45,34 @@ def test_overlap_pairs_meet_once_in_any_blocks(spark):
     edges = spark.createDataFrame(rows, "employee_name string, customer_name string")
     got = {(r[0], r[1]): r[2] for r in graph_ops.customer_overlap_by_employee(edges, block=4).collect()}
     assert len(got) == 30 * 29 // 2 and got.pop(("c01", "c02")) == 2 and set(got.values()) == {1}
+
+
+def test_spellings_become_one_customer(spark):
+    # Made-up names: one customer in three spellings, one without amounts.
+    invoices = cleaning.clean_invoices(spark.createDataFrame(
+        [("Acme", 1, "$10", None), ("ACME ", 2, "$5.50", None), ("Acme", 1, "$10", None), (None, 3, "$9", None)], INVOICES))
+    expenses = spark.createDataFrame([("acme", "$2", None)], "Customer_Name string, Amount string, Date date")
+    hours = spark.createDataFrame([("e", "p", "acme", 2.0), ("e", "p", "Zed", None)],
+                                  "Employee_Name string, Project_Name string, Customer_Name string, Hours double")
+    spellings = unified.customer_spellings([invoices, expenses, hours])
+    got = unified.unified_customer_report(spellings, invoices, cleaning.clean_expenses(expenses), hours)
+    assert sorted(map(tuple, got.collect())) == [("acme", "acme", 3, 15.5, 2.0, 2.0, 7.75), ("zed", "Zed", 1, None, None, None, None)]
+
+
+def test_periods_take_each_date_for_its_measure(spark):
+    sheets = spark.createDataFrame([("A", 4.0, day("2024-01-31")), ("A", 1.0, None), (None, 1.0, day("2024-01-31"))],
+                                   "Customer_Name string, Hours double, Entry_Date date")
+    terms = cleaning.clean_table(spark.createDataFrame(
+        [("A", "$8", day("2024-02-01"), day("2024-02-05"))], "Customer_Name string, Amount string, Date date, Due_Date date"))
+    got = sorted(map(tuple, analytics.hours_and_billing_by_period(sheets, terms).collect()), key=lambda r: r[1:3])
+    assert got == [("A", "month", day("2024-01-01"), 4.0, None, None, None), ("A", "month", day("2024-02-01"), None, 8.0, 8.0, None),
+                   ("A", "week", day("2024-01-29"), 4.0, 8.0, None, 2.0), ("A", "week", day("2024-02-05"), None, None, 8.0, None)]
+
+
+def test_backup_staff_never_worked_on_the_project(spark):
+    owns = spark.createDataFrame([("A", "P"), ("A", "Q"), ("B", "Q"), ("C", "R")], "customer_name string, project_name string")
+    worked_on = spark.createDataFrame([("e1", "P"), ("e2", "P"), ("e9", "Q")], "employee_name string, project_name string")
+    hours = spark.createDataFrame([("e1", "A", 9.0), ("e2", "A", 8.0), ("e3", "A", 7.0), ("e4", "A", 7.0), ("e5", "A", None),
+                                   ("e4", "B", 3.0)], "employee_name string, customer_name string, Total_Hours double")
+    got = sorted(map(tuple, graph_ops.project_backup_staff(owns, worked_on, hours).collect()))
+    assert got == [("P", 1, "e3", 7.0), ("P", 2, "e4", 7.0), ("Q", 1, "e4", 10.0), ("Q", 2, "e1", 9.0), ("Q", 3, "e2", 8.0)]

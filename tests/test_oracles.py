@@ -4,11 +4,11 @@ import pytest
 
 from opsgraph import queries
 from opsgraph.operators import (analytics, cleaning, graph, graph_algorithms, graph_ops, merge, quality,
-                                reports)
+                                reports, unified)
 from opsgraph.plans import jobs
 from tests import oracle
 
-MODULES = (cleaning, reports, analytics, quality, graph, graph_ops, graph_algorithms, merge, jobs, queries)
+MODULES = (cleaning, reports, analytics, quality, graph, graph_ops, graph_algorithms, merge, unified, jobs, queries)
 
 
 def statements():
