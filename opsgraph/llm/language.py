@@ -45,6 +45,19 @@ def subword_counts(text: str) -> np.ndarray:
     return counts
 
 
+class SubwordShares:
+    """The shares of each text's subwords, stored without zeros; an index array gives dense rows."""
+
+    def __init__(self, buckets: pa.ChunkedArray, shares: pa.ChunkedArray, order: np.ndarray) -> None:
+        self.buckets, self.shares, self.order = buckets, shares, order
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        rows = np.zeros((len(at), BUCKETS), np.float32)
+        for row, i in zip(rows, self.order[at].tolist(), strict=True):
+            row[np.frombuffer(self.buckets[i].as_buffer(), "<u2")] = np.frombuffer(self.shares[i].as_buffer(), "<f4")
+        return rows
+
+
 @dataclass
 class LanguageModel:
     """A trained model; `weights` are the embeddings times the softmax's matrix."""
@@ -70,11 +83,10 @@ class LanguageModel:
         return self.languages[best], float(p[best]), bool(p[best] < self.least)
 
 
-def fit(shares: np.ndarray, labels: np.ndarray, languages: list[str], size: int = 16, epochs: int = 12,
+def fit(shares: np.ndarray | SubwordShares, labels: np.ndarray, languages: list[str], size: int = 16, epochs: int = 12,
         rate: float = 40.0, precision: float = 0.99, seed: int = 0) -> LanguageModel:
     """Trains on four fifths of the rows and calibrates on the others.
 
-    `shares` may be in half precision; only the rows in use are widened.
     The accepted part of the held-back rows has at least `precision` right predictions, if any
     threshold gives that; the least such threshold is taken, so that few texts are rejected.
     """
@@ -86,7 +98,7 @@ def fit(shares: np.ndarray, labels: np.ndarray, languages: list[str], size: int
     truth = np.eye(len(languages), dtype=np.float32)[labels]
     for epoch in range(epochs):
         for batch in np.array_split(rng.permutation(used), max(1, len(used) // 32)):
-            x, step = shares[batch].astype(np.float32), rate * (1 - epoch / epochs) / max(len(batch), 1)
+            x, step = shares[batch], rate * (1 - epoch / epochs) / max(len(batch), 1)
             hidden = x @ embeddings
             scores = hidden @ matrix + bias
             odds = np.exp(scores - scores.max(1, keepdims=True))
@@ -95,9 +107,9 @@ def fit(shares: np.ndarray, labels: np.ndarray, languages: list[str], size: int
             matrix -= step * hidden.T @ wrong
             bias -= 0.01 * step * wrong.sum(0)
             embeddings -= step * back
-    model = LanguageModel(languages, (embeddings @ matrix).astype(np.float64), bias.astype(np.float64))
+    model = LanguageModel(languages, embeddings @ matrix, bias)
     if len(held):
-        known = shares[held].astype(np.float32)
+        known = shares[held]
 
         def loss(sharpness: float) -> float:
             model.sharpness = sharpness
@@ -130,19 +142,17 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: i
         for frame in frames:
             frame = frame[[bool(_LETTER.search(t)) for t in frame["text"]]]
             counts = [subword_counts(t) for t in frame["text"]]
-            yield pd.DataFrame({"lang": frame["lang"], "shares": [(c / c.sum()).astype("<f2").tobytes() for c in counts]})
+            yield pd.DataFrame({"lang": frame["lang"], "buckets": [np.flatnonzero(c).astype("<u2").tobytes() for c in counts],
+                                "shares": [(c[c > 0] / c.sum()).astype("<f4").tobytes() for c in counts]})
 
     found = rows.where(share_of_hash("text") < chances[F.col("lang")]).mapInPandas(
-        counted, "lang string, shares binary").toArrow()
-    found = found.take(pc.sort_indices(found, [("lang", "ascending"), ("shares", "ascending")]))
+        counted, "lang string, buckets binary, shares binary").toArrow()
+    order = pc.sort_indices(found, [(c, "ascending") for c in found.column_names]).to_numpy()
     languages = sorted(pc.unique(found["lang"]).to_pylist())
     if not languages:
         return nothing
-    labels = pc.index_in(found["lang"], pa.array(languages, found["lang"].type)).to_numpy()
-    shares = np.empty((len(found), BUCKETS), "<f2")
-    for i, row in enumerate(found["shares"]):
-        shares[i] = np.frombuffer(row.as_buffer(), "<f2")
-    return fit(shares, labels, languages)
+    labels = pc.index_in(found["lang"], pa.array(languages, found["lang"].type)).to_numpy()[order]
+    return fit(SubwordShares(found["buckets"], found["shares"], order), labels, languages)
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
