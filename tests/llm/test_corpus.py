@@ -166,6 +166,36 @@ def test_repeated_passages_keep_the_first(spark):
     assert passage not in left[2] and [left[i] for i in (1, 3, 4, 5)] == [rows[i - 1][1] for i in (1, 3, 4, 5)]
 
 
+def test_repeated_passages_inside_sentences_and_lines(spark):
+    # Made-up texts: the shared words begin and end inside sentences, or stand in scripts without spaces.
+    rng = random.Random(4)
+    shared = f"{words(rng, 15, 10**6)}. Whole {words(rng, 20, 10**6)}. Then {words(rng, 15, 10**6)}"
+    signs = "".join(chr(rng.randrange(0x4E00, 0x9F00)) for _ in range(60))
+    other = lambda: "".join(chr(rng.randrange(0x4E00, 0x9F00)) for _ in range(30))
+    rows = [(1, f"One begins {shared} and goes on"), (2, f"Two has other words {shared} before it ends"),
+            (3, other() + signs + other()), (4, other() + signs + other()), (5, "ha " * 100), (6, words(rng, 90, 10**6))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    got = {r.doc_id: (rows[r.doc_id - 1][1][r.start:r.stop].strip(), r.words, r.first_doc_id) for r in found}
+    assert len(found) == 3 and got == {2: (shared, 52, 1), 4: (signs, 60, 3), 5: (("ha " * 60).strip(), 60, 5)}
+
+
+def test_repeated_passages_equal_all_windows(docs):
+    rows = [(r.doc_id, (r.text or "").lower().split()) for r in docs.select("doc_id", "text", F.monotonically_increasing_id().alias("n")).orderBy("n").collect()]
+    seen, want = {}, {}
+    for i, ws in rows:
+        covered = set()
+        for at in range(len(ws) - 39):
+            first = seen.setdefault(tuple(ws[at:at + 40]), (i, at))
+            if first[0] != i or at >= first[1] + 40:
+                covered.update(range(at, at + 40))
+        if covered:
+            want[i] = len(covered)
+    got = {}
+    for r in passages.repeated_passages(docs).collect():
+        got[r.doc_id] = got.get(r.doc_id, 0) + r.words
+    assert got == want and len(want) > 10
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
