@@ -84,11 +84,13 @@ class LanguageModel:
 
 
 def fit(shares: np.ndarray | SubwordShares, labels: np.ndarray, languages: list[str], size: int = 16, epochs: int = 12,
-        rate: float = 40.0, precision: float = 0.99, seed: int = 0) -> LanguageModel:
+        rate: float = 40.0, precision: float = 0.99, lost: float = 0.05, seed: int = 0) -> LanguageModel:
     """Trains on four fifths of the rows and calibrates on the others.
 
-    The accepted part of the held-back rows has at least `precision` right predictions, if any
-    threshold gives that; the least such threshold is taken, so that few texts are rejected.
+    The accepted part of the held-back rows has at least `precision` right predictions, if a
+    threshold gives that and rejects at most the share `lost` of the right predictions; the least
+    such threshold is taken. Else it is the one at which the wrong predictions rejected most exceed
+    the right ones. So wrong labels on clear texts, which no threshold finds, don't cost clear texts.
     """
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(labels))
@@ -117,10 +119,14 @@ def fit(shares: np.ndarray | SubwordShares, labels: np.ndarray, languages: list[
         model.sharpness = min(2.0 ** np.arange(-4, 4.5, 0.5), key=loss)
         p = model.probabilities(known)
         best, right = p.max(1), p.argmax(1) == labels[held]
-        for least in (0.0, *np.sort(best)):
-            if right[best >= least].mean() >= precision:
-                model.least = float(least)
-                break
+        order = np.argsort(best)
+        least, right = np.r_[0.0, best[order]], right[order]
+        accepted = np.searchsorted(best[order], least)  # rows before it are rejected
+        gain = np.r_[0, np.cumsum(np.where(right, -1, 1))][accepted]
+        share = np.r_[np.cumsum(right[::-1])[::-1] / np.arange(len(right), 0, -1)][accepted]
+        gone = np.r_[0, np.cumsum(right)][accepted]
+        good = np.flatnonzero((share >= precision) & (gone <= lost * right.sum()))
+        model.least = float(least[good[0] if len(good) else gain.argmax()])
     return model
 
 

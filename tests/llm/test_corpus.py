@@ -118,6 +118,20 @@ def test_language_of_unseen_texts(spark):
     assert language.train(spark.createDataFrame([("12 ?!", "a"), ("", "b")], "text string, lang string")).languages == []
 
 
+def test_wrong_language_labels_cost_no_clear_texts():
+    # Made-up languages that share some syllables; 3% of the labels are wrong on purpose.
+    rng = random.Random(2)
+    parts = [["ka", "to", "mi", "la"], ["sch", "ung", "er", "la"]]
+    text = lambda lang: " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(rng.randrange(5, 40)))
+    truth = np.arange(2000) % 2
+    counts = np.array([language.subword_counts(text(lang)) for lang in truth])
+    labels = np.where(np.arange(2000) % 100 < 97, truth, 1 - truth)
+    model = language.fit((counts / counts.sum(1, keepdims=True)).astype(np.float32), labels, ["a", "b"])
+    got = [model.predict(text(lang)) for lang in truth[:400]]
+    assert sum(not rejected for *_, rejected in got) >= 380
+    assert [name for name, *_ in got] == [model.languages[lang] for lang in truth[:400]]
+
+
 def test_scores_follow_the_counts(docs):
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     rows = {r.doc_id: [*(r.text or "").encode().lower().split(), b""] for r in docs.collect()}
