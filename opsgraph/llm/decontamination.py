@@ -4,6 +4,7 @@ Numbers, units and names are replaced by typed placeholders, so a benchmark item
 a document in which its values were changed. Windows of eight template words are joined by hash.
 In the matched windows every value of the item must then have been replaced in one way only
 (12 always by 15, say); a document that matches by its placeholders alone has no such mapping.
+Added or removed words shift the windows behind them, so windows at near shifts count together.
 
 Windows are made for few documents only. A text that holds an item has a certain share of its
 windows, and so the rarest word of each of these. A first pass counts the benchmark's words in the
@@ -21,7 +22,9 @@ from opsgraph.llm.text import WHITE
 from opsgraph.session import checked_broadcast, materialize
 
 WINDOW = 8
-PLAIN = 4  # of a window's words are plain at least, or all of a shorter item's
+PLAIN = 4  # of a window's words are plain at least
+QUOTED = 20  # windows of an item are enough, however long it is: 27 words in a row
+SHIFTS = 8  # words added or removed in all, to either side of the best matching part
 UNITS = ("% ° $ € £ mm cm m km in ft yd mi mg g kg t oz lb ml l gal ms s sec min h hr hour hours day days week weeks "
          "month months year years mph kmh w kw kwh v a hz khz mhz ghz kb mb gb tb c f k usd eur gbp dollars euros "
          "cents percent meters metres miles kilometers kilometres grams kilograms pounds liters litres").split()
@@ -69,8 +72,27 @@ def _cut(column: str, at: str) -> Column:
     return F.slice(column, F.col(at) + 1, F.col("width"))
 
 
+def _needed(windows: Column, share: float) -> Column:
+    """How many of an item's windows a text must have to hold it."""
+    return F.least(F.ceil(share * windows), F.lit(QUOTED))
+
+
+def _joined(parts: Column) -> Column:
+    """The places and the values of the first part and of all others that agree with its values."""
+    def add(one: Column, other: Column) -> Column:
+        values = F.array_union(one["map"], other["map"])
+        return F.when(_consistent(values), F.struct(F.array_union(one["places"], other["places"]).alias("places"),
+                                                    values.alias("map"))).otherwise(one)
+    return F.aggregate(parts, F.struct(F.col("places"), F.col("map")), add)
+
+
+def _consistent(values: Column) -> Column:
+    """Whether each value was replaced in one way only."""
+    return F.size(F.array_distinct(values["was"])) == F.size(values)
+
+
 def _rare_words(windows: DataFrame, seen: DataFrame, share: float) -> DataFrame:
-    """Words of which every text has one that has `share` of an item's windows."""
+    """Words of which every text has one that has enough of an item's windows."""
     words = windows.select("id", "at", F.explode(F.split(F.array_join("plain", " "), APART)).alias("word")).where("word != ''")
     known = materialize(words.select("word").distinct(), "benchmark-words")
     counts = seen.join(checked_broadcast(known, known.count()), "word").groupBy("word").agg(F.count("*").alias("n"))
@@ -79,7 +101,7 @@ def _rare_words(windows: DataFrame, seen: DataFrame, share: float) -> DataFrame:
     item = Window.partitionBy("id")  # of one benchmark item at most
     return (rarest.withColumns({"place": F.row_number().over(item.orderBy(F.desc("rarest"), "at")),
                                 "windows": F.count("*").over(item)})
-            .where(F.col("place") >= F.ceil(share * F.col("windows"))).select("rarest.word").distinct())
+            .where(F.col("place") >= _needed(F.col("windows"), share)).select("rarest.word").distinct())
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
@@ -87,7 +109,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
     """(text_hash, item_id, windows, matched, reworded): texts that hold an item of `benchmark`.
 
     text_hash is xxhash64 of the text; see `matches` and `decontaminate`. A text holds an item if
-    at least `share` of the item's windows match with one consistent mapping of its values;
+    at least `share` of the item's windows, or QUOTED of them, match with one consistent mapping of its values;
     reworded says whether a value was changed. Items with fewer than eight words are one window;
     windows with fewer than four plain words don't count, so items without others find nothing.
     NULL or empty texts hold nothing. Equal items are found under each of their ids.
@@ -117,17 +139,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
     slots = F.filter(F.arrays_zip("template", "values", _cut("words", "there").alias("now")),
                      lambda p: p["template"].isin(NUMBER, UNIT, NAME))
     hits = hits.join(checked.select(F.col("id").alias("text_hash"), "words"), "text_hash").select(
-        "text_hash", F.col("id").alias("item_id"), (F.col("there") - F.col("at")).alias("shift"),
+        "text_hash", F.col("id").alias("item_id"), "at", (F.col("there") - F.col("at")).alias("shift"),
         F.transform(slots, lambda p: F.struct(_bare(p["values"]).alias("was"), _bare(p["now"]).alias("now"))).alias("values"))
     whole = asked.groupBy(F.col("id").alias("item_id")).agg(F.count("*").alias("windows"))
     mapping = F.array_distinct(F.flatten(F.collect_set("values")))  # of one item's words at most
-    return (hits.groupBy("text_hash", "item_id", "shift").agg(F.count("*").alias("matched"), mapping.alias("map"))
-            .where(F.size(F.array_distinct("map.was")) == F.size("map"))
-            .withColumn("reworded", F.exists("map", lambda p: p["was"] != p["now"]))
+    near = Window.partitionBy("text_hash", "item_id").orderBy("shift").rangeBetween(-SHIFTS, SHIFTS)
+    part = F.struct(F.size("places").alias("n"), "shift", "places", "map")
+    return (hits.groupBy("text_hash", "item_id", "shift").agg(F.collect_set("at").alias("places"), mapping.alias("map"))
+            .where(_consistent(F.col("map")))
+            .withColumn("parts", F.sort_array(F.collect_list(part).over(near), asc=False))
+            .withColumn("all", _joined(F.col("parts")))
+            .select("text_hash", "item_id", F.size("all.places").alias("matched"),
+                    F.exists("all.map", lambda p: p["was"] != p["now"]).alias("reworded"))
             .groupBy("text_hash", "item_id").agg(F.max(F.struct("matched", "reworded")).alias("best"))
             .join(F.broadcast(whole) if whole.count() <= 500_000 else whole, "item_id")
-            .where(F.col("best.matched") >= share * F.col("windows"))
-            .select("text_hash", "item_id", "windows", "best.matched", "best.reworded"))
+            .where(F.col("best.matched") >= _needed(F.col("windows"), share))
+            .select("text_hash", "item_id", "windows", F.col("best.matched").cast("long").alias("matched"), "best.reworded"))
 
 
 def matches(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:

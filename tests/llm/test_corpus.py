@@ -167,6 +167,17 @@ def test_leaks_with_other_numbers_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.reworded) for r in found.collect()) == [(1, 7, False), (2, 7, True)]
 
 
+def test_leaks_with_added_words_and_long_quotes_are_found(spark):
+    # Made-up items: one copied with two words added, one of 200 words quoted in part.
+    rng = random.Random(6)
+    item, long = (["".join(rng.choices("aeioklmnrst", k=9)) for _ in range(n)] for n in (38, 200))
+    added = [*item[:12], "really", *item[12:25], "very", *item[25:]]
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(long))], "item_id long, text string")
+    rows = [(1, " ".join(added)), (2, "before it " + " ".join(long[60:115])), (3, " ".join(long[:20])), (4, " ".join(item[:12]))]
+    found = decontamination.matches(spark.createDataFrame(rows, "doc_id long, text string"), items)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (2, 2)]
+
+
 def test_repeated_passages_keep_the_first(spark):
     rng = random.Random(3)
     passage = " ".join(f"Sentence {words(rng, 9, 10**6)}." for _ in range(8))
