@@ -22,7 +22,7 @@ from opsgraph.llm.text import WHITE
 from opsgraph.session import checked_broadcast, materialize
 
 WINDOW = 8
-PLAIN = 4  # of a window's words are plain at least
+PLAIN = 4  # of a window's words are plain at least; items without such a window match by their original words
 QUOTED = 20  # windows of an item are enough, however long it is: 27 words in a row
 SHIFTS = 8  # words added or removed in all, to either side of the best matching part
 UNITS = ("% ° $ € £ mm cm m km in ft yd mi mg g kg t oz lb ml l gal ms s sec min h hr hour hours day days week weeks "
@@ -58,6 +58,11 @@ def template(words: Column) -> Column:
     return F.transform(F.arrays_zip(words.alias("word"), before.alias("before"), F.transform(words, _bare).alias("bare")), slot)
 
 
+def _plain(slots: Column) -> Column:
+    """The words that aren't placeholders."""
+    return F.filter(slots, lambda w: ~w.isin(NUMBER, UNIT, NAME))
+
+
 def _windows(rows: DataFrame, widths: list[int]) -> DataFrame:
     """A row for each window of `rows` (id, slots): id, n (words in all), at, width, window."""
     def spans(width: int) -> Column:
@@ -111,18 +116,23 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
     text_hash is xxhash64 of the text; see `matches` and `decontaminate`. A text holds an item if
     at least `share` of the item's windows, or QUOTED of them, match with one consistent mapping of its values;
     reworded says whether a value was changed. Items with fewer than eight words are one window;
-    windows with fewer than four plain words don't count, so items without others find nothing.
+    windows with fewer than four plain words don't count. Items without others, such as short
+    questions, are found by their original words with all values, in any case and punctuation.
     NULL or empty texts hold nothing. Equal items are found under each of their ids.
     """
     items = benchmark.select(F.col(item).alias("id"), words_of(F.col(text)).alias("words")).where("size(words) > 0")
-    items = materialize(items.withColumn("slots", template(F.col("words"))), "benchmark-items")
+    items = items.withColumn("slots", template(F.col("words")))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("slots") - WINDOW, F.lit(0)))
+    templated = F.exists(starts, lambda i: F.size(_plain(F.slice("slots", i + 1, WINDOW))) >= PLAIN)
+    items = materialize(items.withColumn("literal", ~templated).withColumn(
+        "slots", F.when(templated, F.col("slots")).otherwise(F.transform("words", _bare))), "benchmark-items")
     widths = sorted({min(r[0], WINDOW) for r in items.select(F.size("slots")).distinct().collect()})
     if not widths:
         return items.selectExpr("0L AS text_hash", "id AS item_id", "0L AS windows", "0L AS matched", "false AS reworded")
-    plain = F.filter("template", lambda w: ~w.isin(NUMBER, UNIT, NAME))
+    plain = _plain(F.col("template"))
     asked = (_windows(items, widths).where(F.col("width") == F.least("n", F.lit(WINDOW))).join(items, "id")
-             .select("id", "at", "width", "window", _cut("words", "at").alias("values"), _cut("slots", "at").alias("template"))
-             .where(F.size(plain) >= PLAIN))
+             .select("id", "literal", "at", "width", "window", _cut("words", "at").alias("values"), _cut("slots", "at").alias("template"))
+             .where(F.col("literal") | (F.size(plain) >= PLAIN)))
     asked = materialize(asked, "benchmark-windows")
     texts = docs.select(F.xxhash64(text).alias("id"), F.col(text).alias("text")).where("text IS NOT NULL")
     seen = texts.select("id", F.explode(F.split(F.lower("text"), APART)).alias("word"))
@@ -132,10 +142,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
     checked = materialize(texts.join(checked_broadcast(suspects, suspects.count()), "id").dropDuplicates(["id"])
                           .select("id", words_of(F.col("text")).alias("words")), "suspect-words")
     checked = materialize(checked.withColumn("slots", template(F.col("words"))), "suspect-slots")
+    made = _windows(checked, widths).withColumn("literal", F.lit(False))
+    if exact := sorted({min(r[0], WINDOW) for r in items.where("literal").select(F.size("slots")).distinct().collect()}):
+        original = checked.select("id", F.transform("words", _bare).alias("slots"))
+        made = made.unionByName(_windows(original, exact).withColumn("literal", F.lit(True)))
     hits = materialize(
-        _windows(checked, widths)
-        .select(F.col("id").alias("text_hash"), F.col("at").alias("there"), "width", "window")
-        .join(checked_broadcast(asked, asked.count()), ["window", "width"]), "benchmark-hits")
+        made.select(F.col("id").alias("text_hash"), F.col("at").alias("there"), "width", "window", "literal")
+        .join(checked_broadcast(asked, asked.count()), ["window", "width", "literal"]), "benchmark-hits")
     slots = F.filter(F.arrays_zip("template", "values", _cut("words", "there").alias("now")),
                      lambda p: p["template"].isin(NUMBER, UNIT, NAME))
     hits = hits.join(checked.select(F.col("id").alias("text_hash"), "words"), "text_hash").select(

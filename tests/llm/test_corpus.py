@@ -178,6 +178,16 @@ def test_leaks_with_added_words_and_long_quotes_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (2, 2)]
 
 
+def test_leaks_of_items_with_few_plain_words_are_found(spark):
+    # Made-up questions that are mostly numbers and names.
+    items = spark.createDataFrame([(1, "What is 17 times 23?"), (2, "Who wrote Hamlet?"),
+                                   (3, "Add 3 5 7 9 11 13 15 17 19 now")], "item_id long, text string")
+    rows = [(1, "Asked: what is 17 times 23? Nobody knew."), (2, "What is 18 times 23?"), (3, "Tell me who wrote Hamlet."),
+            (4, "Who wrote Macbeth?"), (5, "Add 3 5 7 9 11 13 15 17 19 now"), (6, "Add 2 4 6 8 10 12 14 16 18 now")]
+    found = decontamination.matches(spark.createDataFrame(rows, "doc_id long, text string"), items)
+    assert sorted((r.doc_id, r.item_id, r.reworded) for r in found.collect()) == [(1, 1, False), (3, 2, False), (5, 3, False)]
+
+
 def test_repeated_passages_keep_the_first(spark):
     rng = random.Random(3)
     passage = " ".join(f"Sentence {words(rng, 9, 10**6)}." for _ in range(8))
