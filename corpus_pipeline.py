@@ -22,10 +22,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the least doc_id."""
-    found = ngram_join.near_duplicates(docs)
-    copies = materialize(found.where("component_id != doc_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(checked_broadcast(copies, copies.count()), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates, the one with the least doc_id.
+
+    Rows are told apart by a stored number, so repeated and NULL doc_ids do no harm.
+    """
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")
+    found = ngram_join.near_duplicates(numbered.withColumn("_place", place), key="_place")
+    copies = materialize(found.where("component_id._row != doc_id._row").select("doc_id._row"), "near-copies")
+    return numbered.join(checked_broadcast(copies, copies.count()), "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

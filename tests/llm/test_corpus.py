@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from opsgraph.llm import (decontamination, exact_dedup, language, mixing, ngram_join, passages, scoring, sharding,
                           shingles, token_files, url_filter)
 
@@ -57,6 +58,15 @@ def test_shingles_are_word_windows():
     assert not np.array_equal(shingles.shingle_set("a b c d É"), shingles.shingle_set("a b c d é"))
 
 
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    rng = random.Random(8)
+    text, other, third = (words(rng, 60, 10**6) for _ in range(3))
+    rows = [(1, text), (1, text), (None, text), (2, f"{text} more"), (2, other), (None, third), (None, third), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(1, text), (2, other), (None, third), (3, None), (3, None)], key=str)
+
+
 def test_exact_duplicates(docs):
     groups = {}
     for r in docs.collect():
