@@ -104,6 +104,16 @@ def _may_link(overlap: Column, a: Column, b: Column) -> Column:
             & ((overlap + least(F.greatest(a, b)) - 1) * (100 + PERCENT) >= (a + b) * PERCENT))
 
 
+def _may_link_group(overlap: Column, size: Column, least: Column, most: Column) -> Column:
+    """Whether a set can link with any size from `least` to `most`, if it shares `overlap` head shingles.
+
+    The bound of _may_link without rounding. It is convex in the other size, so if it holds at a
+    size between the two, it holds at one of them.
+    """
+    at = lambda n: (overlap * 100 + F.greatest(size, n) * PERCENT) * (100 + PERCENT) >= (size + n) * PERCENT * 100
+    return at(least) | at(most)
+
+
 def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The (a, b) of `pairs` of classes whose whole shingle sets link."""
     compared = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -188,8 +198,7 @@ def _opened(heads: DataFrame, sizes: DataFrame, roots: DataFrame) -> DataFrame:
         asking.join(matrix, "token").where("other < group").groupBy("id", "size", "other")
         .agg(F.count("*").alias("n"), F.min("least").alias("least"), F.max("most").alias("most"))
         .where((F.col("least") <= high) & (F.col("most") >= low))
-        .where(_may_link(F.col("n"), size, F.greatest("least", low))
-               | _may_link(F.col("n"), size, F.least("most", high))).select("id", "other"), "open-groups")
+        .where(_may_link_group(F.col("n"), size, F.greatest("least", low), F.least("most", high))).select("id", "other"), "open-groups")
     members = asking.select("token", F.col("group").alias("other"), F.col("id").alias("b"), F.col("size").alias("size_b"))
     return materialize(
         asking.select("id", "token", "size").join(checked_broadcast(met, met.count()), "id")

@@ -52,6 +52,14 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert len({find(i) for i in sets}) < len(sets) - 20
 
 
+def test_groups_open_for_a_size_between_their_least_and_greatest(spark):
+    # 12 of 16 shingles can be shared by sets of 13 and 15, but not of 13 and 14, or 13 and 16, with one in both heads
+    heads = spark.createDataFrame([(i, 5) for i in (1, 2, 3, 9)], "id long, token long")
+    sizes = spark.createDataFrame([(1, 14), (2, 15), (3, 16), (9, 13)], "id long, size long")
+    roots = spark.createDataFrame([(1, 1), (2, 1), (3, 1)], "key long, root long")
+    assert [tuple(r) for r in ngram_join._opened(heads, sizes, roots).collect()] == [(9, 2)]
+
+
 def test_shingles_are_word_windows():
     assert len(shingles.shingle_set("a b c d e f")) == 2 and len(shingles.shingle_set("a b")) == 1
     assert np.array_equal(shingles.shingle_set("A  b\nc d É"), shingles.shingle_set("a b c d É"))
