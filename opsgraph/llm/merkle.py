@@ -132,35 +132,35 @@ def _attached(bands: list[DataFrame], carried: list[str]) -> DataFrame:
 
 def _trees(rows: DataFrame, group: str, key: str, leaf: str) -> tuple[DataFrame, DataFrame]:
     """(the groups with their numbers in order, the rows as leaves of their group's tree)."""
-    ranked = _ranked(rows, [group], [F.asc_nulls_first(key), F.asc(leaf)], "tree-leaves")
-    sizes = ranked.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("leaves"))
-    groups = materialize(_ranked(sizes, [], [F.asc_nulls_first("_group")], "tree-groups")
+    named = rows.select(F.col(group).alias("group"), F.col(key).alias("key"), F.col(leaf).alias("digest"),
+                        F.struct(*rows.columns).alias("row"))
+    ranked = _ranked(named, ["group"], [F.asc_nulls_first("key"), F.asc("digest")], "tree-leaves")
+    sizes = ranked.groupBy(F.col("group").alias("name")).agg(F.count("*").alias("leaves"))
+    groups = materialize(_ranked(sizes, [], [F.asc_nulls_first("name")], "tree-groups")
                          .withColumnRenamed("lo", "tree"), "tree-numbers")
-    return groups, ranked.join(checked_broadcast(groups, groups.count()), F.col(group).eqNullSafe(F.col("_group"))).withColumns(
-        {"hi": F.col("lo") + 1, "digest": F.col(leaf)}).drop("_group")
+    return groups, ranked.withColumn("hi", F.col("lo") + 1).join(
+        checked_broadcast(groups, groups.count()), F.col("group").eqNullSafe(F.col("name")))
 
 
 def proofs(rows: DataFrame, group: str = "source", key: str = "doc_id", leaf: str = "leaf") -> DataFrame:
-    """`rows` plus subroot, root and path, the siblings' digests from the leaf up to the root.
+    """(row, subroot, root, path) of every row: `row` as a struct, and the siblings' digests up to the root.
 
     `leaf` is the column with leaf_digest. Groups are ordered by name, NULL first, and leaves by `key`,
     NULL first, then digest, so repeated rows are leaves of their own and the root doesn't depend on
-    the order of the rows. A lone leaf is its group's subroot. An empty table gives no rows. Columns of
-    `rows` may have any names but tree, leaves, lo, hi, digest, upmost, path and those with a leading _.
+    the order of the rows. A lone leaf is its group's subroot. An empty table gives no rows.
     """
-    columns = rows.columns
     groups, leaves = _trees(rows, group, key, leaf)
-    bands = _bands(leaves, columns)
-    subroots = bands[-1].select(F.lit(0).alias("tree"), F.lit(groups.count()).alias("leaves"), F.col("tree").alias("lo"),
+    n, bands = groups.count(), _bands(leaves, ["row"])
+    subroots = bands[-1].select(F.lit(0).alias("tree"), F.lit(n).alias("leaves"), F.col("tree").alias("lo"),
                                 (F.col("tree") + 1).alias("hi"), F.col("top.digest").alias("digest"))
-    top = materialize(_attached(_bands(subroots, []), []).select(
-        F.col("lo").alias("tree"), F.col("upmost").alias("root"), F.col("path").alias("_rest")), "tree-subroots")
-    return _attached(bands, columns).join(checked_broadcast(top, groups.count()), "tree").select(
-        *columns, F.col("upmost").alias("subroot"), "root", F.concat("path", "_rest").alias("path"))
+    above = materialize(_attached(_bands(subroots, []), []).select(
+        F.col("lo").alias("tree"), F.col("upmost").alias("root"), F.col("path").alias("rest")), "tree-subroots")
+    return _attached(bands, ["row"]).join(checked_broadcast(above, n), "tree").select(
+        "row", F.col("upmost").alias("subroot"), "root", F.concat("path", "rest").alias("path"))
 
 
 def manifest(rows: DataFrame, group: str = "source", key: str = "doc_id", leaf: str = "leaf") -> DataFrame:
-    """(group, level, lo, hi, digest) of every node of the groups' trees, to be stored with the data.
+    """(`group`, level, lo, hi, digest) of every node of the groups' trees, to be stored with the data.
 
     Leaves have level 0; lo to hi - 1 are the ranks of the leaves below a node.
     """
@@ -171,7 +171,7 @@ def manifest(rows: DataFrame, group: str = "source", key: str = "doc_id", leaf:
         nodes = nodes.unionByName(blocks.select("tree", F.posexplode("levels").alias("k", "nodes")).select(
             "tree", (F.col("k") + i * LEVELS).alias("level"), F.explode("nodes").alias("node")).select("tree", "level", "node.*"))
     return nodes.join(checked_broadcast(groups, groups.count()), "tree").select(
-        F.col("_group").alias(group), "level", "lo", "hi", "digest")
+        F.col("name").alias(group), "level", "lo", "hi", "digest")
 
 
 def folded(leaf: Column, path: Column) -> Column:
@@ -192,6 +192,6 @@ def verify(rows: DataFrame, columns: list[str], received: list[str], group: str
     """
     leaves = rows.select(key, group, leaf_digest(*map(F.col, columns)).alias("leaf"),
                          leaf_digest(*map(F.col, received)).alias("received"))
-    return proofs(leaves, group, key).select(
+    return proofs(leaves, group, key).select("row.*", "subroot", "root", "path").select(
         key, "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"),
         folded(F.col("received"), F.col("path")).alias("folded_root")).withColumn("verified", F.expr("folded_root = root"))

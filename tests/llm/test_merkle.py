@@ -76,7 +76,7 @@ def test_manifest_lists_every_node(rows):
         levels.setdefault(n.level, []).append((n.lo, n.hi))
     assert [len(levels[k]) for k in sorted(levels)] == [1700, 567, 189, 63, 21, 7, 3, 1]
     assert all([lo for lo, _ in sorted(v)] == [0, *(hi for _, hi in sorted(v))][:-1] for v in levels.values())
-    subroots = {r.subroot for r in merkle.proofs(leaves).where("source = 'big'").collect()}
+    subroots = {r.subroot for r in merkle.proofs(leaves).where("row.source = 'big'").collect()}
     assert [n.digest for n in nodes if n.level == 7] == list(subroots)
 
 
