@@ -7,14 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsgraph.llm import (decontamination, exact_dedup, language, mixing, ngram_join, passages, scoring, sharding,
-                          token_files, url_filter)
+from opsgraph.llm import (decontamination, exact_dedup, language, mixing, ngram_join, packing, passages, scoring,
+                          sharding, token_files, url_filter)
 from opsgraph.llm.text import one_spaced, word_count
 from opsgraph.session import run_dir
 from opsgraph.tables import load
 
 SHARDS = 24
 END_OF_DOCUMENT = 2
+SEQUENCE_TOKENS, END_OF_PACKED = 2048, 0
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
@@ -89,3 +90,10 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = load(spark, tables_dir, "documents").select("doc_id", "text").withColumn(
         "text_sha256", F.sha2(one_spaced(F.col("text")), 256))
     return exact_dedup.exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's tokens stand in training sequences of 2048 tokens."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = packing.pieces(load(spark, tables_dir, "documents"), ranks, SEQUENCE_TOKENS, END_OF_PACKED)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), SEQUENCE_TOKENS)
