@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsgraph.llm import (decontamination, exact_dedup, language, mixing, ngram_join, packing, passages, scoring,
-                          sharding, token_files, url_filter)
+from opsgraph.llm import (decontamination, exact_dedup, language, mixing, ngram_join, packing, passages, phrases,
+                          scoring, sharding, token_files, url_filter)
 from opsgraph.llm.text import one_spaced, word_count
 from opsgraph.session import run_dir
 from opsgraph.tables import load
@@ -97,3 +97,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = packing.pieces(load(spark, tables_dir, "documents"), ranks, SEQUENCE_TOKENS, END_OF_PACKED)
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), SEQUENCE_TOKENS)
+
+
+def phrase_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 closest phrases of two or three words in each language."""
+    return phrases.collocations(load(spark, tables_dir, "documents"))
