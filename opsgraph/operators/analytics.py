@@ -53,6 +53,26 @@ def project_cost_rate(project_hours: DataFrame, billing: DataFrame) -> DataFrame
             .withColumn("Billing_Per_Hour", F.try_divide("Allocated_Amount", "Total_Hours")))
 
 
+def unbilled_work(timesheets: DataFrame, clean_terms: DataFrame) -> DataFrame:
+    """Dated work of each customer by the invoice day that followed it; invoice_date is NULL for unbilled work.
+
+    Both tables are summed by customer and day before they meet, so the window that looks for the next
+    invoice day holds one row a day, however many entries a customer has. Entries and invoices without
+    a customer or a date are left out.
+    """
+    work = (timesheets.where("Customer_Name IS NOT NULL AND Entry_Date IS NOT NULL")
+            .groupBy("Customer_Name", F.col("Entry_Date").alias("day")).agg(F.count(F.lit(1)).alias("entries"), F.sum("Hours").alias("hours")))
+    billed = _dated(clean_terms).groupBy("Customer_Name", F.col("Date").alias("day")).agg(
+        F.sum("Amount").alias("amount"), F.lit(True).alias("invoiced"))
+    later = Window.partitionBy("Customer_Name").orderBy("day").rowsBetween(0, Window.unboundedFollowing)
+    days = work.join(billed, ["Customer_Name", "day"], "full_outer").withColumn(
+        "invoice_date", F.min(F.when(F.col("invoiced"), F.col("day"))).over(later))
+    return (days.groupBy("Customer_Name", "invoice_date")
+            .agg(F.coalesce(F.sum("entries"), F.lit(0)).alias("entries"), F.min(F.when(F.col("entries") > 0, F.col("day"))).alias("first_entry"),
+                 F.round(F.sum("hours"), 6).alias("Total_Hours"), money_sum("amount").alias("Total_Amount"))
+            .withColumn("Billing_Per_Hour", F.try_divide("Total_Amount", F.nullif("Total_Hours", F.lit(0.0)))))
+
+
 def monthly_billing(clean_invoices: DataFrame) -> DataFrame:
     return (_dated(clean_invoices)
             .groupBy("Customer_Name", F.trunc("Date", "month").alias("month"))
@@ -324,3 +344,13 @@ sums AS (SELECT Customer_Name, period, period_start, round(SUM(Hours), 6) AS hou
          FROM periods WHERE Customer_Name IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2, 3)
 SELECT *, billed / NULLIF(hours, 0.0) FROM sums
 """
+UNBILLED_WORK_SQL = f"""
+WITH t AS (SELECT * FROM (SELECT DISTINCT * FROM timesheets) WHERE Customer_Name IS NOT NULL AND Entry_Date IS NOT NULL),
+i AS (SELECT Customer_Name, Date, CAST(SUM({PARSE_AMOUNT_SQL_EXPR}) AS DOUBLE) AS amount
+      FROM (SELECT DISTINCT * FROM invoice_terms) WHERE Customer_Name IS NOT NULL AND Date IS NOT NULL GROUP BY 1, 2),
+a AS (SELECT t.Customer_Name, i.Date, t.Entry_Date, t.Hours
+      FROM t ASOF LEFT JOIN i ON t.Customer_Name = i.Customer_Name AND t.Entry_Date <= i.Date),
+s AS (SELECT Customer_Name, Date, COUNT(*) AS n, MIN(Entry_Date) AS first_entry, round(SUM(Hours), 6) AS h FROM a GROUP BY 1, 2)
+SELECT COALESCE(s.Customer_Name, i.Customer_Name), COALESCE(s.Date, i.Date), COALESCE(n, 0), first_entry, h, amount, amount / NULLIF(h, 0.0)
+FROM s FULL OUTER JOIN i ON s.Customer_Name = i.Customer_Name AND s.Date = i.Date
+"""

@@ -217,6 +217,26 @@ def project_backup_staff(owns: DataFrame, worked_on: DataFrame, worked_for: Data
             .select("project_name", "rank", "employee_name", "Owner_Hours"))
 
 
+def graph_report_gaps(parts: g.GraphParts, billing: DataFrame, hours: DataFrame) -> DataFrame:
+    """Billing and hours of each customer node as the graph gives them, against the reports.
+
+    The gaps come from the graph's identity rules: equal invoices merge, rows without an identity are
+    left out, and a shared project counts in full for each owner. Work edges are summed by project
+    before they meet the owners.
+    """
+    billed = parts.has_invoice.groupBy("customer_name").agg(F.sum("invoice_amount").alias("amount"))
+    worked = parts.worked_on.groupBy("project_name").agg(F.sum("hours").alias("hours"))
+    owned = parts.owns.join(worked, "project_name").groupBy("customer_name").agg(F.round(F.sum("hours"), 6).alias("Graph_Hours"))
+    reported = lambda df, column: df.where("Customer_Name IS NOT NULL").select(F.col("Customer_Name").alias("customer_name"), column)
+    cents = lambda c: F.coalesce(F.col(c).cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)"))
+    return (parts.customers.select("customer_name").join(billed, "customer_name", "left").join(owned, "customer_name", "left")
+            .join(reported(billing, "Total_Amount"), "customer_name", "left").join(reported(hours, "Total_Hours"), "customer_name", "left")
+            .withColumn("Total_Hours", F.round("Total_Hours", 6))
+            .select("customer_name", F.col("amount").cast("double").alias("Graph_Amount"), "Total_Amount",
+                    (cents("Total_Amount") - cents("amount")).cast("double").alias("Amount_Gap"), "Graph_Hours", "Total_Hours",
+                    F.round(F.coalesce("Total_Hours", F.lit(0.0)) - F.coalesce("Graph_Hours", F.lit(0.0)), 6).alias("Hours_Gap")))
+
+
 def company_billing(companies: DataFrame, links: DataFrame, billing: DataFrame) -> DataFrame:
     owned = (links.where(F.col("Customer_Name").isNotNull() & F.col("Company_Name").isNotNull())
              .select("Company_Name", "Customer_Name").distinct())
@@ -300,3 +320,13 @@ FROM kt GROUP BY 1, 2
 GRAPH_WIPE_DETACH_SQL = g.GRAPH_VIEWS_SQL + """
 SELECT * FROM all_vertices WHERE label NOT IN ('Customer', 'Project', 'Invoice', 'Employee')
 """
+GRAPH_REPORT_GAPS_SQL = g.GRAPH_VIEWS_SQL + """,
+ga AS (SELECT customer_name, CAST(SUM(invoice_amount) AS DOUBLE) AS v FROM has_invoice GROUP BY 1),
+w AS (SELECT project_name, SUM(hours) AS h FROM worked_on GROUP BY 1),
+gh AS (SELECT customer_name, round(SUM(h), 6) AS v FROM owns JOIN w USING (project_name) GROUP BY 1),
+ta AS (SELECT Customer_Name AS customer_name, CAST(SUM(Amount) AS DOUBLE) AS v FROM ci GROUP BY 1),
+th AS (SELECT Customer_Name AS customer_name, round(SUM(Hours), 6) AS v FROM ct GROUP BY 1)
+SELECT c.customer_name, ga.v, ta.v, round(COALESCE(ta.v, 0) - COALESCE(ga.v, 0), 2), gh.v, th.v, round(COALESCE(th.v, 0) - COALESCE(gh.v, 0), 6)
+FROM customers c LEFT JOIN ga ON ga.customer_name = c.customer_name LEFT JOIN ta ON ta.customer_name = c.customer_name
+LEFT JOIN gh ON gh.customer_name = c.customer_name LEFT JOIN th ON th.customer_name = c.customer_name
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsgraph.functions.coordinates import is_missing
-from opsgraph.functions.money import parse_amount
+from opsgraph.functions.money import parse_amount, recover_amount
 from opsgraph.operators.cleaning import CLEANED_VIEWS_SQL, PARSE_AMOUNT_SQL_EXPR
 
 
@@ -99,6 +99,37 @@ def amount_parse_rejects(invoices: DataFrame, expenses: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("Customer_Name").alias("customers")))
 
 
+def recover_amounts(invoices: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Distinct rows whose money text recover_amount reads otherwise than parse_amount, with both values."""
+    def recovered(df: DataFrame, source: str) -> DataFrame:
+        number = F.col("Invoice_Number") if "Invoice_Number" in df.columns else F.lit(None)
+        return df.distinct().select(
+            F.lit(source).alias("source"), "Customer_Name", number.cast("bigint").alias("Invoice_Number"), "Date", "Amount",
+            parse_amount("Amount").alias("Parsed"), recover_amount("Amount").alias("Recovered"))
+    both = recovered(invoices, "invoices").unionByName(recovered(expenses, "expenses"))
+    return both.where(F.col("Recovered").isNotNull() & ~F.col("Recovered").eqNullSafe(F.col("Parsed")))
+
+
+def misspelt_customers(tables: list[DataFrame]) -> DataFrame:
+    """Pairs of normal customer names that one typing error turns into each other.
+
+    An error is a character inserted, left out or replaced, or two neighbours swapped. Each name is
+    listed with every form that lacks one of its characters; names one error apart share a form, so an
+    equi-join finds them without comparing all pairs. common_name has more rows, or is first in byte order.
+    """
+    names = reduce(DataFrame.unionByName, [t.select(normal_name("Customer_Name").alias("name")) for t in tables])
+    counted = names.where("name IS NOT NULL").groupBy("name").agg(F.count(F.lit(1)).alias("rows"))
+    forms = counted.select("name", "rows", F.explode(F.sequence(F.lit(0), F.length("name"))).alias("at")).withColumns({
+        "dropped": F.when(F.col("at") > 0, F.expr("substring(name, at, 1)")),  # at 0 stands for the whole name
+        "form": F.when(F.col("at") == 0, F.col("name")).otherwise(
+            F.expr("concat(substring(name, 1, at - 1), substring(name, at + 1))"))})
+    near = (F.expr("a.at = 0 OR b.at = 0 OR a.at = b.at OR (abs(a.at - b.at) = 1 AND a.dropped = b.dropped)"))
+    pairs = forms.alias("a").join(forms.alias("b"), F.expr("a.form = b.form AND a.name != b.name")).where(near)
+    rarer = F.expr("a.rows < b.rows OR (a.rows = b.rows AND a.name > b.name)")
+    return pairs.where(rarer).select(F.col("a.name").alias("rare_name"), F.col("b.name").alias("common_name"),
+                                     F.col("a.rows").alias("rare_rows"), F.col("b.rows").alias("common_rows")).distinct()
+
+
 def export_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Row, NULL and distinct counts per column, plus one whole-row line per table.
 
@@ -315,3 +346,21 @@ p AS (SELECT normal, number, lag(number, 1, 0) OVER (PARTITION BY normal ORDER B
 SELECT normal, previous + 1 AS first_missing, number - 1 AS last_missing, number - previous - 1 AS missing
 FROM p WHERE number > previous + 1
 """
+
+_TRIMMED = "regexp_replace(replace(Amount, '$', ''), '^\\s+|\\s+$', '', 'g')"
+RECOVER_AMOUNTS_SQL = f"""
+WITH r AS (SELECT DISTINCT 'invoices' AS source, Customer_Name, Invoice_Number, Date, Amount FROM invoices
+           UNION ALL SELECT DISTINCT 'expenses', Customer_Name, NULL, Date, Amount FROM expenses),
+p AS (SELECT *, {PARSE_AMOUNT_SQL_EXPR} AS Parsed, {_TRIMMED} AS t, regexp_full_match({_TRIMMED}, '\\(.*\\)', 's') AS negative FROM r),
+h AS (SELECT *, CASE WHEN negative THEN t[2:-2] ELSE t END AS held FROM p),
+b AS (SELECT *, CASE WHEN regexp_matches(held, '^[A-Z]{{3}}') THEN regexp_replace(held, '^[A-Z]{{3}}\\s*', '')
+                ELSE regexp_replace(held, '\\s*[A-Z]{{3}}$', '') END AS bare FROM h),
+c AS (SELECT *, CASE WHEN regexp_matches(bare, ',[0-9]{{1,2}}$')
+                THEN regexp_replace(regexp_replace(bare, ',[0-9]{{1,2}}$', ''), '[,.]', '', 'g') || '.' || regexp_extract(bare, ',([0-9]{{1,2}})$', 1)
+                ELSE bare END AS pointed FROM b),
+v AS (SELECT source, Customer_Name, Invoice_Number, Date, Amount AS original, Parsed, negative, pointed AS Amount FROM c),
+f AS (SELECT *, {PARSE_AMOUNT_SQL_EXPR} AS value FROM v),
+g AS (SELECT *, CASE WHEN NOT negative THEN value WHEN NOT regexp_matches(Amount, '^\\s*[+-]') THEN -value END AS Recovered FROM f)
+SELECT source, Customer_Name, Invoice_Number, Date, original, Parsed, Recovered FROM g
+WHERE Recovered IS NOT NULL AND Recovered IS DISTINCT FROM Parsed
+"""

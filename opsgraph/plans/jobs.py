@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from opsgraph import schemas, tables
 from opsgraph.operators import cleaning, graph, graph_ops, reports
-from opsgraph.sources import csv, graph_store
+from opsgraph.sources import csv, graph_store, mixed_csv
 
 EXPORTS = ("projects", "invoices", "expenses", "time_entries")
 TOP_CUSTOMERS = ("top_billed_customer", "top_roi_customer")
@@ -183,6 +183,18 @@ def export_cleaning_job(spark: SparkSession, csv_dir: str, out_dir: str) -> Data
     return reduce(DataFrame.unionByName, results)
 
 
+def mixed_export_ingest_job(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Clean the invoice exports in `csv_dir`, whose headers may differ, into one table at `<out_dir>/invoices`.
+
+    Files without a customer or an amount column are listed at `<out_dir>/set_aside` with what they lack.
+    Both tables replace those of earlier runs. Returns the cleaned table as stored.
+    """
+    raw, aside = mixed_csv.read_mixed(spark, csv_dir, schemas.INVOICES, ["Customer_Name", "Amount"])
+    aside.write.mode("overwrite").parquet(f"{out_dir}/set_aside")
+    cleaning.clean_invoices(raw).write.mode("overwrite").parquet(f"{out_dir}/invoices")
+    return spark.read.schema(schemas.CLEAN_INVOICES).parquet(f"{out_dir}/invoices")
+
+
 # DuckDB statements for cross-checking the jobs' count outputs.
 _GRAPH_COUNTS = """
 SELECT 'vertex' AS kind, label AS name, COUNT(*) AS rows FROM {vertices} GROUP BY label

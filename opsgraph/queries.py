@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsgraph import tables
 from opsgraph.operators import (analytics, approx, cleaning, graph, graph_algorithms, graph_ops,
-                                merge, quality, reports, unified)
-from opsgraph.plans import jobs
+                                merge, quality, reports, unified, workforce)
+from opsgraph.plans import jobs, standings
 from opsgraph.session import materialize, run_dir
-from opsgraph.sources import csv, graph_store
+from opsgraph.sources import csv, graph_files, graph_store
 
 HOP_SOURCE = "Customer:Quorvanta Industries"
 
@@ -431,6 +431,23 @@ def merge_invoice_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             _clean(spark, tables_dir, "invoice_updates")), "merged-invoices")
 
 
+def recover_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.recover_amounts(_t(spark, tables_dir, "invoices"), _t(spark, tables_dir, "expenses"))
+
+
+def unbilled_work(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.unbilled_work(_clean(spark, tables_dir, "timesheets"), _clean(spark, tables_dir, "invoice_terms"))
+
+
+def employee_departure_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workforce.employee_departure_impact(*(_clean(spark, tables_dir, n) for n in ("projects", "invoices", "time_entries")))
+
+
+def graph_report_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parts = graph.build_graph(*(_clean(spark, tables_dir, n) for n in ("projects", "invoices", "time_entries")))
+    return graph_ops.graph_report_gaps(parts, _billing(spark, tables_dir), _hours(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- sinks and jobs
 
 def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -461,6 +478,21 @@ def graph_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.graph_refresh_job(spark, tables_dir, f"{base}/graph", f"{base}/graph-refreshed")
 
 
+def graph_import_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = f"{run_dir(spark, 'graph_import_files_job')}/import"
+    vertices, edges = _stored_parts(spark, tables_dir, "graph_import_files_job")
+    graph_files.write_import_files(root, vertices, edges)
+    return graph_files.read_import_files(spark, root)
+
+
+def customer_standings_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = run_dir(spark, "customer_standings_refresh_job")
+    known = {n: _t(spark, tables_dir, n) for n in ("invoices", "time_entries")}
+    batch = {"invoices": _t(spark, tables_dir, "invoice_updates"), "time_entries": _t(spark, tables_dir, "time_entry_updates")}
+    standings.store_totals(known["invoices"], known["time_entries"], f"{base}/totals")
+    return standings.refresh_standings(spark, f"{base}/totals", known, batch, f"{base}/totals-refreshed")
+
+
 def ops_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.ops_report_job(spark, tables_dir, f"{run_dir(spark, 'ops_report_job')}/output")
 
@@ -473,4 +505,8 @@ SELECT NULLIF(trim(cp.Project_Name), '') AS Project_Name, NULLIF(trim(cp.Custome
 FROM cp JOIN ct ON cp.Project_Name = ct.Project_Name AND cp.Customer_Name = ct.Customer_Name
 """
 GRAPH_SINK_SQL = graph.GRAPH_VERTICES_SQL
+GRAPH_IMPORT_FILES_JOB_SQL = graph.GRAPH_VIEWS_SQL + """
+SELECT label AS file, id, NULL AS end_id, name, lat, lon, invoice_number, invoice_date, invoice_amount, NULL AS hours FROM all_vertices
+UNION ALL SELECT type, src, dst, NULL, NULL, NULL, NULL, NULL, NULL, hours FROM edges
+"""
 CUSTOMER_HOP_DISTANCE_SQL = graph_algorithms.hop_distance_sql(HOP_SOURCE)

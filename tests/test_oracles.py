@@ -4,11 +4,11 @@ import pytest
 
 from opsgraph import queries
 from opsgraph.operators import (analytics, cleaning, graph, graph_algorithms, graph_ops, merge, quality,
-                                reports, unified)
-from opsgraph.plans import jobs
+                                reports, unified, workforce)
+from opsgraph.plans import jobs, standings
 from tests import oracle
 
-MODULES = (cleaning, reports, analytics, quality, graph, graph_ops, graph_algorithms, merge, unified, jobs, queries)
+MODULES = (cleaning, reports, analytics, quality, graph, graph_ops, graph_algorithms, merge, unified, workforce, jobs, standings, queries)
 
 
 def statements():
