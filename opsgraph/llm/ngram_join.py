@@ -12,6 +12,8 @@ between different texts is missed, and the result doesn't depend on sampling:
 4. The token-group matrix holds which head shingles the members of a group have in all. A
    document's overlap with that union bounds its overlap with every member. Only groups whose
    bound allows a link are opened, and only for documents that are not in the group already.
+   One link joins two groups, so in the first rounds every group opens only the few that it overlaps
+   most, and there only some members, until that joins few more; then the rest follows.
 
 So a group of thousands of near copies costs a few comparisons for each copy instead of one
 for each pair. Whole sets are made again from the texts, for the compared documents only.
@@ -24,7 +26,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsgraph.llm.shingles import shingle_set
@@ -152,6 +154,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sa
     heads = materialize(rows.join(shared.select("token"), "token"), "shared-heads")
 
     links = _links(docs, classes, _near_leaders(heads, sizes))
+    more, draw = links, 0
+    while more.count() * 200 > links.count():
+        draw += 1
+        more = _links(docs, classes, _opened(heads, sizes, component_roots(links), nearest=4, draw=draw))
+        links = links.unionByName(more)
     links = links.unionByName(_links(docs, classes, _opened(heads, sizes, component_roots(links))))
     roots = materialize(component_roots(links), "near-roots")
     grouped = materialize(
@@ -164,15 +171,15 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sa
             .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _near_leaders(heads: DataFrame, sizes: DataFrame) -> DataFrame:
-    """(a, b): every class with the leaders of its shingles that it may link to.
+def _leaders(id: str, draw: int = 0) -> Column:
+    """Aggregate: the first ids in four orders, each made by flipping other bits of them; every `draw` has its own."""
+    flips = [F.lit(x).cast("long") for x in np.random.default_rng(draw).integers(1 << 42, size=4).tolist()]
+    return F.array_distinct(F.array(*(F.min(F.col(id).bitwiseXOR(x)).bitwiseXOR(x) for x in flips)))
 
-    The leaders of a shingle are the first of its classes in several orders, each made by
-    flipping other bits of their ids.
-    """
-    flips = [0, -1, 0x5555555555, 0x3333333333]
-    leaders = heads.groupBy("token").agg(F.array_distinct(F.array(*(
-        F.min(F.col("id").bitwiseXOR(F.lit(x).cast("long"))).bitwiseXOR(F.lit(x).cast("long")) for x in flips))).alias("leaders"))
+
+def _near_leaders(heads: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(a, b): every class with the leaders of its shingles that it may link to."""
+    leaders = heads.groupBy("token").agg(_leaders("id").alias("leaders"))
     named = lambda c: sizes.select(F.col("id").alias(c), F.col("size").alias(f"size_{c}"))
     return materialize(
         heads.join(leaders, "token").select(F.col("id").alias("a"), F.explode("leaders").alias("b")).where("a != b")
@@ -182,8 +189,13 @@ def _near_leaders(heads: DataFrame, sizes: DataFrame) -> DataFrame:
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "near-leaders")
 
 
-def _opened(heads: DataFrame, sizes: DataFrame, roots: DataFrame) -> DataFrame:
-    """(a, b) in different groups that can still link, by the token-group matrix."""
+def _opened(heads: DataFrame, sizes: DataFrame, roots: DataFrame, nearest: int | None = None,
+            draw: int = 0) -> DataFrame:
+    """(a, b) in different groups that can still link, by the token-group matrix.
+
+    With `nearest`, every group opens only that many times, where a class of it overlaps another group most, and
+    each of these classes meets only as many members, those that lead most of the shingles they share. Each `draw` makes other members lead.
+    """
     roots = materialize(roots.withColumnRenamed("key", "id"), "leader-groups")
     grouped = materialize(
         heads.join(sizes, "id").join(checked_broadcast(roots, roots.count()), "id", "left")
@@ -194,13 +206,23 @@ def _opened(heads: DataFrame, sizes: DataFrame, roots: DataFrame) -> DataFrame:
     matrix = asking.groupBy("token", F.col("group").alias("other")).agg(
         F.min("size").alias("least"), F.max("size").alias("most"))
     size, low, high = F.col("size"), F.ceil(F.col("size") * PERCENT / 100), F.floor(F.col("size") * 100 / PERCENT)
-    met = materialize(
-        asking.join(matrix, "token").where("other < group").groupBy("id", "size", "other")
+    met = (
+        asking.join(matrix, "token").where("other < group").groupBy("id", "size", "group", "other")
         .agg(F.count("*").alias("n"), F.min("least").alias("least"), F.max("most").alias("most"))
         .where((F.col("least") <= high) & (F.col("most") >= low))
-        .where(_may_link_group(F.col("n"), size, F.greatest("least", low), F.least("most", high))).select("id", "other"), "open-groups")
-    members = asking.select("token", F.col("group").alias("other"), F.col("id").alias("b"), F.col("size").alias("size_b"))
-    return materialize(
-        asking.select("id", "token", "size").join(checked_broadcast(met, met.count()), "id")
-        .join(members, ["token", "other"]).groupBy("id", "size", "b", "size_b").agg(F.count("*").alias("n"))
-        .where(_may_link(F.col("n"), size, F.col("size_b"))).select(F.col("id").alias("a"), "b"), "open-pairs")
+        .where(_may_link_group(F.col("n"), size, F.greatest("least", low), F.least("most", high))))
+    if nearest:
+        closest = Window.partitionBy("group").orderBy(F.desc("n"), "id", "other")
+        met = met.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= nearest)
+    met = materialize(met.select("id", "other"), "open-groups")
+    members = asking.select("token", F.col("group").alias("other"), F.col("id").alias("b"))
+    if nearest:
+        members = members.groupBy("token", "other").agg(_leaders("b", draw).alias("b")).withColumn("b", F.explode("b"))
+    pairs = (asking.select("id", "token", "size").join(checked_broadcast(met, met.count()), "id")
+             .join(members, ["token", "other"]).groupBy("id", "size", "b").agg(F.count("*").alias("n")))
+    if nearest:
+        best = Window.partitionBy("id").orderBy(F.desc("n"), "b")
+        pairs = pairs.withColumn("place", F.row_number().over(best)).where(F.col("place") <= nearest)
+    else:
+        pairs = pairs.join(sizes.select(F.col("id").alias("b"), F.col("size").alias("size_b")), "b").where(_may_link(F.col("n"), size, F.col("size_b")))
+    return materialize(pairs.select(F.col("id").alias("a"), "b"), "open-pairs")
