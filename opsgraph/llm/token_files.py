@@ -32,26 +32,50 @@ BATCH_BYTES = 8 << 20
 
 
 class WordTokenizer:
-    """Encodes texts word by word, remembering the ids of words already seen.
+    """Encodes texts word by word, remembering the ids of words and of their pieces.
 
-    Right for tokenizers that never join characters across white space, as those that drop it;
-    then the ids of a text are those of its words in a row.
+    Right for tokenizers that drop white space and join nothing across it; then the ids of a
+    text are those of its words in a row. New words are normalised and cut by the tokenizer's
+    own steps. Many differ only in case or punctuation, so few pieces are new, and the model
+    encodes each once. Texts that spell an added token go through whole, as do those with one
+    of the four control characters that split() alone takes for white space.
     """
 
     def __init__(self, path: str, remembered: int = 1_000_000) -> None:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.whole = [*"\x1c\x1d\x1e\x1f", *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
+        self.id_bytes = [struct.pack("<I", i) for i in range(self.tokenizer.get_vocab_size())]
         self.remembered = remembered
-        self.ids: dict[bytes, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        words = text.encode().split()
-        new = list({w for w in words if w not in self.ids})
-        if len(self.ids) + len(new) > self.remembered:
-            self.ids, new = {}, list(set(words))
-        found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        self.ids.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(new, found, strict=True))
-        return b"".join([self.ids[w] for w in words])
+        if any(part in text for part in self.whole):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        words = text.split()
+        found = list(map(self.words.get, words))
+        if None in found:
+            new = {w for w, ids in zip(words, found, strict=True) if ids is None}
+            if len(self.words) + len(new) > self.remembered:
+                self.words, new = {}, set(words)
+            self._learn(list(new))
+            found = map(self.words.__getitem__, words)
+        return b"".join(found)
+
+    def _learn(self, new: list[str]) -> None:
+        line = self.tokenizer.normalizer.normalize_str(" ".join(new))
+        ends = np.cumsum([len(word) + 1 for word in line.split(" ")])
+        found = self.tokenizer.pre_tokenizer.pre_tokenize_str(line)
+        pieces = [piece for piece, _ in found]
+        if len(self.pieces) > self.remembered:
+            self.pieces = {}
+        for piece in set(pieces).difference(self.pieces):
+            self.pieces[piece] = b"".join([self.id_bytes[t.id] for t in self.model.tokenize(piece)])
+        packed = list(map(self.pieces.__getitem__, pieces))
+        cuts = np.searchsorted([start for _, (start, _) in found], ends).tolist()
+        self.words.update((w, b"".join(packed[i:j])) for w, i, j in zip(new, [0, *cuts], cuts, strict=False))
 
 
 @lru_cache(maxsize=1)

@@ -109,6 +109,17 @@ def test_mix_meets_targets(docs):
     assert [r.finish for r in stream] == sorted(r.finish for r in stream) and len(stream) == sum(r.copies for r in got)
 
 
+def test_words_encode_like_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, rng = token_files.WordTokenizer(path, remembered=50), np.random.default_rng(2)
+    parts = ["a", "B", "\u00e9", "e\u0301", "\u0301", " ", "\n", "\u00a0", "\u3000", "\0", "\x1c", "\x85", "\u03a3", "\u0130",
+             "\u00df", "'s", "'S", "'ll", "1", "23", "!", "?!", "\u4e2d\u6587", "\U0001f600", "\u200d", "<|endoftext|>", "<|"]
+    for size in rng.integers(0, 15, 3000):
+        text = "".join(rng.choice(parts, size))
+        whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text) == np.array(whole, "<u4").tobytes(), repr(text)
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
