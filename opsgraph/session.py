@@ -24,6 +24,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Spark's own setting: shuffle files go when the query that wrote them has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str | None = None, app_name: str = "opsgraph",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
@@ -67,10 +71,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     Later plans start from the stored files, so they stay short, and a lost executor
     costs only a reread. Compressed columns take far less room than checkpointed rows.
+    Nobody needs the shuffle files once the table is stored, so executors delete them then;
+    jobs of many steps would otherwise fill their disks.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, cleanup = run_dir(spark, name), spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, cleanup)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def checked_broadcast(df: DataFrame, rows: int, max_rows: int = 500_000) -> DataFrame:
