@@ -126,8 +126,10 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
 
     found = materialize(rows.mapInArrow(cut, ANCHORS.format(rows.schema["doc_id"].dataType.simpleString())), "text-anchors")
     anchors = materialize(found.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-anchors")
-    windows = (found.join(checked_broadcast(anchors, anchors.count()), "digest")
-               .select("row", "digest", "at", F.posexplode(F.arrays_zip("windows", "again")).alias("inside", "w"))
+    # stored, as its windows are read twice and the join may shuffle those of every text
+    anchored = materialize(found.join(checked_broadcast(anchors, anchors.count()), "digest")
+                           .select("row", "digest", "at", "windows", "again"), "anchored-windows")
+    windows = (anchored.select("row", "digest", "at", F.posexplode(F.arrays_zip("windows", "again")).alias("inside", "w"))
                .select("row", (F.col("at") + F.col("inside")).alias("at"), "inside", "w.again",
                        F.xxhash64("digest", "w.windows").alias("window")))
     first = materialize(windows.groupBy("window").agg(F.min("row").alias("first"), F.count("*").alias("n"))
