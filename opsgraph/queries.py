@@ -415,7 +415,7 @@ def hours_and_billing_by_period(spark: SparkSession, tables_dir: str) -> DataFra
 def project_backup_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = _graph(spark, tables_dir)
     return graph_ops.project_backup_staff(materialize(parts.owns, "owns"), materialize(parts.worked_on, "worked-on"),
-                                          worked_for_hours(spark, tables_dir))
+                                          materialize(worked_for_hours(spark, tables_dir), "worked-for"))
 
 
 def invoice_aging(spark: SparkSession, tables_dir: str) -> DataFrame:

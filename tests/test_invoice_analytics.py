@@ -76,3 +76,34 @@ def test_backup_staff_never_worked_on_the_project(spark):
                                    ("e4", "B", 3.0)], "employee_name string, customer_name string, Total_Hours double")
     got = sorted(map(tuple, graph_ops.project_backup_staff(owns, worked_on, hours).collect()))
     assert got == [("P", 1, "e3", 7.0), ("P", 2, "e4", 7.0), ("Q", 1, "e4", 10.0), ("Q", 2, "e1", 9.0), ("Q", 3, "e2", 8.0)]
+
+
+def rows_made(df):
+    """The most rows that one step of the plan that ran for `df` put out."""
+    def steps(plan):
+        yield plan
+        if plan.nodeName().startswith("Adaptive"):
+            yield from steps(plan.executedPlan())
+        elif "QueryStage" in plan.nodeName():
+            yield from steps(plan.plan())
+        children = plan.children()
+        for i in range(children.size()):
+            yield from steps(children.apply(i))
+
+    counts = [plan.metrics().get("numOutputRows") for plan in steps(df._jdf.queryExecution().executedPlan())]
+    return max(found.get().value() for found in counts if found.isDefined())
+
+
+def test_backup_staff_of_an_owner_with_many_partners(spark):
+    n = 150
+    owns = spark.createDataFrame([(c, f"P{i}") for i in range(n) for c in ("Big", f"C{i}")], "customer_name string, project_name string")
+    worked_on = spark.createDataFrame([(f"e{i:03}", f"P{i}") for i in range(n)] + [("e149", "P0")], "employee_name string, project_name string")
+    hours = spark.createDataFrame([(f"e{i:03}", "Big", float(i)) for i in range(n)] + [(f"e{i:03}", f"C{i}", 500.0) for i in range(n)]
+                                  + [("new", "C7", 148.5), ("less", "C7", -1.0)], "employee_name string, customer_name string, Total_Hours double")
+    got = graph_ops.project_backup_staff(owns, worked_on, hours)
+    found = {(r[0], r[1]): (r[2], r[3]) for r in got.collect()}
+    assert len(found) == 3 * n
+    assert [found["P0", r] for r in (1, 2, 3)] == [("e148", 148.0), ("e147", 147.0), ("e146", 146.0)]
+    assert [found["P7", r] for r in (1, 2, 3)] == [("e149", 149.0), ("new", 148.5), ("e148", 148.0)]
+    assert [found["P149", r] for r in (1, 2, 3)] == [("e148", 148.0), ("e147", 147.0), ("e146", 146.0)]
+    assert rows_made(got) < n * n / 4  # the staff of the large owner doesn't meet each of its partners
