@@ -127,6 +127,15 @@ def dangling_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .unionByName(edges.join(ids.withColumnRenamed("id", "dst"), "dst", "left_anti")))
 
 
+def missing_ends(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each id at an end of an edge that is not a vertex id, once.
+
+    The ends are reduced to distinct ids first, so the edges themselves are never shuffled.
+    """
+    return (edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+            .join(vertices.select("id"), "id", "left_anti"))
+
+
 # ---------------------------------------------------------------- reports
 
 def vertex_degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from opsgraph import schemas, tables
 from opsgraph.operators import cleaning, graph, graph_ops, reports
+from opsgraph.session import materialize
 from opsgraph.sources import csv, graph_store, mixed_csv
 
 EXPORTS = ("projects", "invoices", "expenses", "time_entries")
@@ -48,9 +49,10 @@ def store_graph_checked(spark: SparkSession, root: str, parts: graph.GraphParts)
 def _check_and_count(spark: SparkSession, root: str) -> DataFrame:
     vertices = graph_store.read_vertices(spark, root)
     edges = graph_store.read_edges(spark, root)
-    broken = graph_ops.dangling_edges(vertices, edges)
-    if not broken.isEmpty():
-        row = broken.first()
+    missing = graph_ops.missing_ends(vertices, edges).first()
+    if missing:
+        end = F.lit(missing["id"])
+        row = edges.where(F.col("src").eqNullSafe(end) | F.col("dst").eqNullSafe(end)).first()
         raise MissingEndError(f"stored edge {row['src']} -> {row['dst']} ({row['type']}) lacks an end")
     return graph_store.graph_counts(vertices, edges)
 
@@ -125,7 +127,8 @@ def csv_report_job(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame
 def _write_reports(spark: SparkSession, clean: dict[str, DataFrame], out_dir: str,
                    companies: DataFrame | None = None, links: DataFrame | None = None) -> DataFrame:
     """Write the reports, top customers and graph of the cleaned exports; (output, rows)."""
-    hours_report = reports.project_hours(clean["projects"], clean["time_entries"])
+    # Two reports are written from it, so the join runs once.
+    hours_report = materialize(reports.project_hours(clean["projects"], clean["time_entries"]), "project-hours")
     csv_outputs = {
         "task_management": clean["projects"],
         "hours_per_project_per_employee": hours_report,

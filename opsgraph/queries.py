@@ -41,6 +41,12 @@ def _graph(spark, d) -> graph.GraphParts:
                              _t(spark, d, "company_links"))
 
 
+def _stored_clean_graph(spark, d) -> graph.GraphParts:
+    """_graph for queries that need most of its tables: the exports are cleaned once and stored."""
+    clean = (materialize(_clean(spark, d, n), f"clean-{n}") for n in ("projects", "invoices", "time_entries"))
+    return graph.build_graph(*clean, _t(spark, d, "companies"), _t(spark, d, "company_links"))
+
+
 # ---------------------------------------------------------------- cleaning
 
 def dedup_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,7 +339,7 @@ def graph_upsert_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stored_graph(spark, tables_dir, name):
     root = f"{run_dir(spark, name)}/graph"
-    parts = _graph(spark, tables_dir)
+    parts = _stored_clean_graph(spark, tables_dir)
     graph_store.write_graph(root, parts.vertices(), parts.edges(), parts.rejects)
     return root
 
@@ -453,7 +459,7 @@ def graph_report_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the hours-per-project report twice to one folder and read it back."""
     path = f"{run_dir(spark, 'csv_sink')}/hours_per_project_per_employee"
-    report = project_hours(spark, tables_dir)
+    report = materialize(project_hours(spark, tables_dir), "project-hours")
     csv.write_report(report, path)
     csv.write_report(report, path)
     return csv.read_report(spark, path, report.schema)
@@ -461,9 +467,10 @@ def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def graph_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = f"{run_dir(spark, 'graph_sink')}/graph"
-    parts = _graph(spark, tables_dir)
-    graph_store.write_graph(root, parts.vertices(), parts.edges())
-    graph_store.write_graph(root, parts.vertices(), parts.edges())
+    parts = _stored_clean_graph(spark, tables_dir)
+    vertices, edges = materialize(parts.vertices(), "vertices"), materialize(parts.edges(), "edges")
+    graph_store.write_graph(root, vertices, edges)
+    graph_store.write_graph(root, vertices, edges)
     return graph_store.read_vertices(spark, root)
 
 

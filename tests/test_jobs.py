@@ -1,5 +1,7 @@
 from pyspark.sql import functions as F
 
+from opsgraph import queries
+from opsgraph.operators import graph_ops
 from opsgraph.plans import jobs
 from opsgraph.sources import graph_store
 
@@ -77,3 +79,16 @@ def test_reports_from_csv_exports(spark, tmp_path, capsys):
         assert {tuple(r) for r in jobs.csv_report_job(spark, str(tmp_path), str(tmp_path / "out")).collect()} == want
     main(["ops-report", "--csv", str(tmp_path), "--out", str(tmp_path / "out")])
     assert "B, Inc" in capsys.readouterr().out
+
+
+def test_stored_graph_reads_each_export_once(spark, data_root):
+    parts = queries._stored_clean_graph(spark, f"{data_root}/sf0.001")
+    read = {path.split("/")[-1] for df in (parts.vertices(), parts.edges(), parts.rejects) for path in df.inputFiles()}
+    assert "companies.parquet" in read
+    assert not read & {"projects.parquet", "invoices.parquet", "time_entries.parquet"}
+
+
+def test_missing_ends(spark):
+    vertices = spark.createDataFrame([("a",), ("b",)], "id string")
+    edges = spark.createDataFrame([("a", "b"), ("a", "x"), ("x", "b"), (None, "a")], "src string, dst string")
+    assert {r["id"] for r in graph_ops.missing_ends(vertices, edges).collect()} == {"x", None}
