@@ -1,220 +1,311 @@
 """Language-model scores of documents by online logistic context mixing.
 
-The model predicts words bit by bit. For every bit, several predictors look up how often it was
-0 or 1 after their context, the last 1 to 6 bytes of the word, hashed to a slot of a table. Their
-predictions are mixed in the logistic domain with weights that a gate chooses by how much the
-longest context has seen; the weights are learned online, in small steps, each word being left out
-of the counts when it is predicted. That spells words never seen. Words seen in training mostly
-count by their frequency, in all texts and in those of each topic (such as a language); which of
-these frequencies to trust adapts to the document, word by word.
-
-The counts come from all training words. Since the contexts lie within words, each distinct word
-is predicted once, however often it occurs, and documents gather their words' scores by a join.
+The model predicts a text word by word, each word by a few yes-or-no decisions: the turns on the way
+to the word in a Huffman tree of the commonest words. Other words are spelled, each letter by the
+turns in a tree of letters. For every turn, several predictors look up how often it was taken after
+their context, which is hashed to a slot of a table: nothing, the word before, the two words before
+and others; for letters, the last 1 to 6 letters of the word. Their predictions are mixed in the
+logistic domain with weights that are learned online: every document starts with the weights learned
+from all training texts and, in the order of its text, corrects them by the errors made so far.
+
+Training is online too. Each task predicts its texts by what it has counted before and corrects the
+weights, then counts them. The counts of all tasks are added up and their weights averaged.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsgraph.llm.text import share_of_hash
 from opsgraph.session import materialize
 
-ORDERS = (1, 2, 3, 4, 6)  # bytes of context
+VOCABULARY = 1 << 17  # commonest words, which needn't be spelled
+PREDICTORS = 4
+ORDERS = (1, 2, 3, 5)  # letters of context, for each predictor
+MARKERS = 32  # commonest words; the last of them tells the language
 TABLE_BITS = 20
-SLOTS = len(ORDERS) << TABLE_BITS
-END = 32  # ends a word; an empty word ends the document
-GATES = 12
-DISCOUNT = 0.75  # taken off each seen word's count, for words never seen
-TOPICS = 8
-_BLOCK_BYTES, _PIECE = 1 << 18, 1 << 14  # of letters whose contexts, and whose bits, are held at once
-
-
-def bits_of(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(word's index, bit, slots of its contexts) for the bits of all words and their ends, in pieces."""
-    first = size = 0
-    for i, word in enumerate(words):
-        size += len(word) + 1
-        if size > _BLOCK_BYTES or i == len(words) - 1:
-            yield from _bits_of_block(words[first:i + 1], first)
-            first, size = i + 1, 0
-
-
-def _bits_of_block(words: list[bytes], first: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    letters = np.frombuffer(b"".join(w + b" " for w in words), np.uint8).astype(np.uint64)
-    lengths = np.fromiter((len(w) + 1 for w in words), np.int64, len(words))
-    starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
-    place, index = np.arange(len(letters)) - starts, np.repeat(np.arange(len(words)), lengths) + first
-    step = np.uint64(0x9E3779B97F4A7C15)
-    hashes = []
-    for order in ORDERS:
-        context = np.zeros(len(letters), np.uint64)
-        for back in range(order, 0, -1):
-            before = np.where(place >= back, np.roll(letters, back) + np.uint64(1), np.uint64(0))
-            context = (context + before) * step
-        hashes.append(context)
-    shifts = np.arange(7, -1, -1, dtype=np.uint64)
-    for at in range(0, len(letters), _PIECE):
-        some = letters[at:at + _PIECE, None]
-        bits = (some >> shifts) & np.uint64(1)
-        nodes = ((some | np.uint64(256)) >> (shifts + np.uint64(1))) * step
-        slots = np.empty((len(ORDERS), bits.size), np.int64)
-        for k, context in enumerate(hashes):
-            mixed = context[at:at + _PIECE, None]
-            mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + nodes
-            mixed = ((mixed ^ (mixed >> np.uint64(32))) * step) >> np.uint64(64 - TABLE_BITS)
-            slots[k] = mixed.ravel().astype(np.int64) + (k << TABLE_BITS)
-        yield np.repeat(index[at:at + _PIECE], 8), bits.ravel().astype(np.int8), slots
-
-
-@dataclass
+SLOTS = 1 << TABLE_BITS
+GATES = 6  # weights differ for words and letters, and by how much of the context was seen
+RATE, BLOCK = 0.01, 32  # step of learning; words or letters before the first correction of the weights
+PRIOR = 1  # turns of both kinds that every slot starts with
+_SCALE = 12  # stored predictions for a unit in the logistic domain
+_CHUNK = 1 << 19  # bytes of text predicted at once
+_PIECES = 256  # that the tables are cut into to add them up
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _slot(*keys: np.ndarray) -> np.ndarray:
+    """A slot for each row of the keys."""
+    mixed = np.zeros(len(keys[0]), np.uint64)
+    for key in keys:
+        mixed = (mixed + key.astype(np.uint64) + np.uint64(1)) * _STEP
+        mixed ^= mixed >> np.uint64(32)
+    return ((mixed * _STEP) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+
+
+def _huffman(weights: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(leaf, node, turn) of all turns from the root to each leaf, in this order."""
+    heap = [(w, i) for i, w in enumerate(weights)]
+    heapq.heapify(heap)
+    parent, side, new = np.zeros(2 * len(weights), np.int64), np.zeros(2 * len(weights), np.int8), len(weights)
+    while len(heap) > 1:
+        (a, left), (b, right) = heapq.heappop(heap), heap[0]
+        parent[[left, right]], side[right] = new, 1
+        heapq.heapreplace(heap, (a + b, new))
+        new += 1
+    leaf = at = np.arange(len(weights))
+    turns = []
+    while len(at := at[going := at != new - 1]):
+        leaf = leaf[going]
+        turns.append((leaf, parent[at] - len(weights), side[at]))
+        at = parent[at]
+    leaf, node, turn = (np.concatenate(t[::-1]) for t in zip(*turns, strict=True))
+    order = np.argsort(leaf, kind="stable")
+    return leaf[order], node[order], turn[order]
+
+
+class Vocabulary:
+    """The commonest words with their counts, and the turns that lead to words and letters.
+
+    Symbols are the words by their place, then the sign that a word is spelled, then all bytes. A
+    space ends a spelled word; the empty word ends a document.
+    """
+
+    def __init__(self, counts: dict[bytes, int], total: int) -> None:
+        self.words = pa.array(list(counts), pa.binary())
+        self.counts = np.array(list(counts.values()), np.int64)
+        self.spelled = len(counts)
+        letters = np.bincount(np.frombuffer(b" ".join([*counts, b""]), np.uint8), minlength=256) + 1
+        words = _huffman([*counts.values(), max(total - int(self.counts.sum()), 1)])
+        spelling = _huffman(letters.tolist())
+        symbol = np.r_[words[0], spelling[0] + self.spelled + 1]
+        self.nodes = np.r_[words[1], spelling[1] + self.spelled]
+        self.turns = np.r_[words[2], spelling[2]]
+        self.sizes = np.bincount(symbol, minlength=self.spelled + 257)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+
+class Texts:
+    """Some texts as words and symbols. `doc` is each word's text, `known` its place in the vocabulary or -1."""
+
+    def __init__(self, texts: pa.Array, vocabulary: Vocabulary) -> None:
+        split = split_words(texts)
+        self.count, self.words = len(texts), split.flatten()
+        self.doc = np.repeat(np.arange(self.count), pc.list_value_length(split).to_numpy(zero_copy_only=False))
+        self.known = pc.fill_null(pc.index_in(self.words, vocabulary.words), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        self.lengths = pc.binary_length(self.words).to_numpy(zero_copy_only=False).astype(np.int64)
+        self._spell(vocabulary)
+
+    def _spell(self, vocabulary: Vocabulary) -> None:
+        rare = np.flatnonzero(self.known < 0)
+        letters = np.frombuffer(b" ".join([*self.words.take(pa.array(rare)).to_pylist(), b""]), np.uint8).astype(np.int64)
+        sizes = np.ones(len(self.doc), np.int64)
+        sizes[rare] += self.lengths[rare] + 1
+        first = np.cumsum(sizes) - sizes
+        is_letter = np.ones(int(sizes.sum()), bool)
+        is_letter[first] = False
+        self.symbols, self.contexts = np.empty(len(is_letter), np.int64), np.empty((PREDICTORS, len(is_letter)), np.int64)
+        self.symbols[first] = np.where(self.known < 0, vocabulary.spelled, self.known)
+        self.symbols[is_letter] = letters + vocabulary.spelled + 1
+        self.contexts[:, first] = self._words_before()
+        self.contexts[:, is_letter] = self._letters_before(letters, self.lengths[rare] + 1)
+        doc = np.repeat(self.doc, sizes)
+        place = np.arange(len(doc)) - np.searchsorted(doc, np.arange(self.count))[doc]
+        block = np.log2(place / BLOCK + 1).astype(np.int8)
+        order = np.argsort(block, kind="stable")
+        self.symbols, self.contexts, self.symbol_doc = self.symbols[order], self.contexts[:, order], doc[order]
+        self.blocks = np.cumsum(np.bincount(block)) if len(block) else block
+
+    def _words_before(self) -> np.ndarray:
+        """Each word's contexts. Of a rare word only the ending counts."""
+        letters, ends = self._letters()
+        ending = np.where(self.lengths > 1, letters.take(ends - 2, mode="clip") * 256, 0) + np.where(
+            self.lengths > 0, letters.take(ends - 1, mode="clip"), 0)
+        word = np.where(self.known < 0, -2 - ending, self.known)
+        place = np.arange(len(word))
+        start = np.searchsorted(self.doc, np.arange(self.count))[self.doc]
+        marker = np.maximum.accumulate(np.where((self.known >= 0) & (self.known < MARKERS) & (self.lengths > 0), place, -1))
+        before = lambda key, at: np.where(at >= start, key.take(at, mode="clip"), -1)
+        last, second = before(word, place - 1), before(word, place - 2)
+        return np.stack([_slot(before(word, np.r_[-1, marker[:-1]][:len(word)])), _slot(last), _slot(last, second),
+                         _slot(before(ending, place - 1), before(ending, place - 2))])
+
+    def _letters(self) -> tuple[np.ndarray, np.ndarray]:
+        """The letters of all words, and where each word ends."""
+        _, offsets, data = self.words.buffers()
+        ends = np.frombuffer(offsets, np.int32)[self.words.offset + 1:][:len(self.words)].astype(np.int64)
+        return np.frombuffer(data or b"\0", np.uint8).astype(np.int64), ends
+
+    @staticmethod
+    def _letters_before(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        place = np.arange(len(letters)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        before = [np.where(place >= back, np.roll(letters, back), 0) for back in range(1, max(ORDERS) + 1)]
+        for i in range(1, len(before)):
+            before[i] = (before[i] << (8 * i)) + before[i - 1]
+        return np.stack([_slot(before[order - 1]) for order in ORDERS])
+
+
 class ContextMixer:
-    """Counts of zeros and ones in each slot, and mixing weights for each gate."""
+    """Each predictor's table of predictions in the logistic domain, and the mixing weights of each gate."""
 
-    zeros: np.ndarray
-    ones: np.ndarray
-    weights: np.ndarray
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary = vocabulary
+        self.tables = np.zeros((PREDICTORS, SLOTS), np.int8)
+        self.weights = np.full((PREDICTORS, GATES), 0.3, np.float32)
 
-    def _inputs(self, slots: np.ndarray, less: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Stretched predictions (and a constant) for each bit, and its gate.
+    def log10(self, texts: Texts, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The log10 probability of each text, and the weights that each text ended with.
 
-        `less` has the bits of words that are left out of their own counts.
+        All texts advance together, a block at a time. Their turns are added to `counts`.
         """
-        zeros, ones = self.zeros[slots], self.ones[slots]
-        if less is not None:
-            zeros, ones = np.maximum(zeros - (1 - less), 0), np.maximum(ones - less, 0)
-        inputs = np.log((ones + 0.02) / (zeros + 0.02))
-        gate = np.minimum(np.log2(1 + zeros[-1] + ones[-1]).astype(np.int64), GATES - 1)
-        return np.vstack([inputs, np.full(inputs.shape[1], 0.3)]), gate
-
-    def learn(self, words: list[bytes], rate: float = 0.002, step: int = 64) -> None:
-        """Adapts the weights online to the bits of `words`, in their order."""
-        for _, bits, slots in bits_of(words):
-            inputs, gate = self._inputs(slots, bits)
-            for at in range(0, len(bits), step):
-                x, g = inputs[:, at:at + step], gate[at:at + step]
-                p = 1 / (1 + np.exp(-np.clip((self.weights[g].T * x).sum(0), -30, 30)))
-                np.add.at(self.weights, g, (rate * (bits[at:at + step] - p) * x).T)
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word with its end."""
-        cost = np.zeros(len(words))
-        for index, bits, slots in bits_of(words):
-            inputs, gate = self._inputs(slots)
-            mixed = np.clip((self.weights[gate].T * inputs).sum(0), -30, 30)
-            cost[index[0]:index[-1] + 1] += np.bincount(
-                index - index[0], np.logaddexp(0, np.where(bits == 1, -mixed, mixed)))
-        return -cost / math.log(10)
-
-
-def words_in(docs: DataFrame, text: str, columns: list[str], once: tuple[str, ...] = ()) -> DataFrame:
-    """`columns` of `docs` with each distinct word of the row's text and its count k.
-
-    A-Z are lower-cased. The empty word, once in every row, stands for the document's end; only
-    there are the columns `once` filled, so that they cost little in a shuffle.
-    """
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, start = self.vocabulary, 0
+        weights, cost = np.tile(self.weights, texts.count), np.zeros(texts.count)
+        for block, stop in enumerate(texts.blocks):
+            symbols, doc = texts.symbols[start:stop], texts.symbol_doc[start:stop]
+            sizes = known.sizes[symbols]
+            of = np.repeat(np.arange(len(symbols)), sizes)
+            turn = (known.starts[symbols] - np.cumsum(sizes) + sizes).take(of) + np.arange(len(of))
+            node, taken, doc = known.nodes.take(turn), known.turns.take(turn), doc.take(of)
+            inputs = np.empty((PREDICTORS, len(turn)), np.int8)
+            for k in range(PREDICTORS):
+                slots = (texts.contexts[k, start:stop].take(of) + node) & (SLOTS - 1)
+                inputs[k] = self.tables[k].take(slots)
+                if counts is not None:
+                    np.add.at(counts[k], 2 * slots + taken, np.ones(len(slots), np.uint32))
+            gate = doc * GATES + (node >= known.spelled) * 3 + (inputs[1] != 0) + (inputs[2] != 0)
+            x, away = inputs * np.float32(1 / _SCALE), 1 - 2 * taken.astype(np.float32)
+            mixed = sum(weights[k].take(gate) * x[k] for k in range(PREDICTORS))
+            odds = np.exp(np.clip(mixed * away, -30, 30))
+            cost += np.bincount(doc, np.log1p(odds), texts.count)
+            error = away * odds / (1 + odds) * np.float32(-RATE / 2 ** block)
+            for k in range(PREDICTORS):
+                weights[k] += np.bincount(gate, error * x[k], weights.shape[1])
+            start = stop
+        return -cost / math.log(10), weights.reshape(PREDICTORS, texts.count, GATES)
+
+
+def predictions(counts: np.ndarray) -> np.ndarray:
+    """Stored predictions by the `counts` of both turns in each slot."""
+    some = counts.reshape(-1, 2).astype(np.float32) + np.float32(PRIOR)
+    return np.clip(np.rint(np.log(some[:, 1] / some[:, 0]) * _SCALE), -127, 127).astype(np.int8)
+
+
+def split_words(texts: pa.Array) -> pa.Array:
+    """The words of each text, A-Z lower-cased, and an empty one that stands for its end. NULL is an empty text."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    ended = pc.binary_join_element_wise(trimmed, "", " ")
+    split = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), "", ended))
+    return split.cast(pa.list_(pa.binary()))
+
+
+def chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows in order, with about half a megabyte of text at a time."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes + 1) // _CHUNK, prepend=0))
+        for start, stop in zip([0, *cuts], [*cuts, len(sizes)], strict=True):
+            if start < stop:
+                yield batch.slice(start, stop - start)
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(word, c): how often each word occurs in the column text; the empty word ends a text."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(text).to_pylist()
-            for at in range(0, len(texts), 200):
-                found = [Counter((t or "").encode().lower().split()) for t in texts[at:at + 200]]
-                for counts in found:
-                    counts[b""] = 1
-                sizes = [len(c) for c in found]
-                row, last = np.repeat(np.arange(at, at + len(found)), sizes), np.zeros(sum(sizes), bool)
-                last[np.cumsum(sizes) - 1] = True  # where the empty word is
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).take(pa.array(row, mask=~last if c in once else None)) for c in columns),
-                     pa.array([w for c in found for w in c], pa.binary()),
-                     pa.array([n for c in found for n in c.values()], pa.int64())], [*columns, "word", "k"])
-
-    kept = docs.select(*columns, text)
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name in columns)
-    return kept.mapInArrow(counted, f"{types}, word binary, k long")
-
-
-def train(words: DataFrame, sample: int = 20_000) -> ContextMixer:
-    """A mixer whose tables count all of `words` (word, c), c times each.
-
-    The mixing weights are learned from about `sample` words, drawn in proportion to c.
-    """
-    def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        zeros, ones = np.zeros(SLOTS, np.float32), np.zeros(SLOTS, np.float32)
-        for frame in frames:
-            found, times = frame["word"].tolist(), frame["c"].to_numpy(float)
-            for index, bits, slots in bits_of(found):
-                weight = times[index]
-                for k, row in enumerate(slots - (np.arange(len(ORDERS)) << TABLE_BITS)[:, None]):
-                    here = slice(k << TABLE_BITS, (k + 1) << TABLE_BITS)
-                    ones[here] += np.bincount(row, weight * bits, 1 << TABLE_BITS)
-                    zeros[here] += np.bincount(row, weight * (1 - bits), 1 << TABLE_BITS)
-        used = np.flatnonzero(zeros + ones)
-        yield pd.DataFrame({"slot": used.astype(np.int32), "zeros": zeros[used], "ones": ones[used]})
-
-    known = words.where("c > 0").select("word", "c")
-    table = known.mapInPandas(counted, "slot int, zeros float, ones float").groupBy("slot").agg(
-        F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")).toArrow().to_pandas()
-    mixer = ContextMixer(np.zeros(SLOTS, np.float32), np.zeros(SLOTS, np.float32), np.full((GATES, len(ORDERS) + 1), 0.3))
-    mixer.zeros[table["slot"]], mixer.ones[table["slot"]] = table["zeros"], table["ones"]
-    total = known.agg(F.sum("c")).first()[0] or 1
-    drawn = F.floor(F.col("c") * sample / total + share_of_hash("word"))  # its mean is the word's share of the sample
-    picked = known.withColumn("times", drawn).where("times > 0").select("word", "times").toArrow().to_pandas().sort_values("word")
-    stream = np.random.default_rng(0).permutation(np.repeat(picked["word"].to_numpy(object), picked["times"]))
-    mixer.learn([bytes(w) for w in stream])
+            for at in range(0, batch.num_rows, 5000):
+                found = pc.value_counts(split_words(batch.column("text").slice(at, 5000)).flatten())
+                yield pa.RecordBatch.from_arrays([found.field(0), found.field(1)], ["word", "c"])
+
+    return docs.select("text").mapInArrow(count, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
+
+
+def train(docs: DataFrame, vocabulary: Vocabulary) -> ContextMixer:
+    """A mixer that has counted, and learned its weights from, the whole column text of `docs`."""
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixer, counts = ContextMixer(vocabulary), np.zeros((PREDICTORS, 2 * SLOTS), np.uint32)
+        done = looked_up = 0
+        for chunk in chunks(batches):
+            _, weights = mixer.log10(Texts(chunk.column("text"), vocabulary), counts)
+            mixer.weights = weights.mean(1)
+            done += chunk.num_rows
+            if done > 1.5 * looked_up:
+                mixer.tables, looked_up = predictions(counts).reshape(mixer.tables.shape), done
+        if done:
+            pieces = [p.tobytes() for p in np.split(counts.ravel(), _PIECES)]
+            yield pa.RecordBatch.from_pydict({
+                "piece": pa.array(range(-1, _PIECES), pa.int32()), "n": pa.array([done] * (_PIECES + 1), pa.int64()),
+                "data": pa.array([mixer.weights.astype(np.float64).tobytes(), *pieces], pa.binary())})
+
+    def add(parts: pa.Table) -> pa.Table:
+        piece, rows = parts["piece"][0].as_py(), zip(parts["n"].to_pylist(), parts["data"], strict=True)
+        if piece < 0:
+            data = sum(n * np.frombuffer(d.as_buffer(), np.float64) for n, d in rows) / sum(parts["n"].to_pylist())
+        else:
+            data = predictions(sum(np.frombuffer(d.as_buffer(), np.uint32).astype(np.int64) for _, d in rows))
+        return pa.table({"piece": pa.array([piece], pa.int32()), "data": pa.array([data.tobytes()], pa.binary())})
+
+    # Each task sends whole tables, so there are fewer tasks than a plain scan has.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, docs.rdd.getNumPartitions() // 8)
+    parts = docs.select("text").coalesce(tasks).mapInArrow(learn, "piece int, n long, data binary")
+    learned = {r.piece: r.data for r in parts.groupBy("piece").applyInArrow(add, "piece int, data binary").collect()}
+    mixer = ContextMixer(vocabulary)
+    if learned:
+        mixer.weights = np.frombuffer(learned.pop(-1), np.float64).reshape(PREDICTORS, GATES).astype(np.float32)
+        mixer.tables = np.frombuffer(b"".join(learned[i] for i in range(_PIECES)), np.int8).reshape(PREDICTORS, SLOTS)
     return mixer
 
 
-def score(docs: DataFrame, held_out: Column, text: str = "text", key: str = "doc_id",
-          topic: str = "lang") -> DataFrame:
+def score(docs: DataFrame, held_out: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
     """`key`, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte of each row.
 
-    Tokens are the words and one end. The model learns from the rows that aren't `held_out`; the
-    commonest values of `topic` among these have frequencies of their own. The topic of a row that
-    is scored isn't used. n_known counts tokens seen in training, base_score is the log10
-    probability by their smoothed frequencies, score the model's. NULL counts as an empty text,
-    whose only token is its end. Repeated rows and NULL keys are rows of their own. If all rows are
-    held out, the model knows nothing and still scores. An empty table gives no rows.
+    Tokens are the words and one end. The model learns from the rows that aren't `held_out`. n_known
+    counts tokens seen in training, base_score is the log10 probability by their smoothed frequencies,
+    score the model's. NULL counts as an empty text, whose only token is its end. Repeated rows and
+    NULL keys are rows of their own. If all rows are held out, the model knows nothing and still
+    scores. An empty table gives no rows.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(topic).alias("topic"),
-                       F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).alias("text"))
-    topics = [r["topic"] for r in rows.where("NOT held_out AND topic IS NOT NULL").groupBy("topic").count()
-              .orderBy(F.desc("count"), "topic").limit(TOPICS).collect()]
-    names = ["c", *(f"c{i}" for i in range(len(topics)))]
-    within = [~F.col("held_out"), *(~F.col("held_out") & F.col("topic").eqNullSafe(t) for t in topics)]
-    counts = materialize(words_in(rows, "text", ["held_out", "topic"]).groupBy("word").agg(
-        *(F.sum(F.when(at, F.col("k")).otherwise(0)).alias(c) for c, at in zip(names, within, strict=True))), "word-counts")
-    mixer = train(counts)
-    sizes = counts.agg(*(F.coalesce(f(c), F.lit(0)) for c in names for f in (F.sum, lambda c: F.count_if(F.col(c) > 0)))).first()
-    totals, distinct = sizes[::2], sizes[1::2]
-
-    def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            spelled = 10 ** mixer.log10(frame["word"].tolist())
-            chances = {}
-            for name, n, kinds in zip(names, totals, distinct, strict=True):
-                seen = np.maximum(frame[name].to_numpy(float) - DISCOUNT, 0) + DISCOUNT * kinds * spelled
-                chances[f"p{name}"] = np.log10(np.maximum(seen / n if n else spelled, 1e-300)).astype(np.float32)
-            yield frame[["word", "c"]].assign(**chances)
-
-    chances = [f"p{c}" for c in names]
-    words = materialize(counts.mapInPandas(
-        scored, "word binary, c long, " + ", ".join(f"{p} float" for p in chances)), "word-scores")
-    k, n, kinds = F.col("k"), totals[0], distinct[0]
-    base = k * F.log10((F.col("c") + 0.5) / (n + 0.5 * (kinds + 1)))
-    told = words_in(rows, "text", ["row", "key", "held_out"], ("key", "held_out")).join(words, "word").groupBy("row").agg(
-        F.first("key", True).alias(key), F.first("held_out", True).alias("held_out"), F.sum("k").alias("n_tokens"),
-        F.sum(F.when(F.col("c") > 0, k).otherwise(0)).alias("n_known"), F.sum(base).alias("base_score"),
-        F.sum(k * (F.length("word") + 1)).alias("bytes"), *(F.sum(k * F.col(p)).alias(p) for p in chances))
-    best = F.greatest(*chances) if len(chances) > 1 else F.col(chances[0])
-    mixed = best + F.log10(sum((F.pow(F.lit(10.0), F.col(p) - best) for p in chances), F.lit(0.0)) / len(chances))
-    return told.withColumn("score", mixed).select(
-        key, "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score",
-        (-F.col("score") * math.log2(10) / F.col("bytes")).alias("bits_per_byte"))
+    rows = docs.select(F.col(key).alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).alias("text"))
+    training = rows.where("NOT held_out").select("text")
+    counts = materialize(word_counts(training), "word-counts")
+    total, kinds = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
+    common = {bytes(r.word): r.c for r in counts.orderBy(F.desc("c"), "word").limit(VOCABULARY).collect()}
+    vocabulary = Vocabulary(common or {b"": 0}, total)
+    mixer = train(training, vocabulary)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        base = np.log10((vocabulary.counts + 0.5) / (total + 0.5 * (kinds + 1)))
+        for chunk in chunks(batches):
+            texts = Texts(chunk.column("text"), vocabulary)
+            common, rare = np.flatnonzero(texts.known >= 0), np.flatnonzero(texts.known < 0)
+            known, doc, n = texts.known[common], texts.doc[common], texts.count
+            own = chunk.column("row")
+            totals = {"n_tokens": np.bincount(texts.doc, minlength=n), "n_known": np.bincount(doc, vocabulary.counts[known] > 0, n).astype(np.int64),
+                      "base_score": np.bincount(doc, base[known], n), "score": mixer.log10(texts)[0],
+                      "bytes": np.bincount(texts.doc, texts.lengths + 1, n).astype(np.int64)}
+            yield pa.RecordBatch.from_arrays(
+                [own, pa.array([b" %d" % r for r in own.to_pylist()], pa.binary()), chunk.column("key"), chunk.column("held_out"),
+                 *(pa.array(t) for t in totals.values())], ["row", "word", "key", "held_out", *totals])
+            yield pa.RecordBatch.from_arrays(
+                [own.take(pa.array(texts.doc[rare])), texts.words.take(pa.array(rare)),
+                 *(pa.nulls(len(rare), t) for t in (chunk.column("key").type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()))],
+                ["row", "word", "key", "held_out", *totals])
+
+    # A row for each text, whose `word` has a space and so is none, and one for each rare word in it.
+    kind = rows.schema["key"].dataType.simpleString()
+    told = rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        scored, f"row long, word binary, key {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double, bytes long")
+    rare = F.col("n_tokens").isNull()
+    base = F.log10((F.coalesce("c", F.lit(0)) + 0.5) / (total + 0.5 * (kinds + 1)))
+    return told.join(counts, "word", "left").groupBy("row").agg(
+        F.first("key", True).alias(key), F.first("held_out", True).alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
+        F.sum(F.when(rare, F.col("c").isNotNull().cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), F.sum(F.when(rare, base).otherwise(F.col("base_score"))).alias("base_score"),
+        F.sum("score").alias("score"), F.sum("bytes").alias("bytes")).withColumn(
+        "bits_per_byte", -F.col("score") * math.log2(10) / F.col("bytes")).drop("row", "bytes")

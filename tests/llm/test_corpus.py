@@ -174,6 +174,22 @@ def test_scores_follow_the_counts(docs):
     assert abs(one.base_score - want) < 1e-9
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    # Made-up texts in which each word calls for the next; the last two have the same words.
+    rng = random.Random(8)
+    chain = [f"w{i}" for i in range(40)]
+    text = lambda n: " ".join(w for _ in range(n) for at in [rng.randrange(36)] for w in chain[at:at + 5])
+    told = text(20)
+    mixed = " ".join(rng.sample(told.split(), 100))
+    rows = [*((i, text(20)) for i in range(300)), (1000, told), (1001, mixed), (1002, None), (1003, "unheard-of")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in scoring.score(docs, F.col("doc_id") >= 1000).collect()}
+    assert abs(got[1000].base_score - got[1001].base_score) < 1e-9
+    assert got[1000].score > 0.6 * got[1000].base_score and got[1000].score > got[1001].score + 50
+    assert (got[1002].n_tokens, got[1002].n_known) == (1, 1) and (got[1003].n_tokens, got[1003].n_known) == (2, 1)
+    assert got[1003].score < got[1002].score < 0
+
+
 def test_urls(spark):
     rules = {"net/": "block", "example.net/en/": "allow"}
     urls = ["http://A.Example.net/en/1?x", "https://example.net/de#a", "x://notnet/", "http://net", None, "no scheme",
