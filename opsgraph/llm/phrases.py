@@ -29,7 +29,7 @@ from opsgraph.session import materialize
 UNKNOWN = "und"
 PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"
 WORDS = 3
-_CHUNK = 16 << 20  # bytes of text for one automaton
+_CHUNK = 8 << 20  # bytes of text for one automaton
 _SAMPLE, _DRAWS = 1 / 16, 8  # share of texts to draw boundaries from; draws for each range
 _PART = "range int, symbols string, depths binary, arcs binary, weights binary"
 _PART_FIELDS = pa.schema([("range", pa.int32()), ("symbols", pa.string()), ("depths", pa.binary()), ("arcs", pa.binary()),
@@ -101,6 +101,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Ar
             if size >= _CHUNK * 0.9:
                 yield _joined(held)
                 held, size = [], 0
+                pa.default_memory_pool().release_unused()  # several tasks share an executor's memory
     if held:
         yield _joined(held)
 
