@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsgraph.session import checked_broadcast, materialize
+from opsgraph.session import checked_broadcast, materialize, passing_tables, prefiltered
 
 ANCHORS = ("row long, doc_id {}, at int, digest long, base int, "
            "windows array<int>, again array<boolean>, starts array<int>, stops array<int>")
@@ -124,39 +124,49 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
              pa.array(digest), pa.array(starts[begin], pa.int32()), *lists],
             ["row", "doc_id", "at", "digest", "base", "windows", "again", "starts", "stops"])
 
-    found = materialize(rows.mapInArrow(cut, ANCHORS.format(rows.schema["doc_id"].dataType.simpleString())), "text-anchors")
-    anchors = materialize(found.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-anchors")
-    # stored, as its windows are read twice and the join may shuffle those of every text
-    anchored = materialize(found.join(checked_broadcast(anchors, anchors.count()), "digest")
-                           .select("row", "digest", "at", "windows", "again"), "anchored-windows")
-    windows = (anchored.select("row", "digest", "at", F.posexplode(F.arrays_zip("windows", "again")).alias("inside", "w"))
-               .select("row", (F.col("at") + F.col("inside")).alias("at"), "inside", "w.again",
-                       F.xxhash64("digest", "w.windows").alias("window")))
-    first = materialize(windows.groupBy("window").agg(F.min("row").alias("first"), F.count("*").alias("n"))
-                        .where("n > 1").drop("n"), "repeated-windows")
-    repeated = windows.join(checked_broadcast(first, first.count()), "window").where("again OR row != first")
-    in_text = Window.partitionBy("row").orderBy("at")
-    begins = F.coalesce(F.col("at") - F.lag("at").over(in_text) > min_words, F.lit(True))
-    place = F.struct("at", "inside")
-    runs = materialize(
-        repeated.select("row", "at", "inside", "first").withColumn("begins", begins.cast("int"))
-        .withColumn("run", F.sum("begins").over(in_text)).groupBy("row", "run").agg(
-            F.min(place).alias("head"), F.max(place).alias("tail"), F.min_by("first", "at").alias("first")), "passages")
-    n = runs.count()
-    # the offsets are with the anchors of the first and the last window
-    anchor = lambda end: (F.col(f"{end}.at") - F.col(f"{end}.inside")).alias("at")
-    heads = found.select("row", "at", "doc_id", "base", "starts").join(
-        checked_broadcast(runs.select("*", anchor("head")), n), ["row", "at"]).select(
-        "row", "run", "doc_id", (F.col("base") + F.get("starts", F.col("head.inside"))).alias("start"), "first",
-        (F.col("tail.at") - F.col("head.at") + min_words).cast("long").alias("words"))
-    tails = found.select("row", "at", "base", "stops").join(
-        checked_broadcast(runs.select("row", "run", "tail", anchor("tail")), n), ["row", "at"]).select(
-        "row", "run", (F.col("base") + F.get("stops", F.col("tail.inside"))).alias("stop"))
-    names = found.where("at = 0").select(F.col("row").alias("first"), F.col("doc_id").alias("first_doc_id"))
-    spans = materialize(heads, "passage-heads").join(materialize(tails, "passage-tails"), ["row", "run"])
-    wanted = runs.select("first").distinct()
-    names = materialize(names.join(checked_broadcast(wanted, n), "first"), "passage-names")
-    return spans.join(names, "first").select("doc_id", "start", "stop", "words", "first_doc_id")
+    with passing_tables(docs.sparkSession) as keep:
+        found = materialize(rows.mapInArrow(cut, ANCHORS.format(rows.schema["doc_id"].dataType.simpleString())), "text-anchors")
+        runs = _repeated_runs(found, min_words)
+        n = runs.count()
+        # the offsets are with the anchors of the first and the last window
+        anchor = lambda end: (F.col(f"{end}.at") - F.col(f"{end}.inside")).alias("at")
+        heads = found.select("row", "at", "doc_id", "base", "starts").join(
+            checked_broadcast(runs.select("*", anchor("head")), n), ["row", "at"]).select(
+            "row", "run", "doc_id", (F.col("base") + F.get("starts", F.col("head.inside"))).alias("start"), "first",
+            (F.col("tail.at") - F.col("head.at") + min_words).cast("long").alias("words"))
+        tails = found.select("row", "at", "base", "stops").join(
+            checked_broadcast(runs.select("row", "run", "tail", anchor("tail")), n), ["row", "at"]).select(
+            "row", "run", (F.col("base") + F.get("stops", F.col("tail.inside"))).alias("stop"))
+        names = found.where("at = 0").select(F.col("row").alias("first"), F.col("doc_id").alias("first_doc_id"))
+        spans = materialize(heads, "passage-heads").join(materialize(tails, "passage-tails"), ["row", "run"])
+        wanted = runs.select("first").distinct()
+        names = materialize(names.join(checked_broadcast(wanted, n), "first"), "passage-names")
+        return keep(spans.join(names, "first").select("doc_id", "start", "stop", "words", "first_doc_id"), "repeated-passages")
+
+
+def _repeated_runs(found: DataFrame, min_words: int) -> DataFrame:
+    """(row, run, head, tail, first): the windows that a passage begins and ends with, and the row that first has it."""
+    with passing_tables(found.sparkSession) as keep:
+        several = F.col("n") > 1  # asked again of the stored tables, as only selected rows make a filter
+        anchors = materialize(found.groupBy("digest").agg(F.count("*").alias("n")).where(several), "repeated-anchors")
+        n = anchors.count()
+        # stored, as its windows are read twice and the join may shuffle those of every text
+        anchored = materialize(found.join(checked_broadcast(anchors.where(several).select("digest"), n), "digest")
+                               .select("row", "digest", "at", "windows", "again"), "anchored-windows", prefiltered(n))
+        windows = (anchored.select("row", "digest", "at", F.posexplode(F.arrays_zip("windows", "again")).alias("inside", "w"))
+                   .select("row", (F.col("at") + F.col("inside")).alias("at"), "inside", "w.again",
+                           F.xxhash64("digest", "w.windows").alias("window")))
+        first = materialize(windows.groupBy("window").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+                            .where(several), "repeated-windows")
+        n = first.count()
+        repeated = windows.join(checked_broadcast(first.where(several).drop("n"), n), "window").where("again OR row != first")
+        in_text = Window.partitionBy("row").orderBy("at")
+        begins = F.coalesce(F.col("at") - F.lag("at").over(in_text) > min_words, F.lit(True))
+        place = F.struct("at", "inside")
+        return keep(
+            repeated.select("row", "at", "inside", "first").withColumn("begins", begins.cast("int"))
+            .withColumn("run", F.sum("begins").over(in_text)).groupBy("row", "run").agg(
+                F.min(place).alias("head"), F.max(place).alias("tail"), F.min_by("first", "at").alias("first")), "passages", prefiltered(n))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
