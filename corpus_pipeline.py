@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from opsgraph.llm import decontamination, language, mixing, ngram_join, sharding
 from opsgraph.llm.queries import SHARDS
 from opsgraph.llm.text import word_count
-from opsgraph.session import checked_broadcast, materialize
+from opsgraph.session import checked_broadcast, materialize, passing_tables
 from opsgraph.tables import load
 
 
@@ -63,5 +63,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of `sf_dir`."""
     docs = load(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        with passing_tables(spark) as keep:
+            docs = keep(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs

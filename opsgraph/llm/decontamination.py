@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsgraph.llm.text import WHITE
-from opsgraph.session import checked_broadcast, materialize
+from opsgraph.session import checked_broadcast, materialize, passing_tables
 
 WINDOW = 8
 PLAIN = 4  # of a window's words are plain at least; items without such a window match by their original words
@@ -139,9 +139,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
     anchors = materialize(_rare_words(asked.withColumn("plain", plain), seen, share), "benchmark-anchors")
     suspects = materialize(seen.join(checked_broadcast(anchors, anchors.count()), "word", "left_semi")
                            .select("id").distinct(), "suspects")
-    checked = materialize(texts.join(checked_broadcast(suspects, suspects.count()), "id").dropDuplicates(["id"])
-                          .select("id", words_of(F.col("text")).alias("words")), "suspect-words")
-    checked = materialize(checked.withColumn("slots", template(F.col("words"))), "suspect-slots")
+    with passing_tables(docs.sparkSession) as keep:
+        checked = materialize(texts.join(checked_broadcast(suspects, suspects.count()), "id").dropDuplicates(["id"])
+                              .select("id", words_of(F.col("text")).alias("words")), "suspect-words")
+        checked = keep(checked.withColumn("slots", template(F.col("words"))), "suspect-slots")
     made = _windows(checked, widths).withColumn("literal", F.lit(False))
     if exact := sorted({min(r[0], WINDOW) for r in items.where("literal").select(F.size("slots")).distinct().collect()}):
         original = checked.select("id", F.transform("words", _bare).alias("slots"))
@@ -172,13 +173,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
 
 def matches(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """`docs` without the text, a row for each benchmark item that a document holds."""
-    found = materialize(contaminated(docs, benchmark, text), "contaminated")
+    with passing_tables(docs.sparkSession) as keep:
+        found = keep(contaminated(docs, benchmark, text), "contaminated")
     return (docs.withColumn("text_hash", F.xxhash64(text)).drop(text)
             .join(checked_broadcast(found, found.count()), "text_hash").drop("text_hash"))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """`docs` without the documents that hold a benchmark item."""
-    found = materialize(contaminated(docs, benchmark, text).select("text_hash").distinct(), "contaminated")
+    with passing_tables(docs.sparkSession) as keep:
+        found = keep(contaminated(docs, benchmark, text).select("text_hash").distinct(), "contaminated")
     return (docs.withColumn("text_hash", F.xxhash64(text))
             .join(checked_broadcast(found, found.count()), "text_hash", "left_anti").drop("text_hash"))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from opsgraph.llm.shingles import shingle_set
 from opsgraph.llm.text import share_of_hash
 from opsgraph.operators.graph_algorithms import component_roots
-from opsgraph.session import checked_broadcast, materialize
+from opsgraph.session import checked_broadcast, materialize, passing_tables
 
 PERCENT = 75
 
@@ -116,15 +116,16 @@ def _may_link_group(overlap: Column, size: Column, least: Column, most: Column)
 
 def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The (a, b) of `pairs` of classes whose whole shingle sets link."""
-    compared = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-                           .join(classes, "id").select("id", "key"), "compared")
-    texts = docs.select("key", "text").join(checked_broadcast(compared, compared.count()), "key")
-    sets = materialize(_shingled(texts.dropDuplicates(["id"]).select(F.col("id").alias("key"), "text")),
-                       "compared-sets")
-    side = lambda k: sets.select(F.col("key").alias(k), F.col("tokens").alias(f"{k}s"))
-    shared = F.size(F.array_intersect("as", "bs"))
-    return materialize(pairs.join(side("a"), "a").join(side("b"), "b").where(
-        shared * 100 >= (F.size("as") + F.size("bs") - shared) * PERCENT).select("a", "b"), "links")
+    with passing_tables(docs.sparkSession) as keep:
+        compared = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+                               .join(classes, "id").select("id", "key"), "compared")
+        texts = docs.select("key", "text").join(checked_broadcast(compared, compared.count()), "key")
+        sets = materialize(_shingled(texts.dropDuplicates(["id"]).select(F.col("id").alias("key"), "text")),
+                           "compared-sets")
+        side = lambda k: sets.select(F.col("key").alias(k), F.col("tokens").alias(f"{k}s"))
+        shared = F.size(F.array_intersect("as", "bs"))
+        return keep(pairs.join(side("a"), "a").join(side("b"), "b").where(
+            shared * 100 >= (F.size("as") + F.size("bs") - shared) * PERCENT).select("a", "b"), "links")
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sample: float = 0.125,
@@ -138,30 +139,31 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sa
     """
     docs = docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sized = materialize(docs.mapInArrow(
-        _heads(_common_tokens(docs, sample, most_common)),
-        f"doc_id {id_type}, key long, size long, digest binary, head array<long>")
-        .withColumn("id", F.monotonically_increasing_id()), "shingle-heads")
-    classes = materialize(sized.where("size > 0").groupBy("digest").agg(
-        F.min("id").alias("id"), F.min("key").alias("key"), F.min("size").alias("size")), "shingle-classes")
-    n = classes.count()
-    sizes = checked_broadcast(classes.select("id", "size"), n)
-    rows = sized.select("id", "head").join(checked_broadcast(classes.select("id"), n), "id").select(
-        "id", F.explode("head").alias("token"))
-    shared = rows.groupBy("token").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    heads = materialize(rows.join(shared.select("token"), "token"), "shared-heads")
-
-    links = _links(docs, classes, _near_leaders(heads, sizes))
-    links = links.unionByName(_links(docs, classes, _opened(heads, sizes, component_roots(links))))
-    roots = materialize(component_roots(links), "near-roots")
-    grouped = materialize(
-        classes.join(checked_broadcast(roots, roots.count()).withColumnRenamed("key", "id"), "id", "left")
-        .select("digest", F.coalesce("root", "id").alias("root")), "near-groups")
-    members = sized.select("doc_id", "size", "digest").join(checked_broadcast(grouped, n), "digest", "left")
-    named = materialize(members.where("root IS NOT NULL").groupBy("root").agg(
-        F.min("doc_id").alias("component_id")), "near-names")
-    return (members.join(checked_broadcast(named, named.count()), "root", "left")
-            .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+    with passing_tables(docs.sparkSession) as keep:
+        sized = materialize(docs.mapInArrow(
+            _heads(_common_tokens(docs, sample, most_common)),
+            f"doc_id {id_type}, key long, size long, digest binary, head array<long>")
+            .withColumn("id", F.monotonically_increasing_id()), "shingle-heads")
+        classes = materialize(sized.where("size > 0").groupBy("digest").agg(
+            F.min("id").alias("id"), F.min("key").alias("key"), F.min("size").alias("size")), "shingle-classes")
+        n = classes.count()
+        sizes = checked_broadcast(classes.select("id", "size"), n)
+        rows = sized.select("id", "head").join(checked_broadcast(classes.select("id"), n), "id").select(
+            "id", F.explode("head").alias("token"))
+        shared = rows.groupBy("token").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+        heads = materialize(rows.join(shared.select("token"), "token"), "shared-heads")
+
+        links = _links(docs, classes, _near_leaders(heads, sizes))
+        links = links.unionByName(_links(docs, classes, _opened(heads, sizes, component_roots(links))))
+        roots = materialize(component_roots(links), "near-roots")
+        grouped = materialize(
+            classes.join(checked_broadcast(roots, roots.count()).withColumnRenamed("key", "id"), "id", "left")
+            .select("digest", F.coalesce("root", "id").alias("root")), "near-groups")
+        members = sized.select("doc_id", "size", "digest").join(checked_broadcast(grouped, n), "digest", "left")
+        named = materialize(members.where("root IS NOT NULL").groupBy("root").agg(
+            F.min("doc_id").alias("component_id")), "near-names")
+        return keep(members.join(checked_broadcast(named, named.count()), "root", "left").select(
+            "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")), "near-duplicates")
 
 
 def _near_leaders(heads: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -184,23 +186,24 @@ def _near_leaders(heads: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def _opened(heads: DataFrame, sizes: DataFrame, roots: DataFrame) -> DataFrame:
     """(a, b) in different groups that can still link, by the token-group matrix."""
-    roots = materialize(roots.withColumnRenamed("key", "id"), "leader-groups")
-    grouped = materialize(
-        heads.join(sizes, "id").join(checked_broadcast(roots, roots.count()), "id", "left")
-        .select("id", "token", "size", F.coalesce("root", "id").alias("group")), "grouped-heads")
-    several = grouped.groupBy("token").agg(F.min("group").alias("least"), F.max("group").alias("most")).where(
-        "least < most").select("token")
-    asking = materialize(grouped.join(several, "token"), "open-heads")
-    matrix = asking.groupBy("token", F.col("group").alias("other")).agg(
-        F.min("size").alias("least"), F.max("size").alias("most"))
-    size, low, high = F.col("size"), F.ceil(F.col("size") * PERCENT / 100), F.floor(F.col("size") * 100 / PERCENT)
-    met = materialize(
-        asking.join(matrix, "token").where("other < group").groupBy("id", "size", "other")
-        .agg(F.count("*").alias("n"), F.min("least").alias("least"), F.max("most").alias("most"))
-        .where((F.col("least") <= high) & (F.col("most") >= low))
-        .where(_may_link_group(F.col("n"), size, F.greatest("least", low), F.least("most", high))).select("id", "other"), "open-groups")
-    members = asking.select("token", F.col("group").alias("other"), F.col("id").alias("b"), F.col("size").alias("size_b"))
-    return materialize(
-        asking.select("id", "token", "size").join(checked_broadcast(met, met.count()), "id")
-        .join(members, ["token", "other"]).groupBy("id", "size", "b", "size_b").agg(F.count("*").alias("n"))
-        .where(_may_link(F.col("n"), size, F.col("size_b"))).select(F.col("id").alias("a"), "b"), "open-pairs")
+    with passing_tables(heads.sparkSession) as keep:
+        roots = materialize(roots.withColumnRenamed("key", "id"), "leader-groups")
+        grouped = materialize(
+            heads.join(sizes, "id").join(checked_broadcast(roots, roots.count()), "id", "left")
+            .select("id", "token", "size", F.coalesce("root", "id").alias("group")), "grouped-heads")
+        several = grouped.groupBy("token").agg(F.min("group").alias("least"), F.max("group").alias("most")).where(
+            "least < most").select("token")
+        asking = materialize(grouped.join(several, "token"), "open-heads")
+        matrix = asking.groupBy("token", F.col("group").alias("other")).agg(
+            F.min("size").alias("least"), F.max("size").alias("most"))
+        size, low, high = F.col("size"), F.ceil(F.col("size") * PERCENT / 100), F.floor(F.col("size") * 100 / PERCENT)
+        met = materialize(
+            asking.join(matrix, "token").where("other < group").groupBy("id", "size", "other")
+            .agg(F.count("*").alias("n"), F.min("least").alias("least"), F.max("most").alias("most"))
+            .where((F.col("least") <= high) & (F.col("most") >= low))
+            .where(_may_link_group(F.col("n"), size, F.greatest("least", low), F.least("most", high))).select("id", "other"), "open-groups")
+        members = asking.select("token", F.col("group").alias("other"), F.col("id").alias("b"), F.col("size").alias("size_b"))
+        return keep(
+            asking.select("id", "token", "size").join(checked_broadcast(met, met.count()), "id")
+            .join(members, ["token", "other"]).groupBy("id", "size", "b", "size_b").agg(F.count("*").alias("n"))
+            .where(_may_link(F.col("n"), size, F.col("size_b"))).select(F.col("id").alias("a"), "b"), "open-pairs")

@@ -276,6 +276,14 @@ def test_repeated_passages_equal_all_windows(docs):
     assert got == want and len(want) > 10
 
 
+@pytest.mark.parametrize("find, left", [(passages.repeated_passages, "repeated-passages"), (ngram_join.near_duplicates, "near-duplicates")])
+def test_only_the_result_stays_on_disk(spark, docs, tmp_path, monkeypatch, find, left):
+    monkeypatch.setattr("opsgraph.session.shared_dir", lambda spark: str(tmp_path))
+    assert find(docs).count() > 0
+    folders = [p for p in (tmp_path / "opsgraph").iterdir() if any(p.glob("*.parquet"))]
+    assert [p.name.rsplit("-", 1)[0] for p in folders if not spark.read.parquet(str(p)).isEmpty()] == [left]
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
