@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsgraph.operators.graph import GRAPH_VIEWS_SQL
-from opsgraph.session import materialize, run_dir
+from opsgraph.session import materialize, prefiltered, run_dir, store_part
 
 
 def keyed_vertices(vertices: DataFrame) -> DataFrame:
@@ -85,7 +85,8 @@ def hop_distance(vertices: DataFrame, edges: DataFrame, source_id: str) -> DataF
 
     Breadth-first search: the frontier is joined to the edge list, new vertices are
     those not yet reached (anti-join), and the search ends when the frontier is empty.
-    Each hop appends its new vertices to the table of those reached.
+    Each hop appends its new vertices to the table of those reached. Only edges of the
+    frontier are shuffled, so all hops together shuffle the edge list about once.
     """
     spark = vertices.sparkSession
     keys = keyed_vertices(vertices)
@@ -94,12 +95,13 @@ def hop_distance(vertices: DataFrame, edges: DataFrame, source_id: str) -> DataF
                            .where("a != b").distinct(), "adjacent")
     path = run_dir(spark, "reached")
     frontier = keys.where(F.col("id") == F.lit(source_id)).select(F.col("key").alias("a"))
-    hop = 0
+    hop, found = 0, 1
     while True:
-        frontier.write.parquet(f"{path}/hops={hop}")
+        store_part(frontier, f"{path}/hops={hop}", prefiltered(found))
         reached = spark.read.schema("a long, hops int").parquet(path)
         newest = reached.where(F.col("hops") == hop)
-        if newest.isEmpty():
+        found = newest.count()
+        if not found:
             break
         frontier = (adjacent.join(newest.select("a"), "a").select(F.col("b").alias("a")).distinct()
                     .join(reached.select("a"), "a", "left_anti"))

@@ -4,7 +4,8 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from opsgraph.session import materialize, passing_tables, prefiltered
+from opsgraph.operators import graph_algorithms
+from opsgraph.session import materialize, passing_tables, prefiltered, session_settings
 
 
 def test_passing_tables_are_emptied_and_kept_ones_stay(spark):
@@ -33,3 +34,21 @@ def test_rows_without_a_match_are_dropped_before_the_shuffle(spark, capsys):
     assert "might_contain" in capsys.readouterr().out
     joined = materialize(large.join(few.where("n > 1"), "id"), "joined", settings)
     assert joined.count() == 100 and {k: spark.conf.get(k) for k in settings} == before
+
+
+def test_each_hop_shuffles_only_the_edges_of_its_frontier(spark, monkeypatch, capsys):
+    plans, store = [], graph_algorithms.store_part
+
+    def explained(df, path, settings):
+        with session_settings(spark, settings):
+            df.explain()
+        plans.append(capsys.readouterr().out)
+        store(df, path, settings)
+
+    monkeypatch.setattr(graph_algorithms, "store_part", explained)
+    vertices = spark.createDataFrame([(f"V:{c}", "V") for c in "abcd"], "id string, label string")
+    edges = spark.createDataFrame([("V:a", "V:b"), ("V:b", "V:c")], "src string, dst string")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        hops = {r.id: r.hops for r in graph_algorithms.hop_distance(vertices, edges, "V:a").collect()}
+    assert hops == {"V:a": 0, "V:b": 1, "V:c": 2}
+    assert len(plans) == 4 and all("might_contain" in plan for plan in plans[1:])
