@@ -13,7 +13,7 @@ from opsgraph import tables
 from opsgraph.operators import (analytics, approx, cleaning, graph, graph_algorithms, graph_ops,
                                 merge, quality, reports, unified, workforce)
 from opsgraph.plans import jobs, standings
-from opsgraph.session import materialize, run_dir
+from opsgraph.session import SMALL_TASKS, materialize, run_dir
 from opsgraph.sources import csv, graph_files, graph_store
 
 HOP_SOURCE = "Customer:Quorvanta Industries"
@@ -414,8 +414,9 @@ def unified_customer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hours_and_billing_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.hours_and_billing_by_period(_clean(spark, tables_dir, "timesheets"),
-                                                 _clean(spark, tables_dir, "invoice_terms"))
+    periods = analytics.hours_and_billing_by_period(_clean(spark, tables_dir, "timesheets"),
+                                                    _clean(spark, tables_dir, "invoice_terms"))
+    return materialize(periods, "period-totals", SMALL_TASKS)
 
 
 def project_backup_staff(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from opsgraph import queries, schemas
 from opsgraph.operators import graph_algorithms
 from opsgraph.session import materialize, passing_tables, prefiltered, session_settings
 
@@ -52,3 +53,14 @@ def test_each_hop_shuffles_only_the_edges_of_its_frontier(spark, monkeypatch, ca
         hops = {r.id: r.hops for r in graph_algorithms.hop_distance(vertices, edges, "V:a").collect()}
     assert hops == {"V:a": 0, "V:b": 1, "V:c": 2}
     assert len(plans) == 4 and all("might_contain" in plan for plan in plans[1:])
+
+
+def test_tasks_stay_small_with_few_shuffle_partitions(spark, tmp_path):
+    # Made-up timesheets. With two shuffle partitions, a task would take half of the rows.
+    spark.range(60_000).selectExpr(
+        "concat('e', id) AS Employee_Name", "'p' AS Project_Name", "concat('c', id) AS Customer_Name",
+        "1.0D AS Hours", "date_add(DATE'2024-01-01', cast(id % 300 AS int)) AS Entry_Date").write.parquet(f"{tmp_path}/timesheets.parquet")
+    spark.createDataFrame([], schemas.TABLES["invoice_terms"]).write.parquet(f"{tmp_path}/invoice_terms.parquet")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}):
+        periods = queries.hours_and_billing_by_period(spark, str(tmp_path))
+    assert periods.count() == 120_000 and len(periods.inputFiles()) > 2
