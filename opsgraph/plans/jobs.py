@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from opsgraph import schemas, tables
 from opsgraph.operators import cleaning, graph, graph_ops, reports
-from opsgraph.session import materialize
+from opsgraph.session import SMALL_TASKS, materialize, session_settings
 from opsgraph.sources import csv, graph_store, mixed_csv
 
 EXPORTS = ("projects", "invoices", "expenses", "time_entries")
@@ -34,7 +34,8 @@ def stage_cleaned(spark: SparkSession, sources: dict[str, DataFrame], stage_dir:
     staged = {}
     for name, raw in sources.items():
         path = f"{stage_dir}/{name}"
-        cleaning.clean_table(raw).write.mode("overwrite").parquet(path)
+        with session_settings(spark, SMALL_TASKS):
+            cleaning.clean_table(raw).write.mode("overwrite").parquet(path)
         staged[name] = spark.read.schema(cleaning.clean_table(raw).schema).parquet(path)
     return staged
 
@@ -42,7 +43,8 @@ def stage_cleaned(spark: SparkSession, sources: dict[str, DataFrame], stage_dir:
 def store_graph_checked(spark: SparkSession, root: str, parts: graph.GraphParts) -> DataFrame:
     """Write vertices, edges and rejects below `root` (replacing what was there),
     check the stored edges against the stored vertices, and return their counts."""
-    graph_store.write_graph(root, parts.vertices(), parts.edges(), parts.rejects)
+    with session_settings(spark, SMALL_TASKS):
+        graph_store.write_graph(root, parts.vertices(), parts.edges(), parts.rejects)
     return _check_and_count(spark, root)
 
 
@@ -173,7 +175,8 @@ def export_cleaning_job(spark: SparkSession, csv_dir: str, out_dir: str) -> Data
     for name in EXPORTS:
         raw = csv.read_export(spark, f"{csv_dir}/{name}.csv", schemas.TABLES[name])
         raw_rows = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
-        cleaning.clean_table(raw).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        with session_settings(spark, SMALL_TASKS):
+            cleaning.clean_table(raw).write.mode("overwrite").parquet(f"{out_dir}/{name}")
         stored = spark.read.parquet(f"{out_dir}/{name}")
         bad = (F.sum(F.when(F.col("Amount").isNull(), 1).otherwise(0)) if "Amount" in stored.columns
                else F.lit(0))
