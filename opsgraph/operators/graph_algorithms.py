@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsgraph.operators.graph import GRAPH_VIEWS_SQL
-from opsgraph.session import materialize, prefiltered, run_dir, store_part
+from opsgraph.session import SMALL_TASKS, materialize, prefiltered, run_dir, store_part
 
 
 def keyed_vertices(vertices: DataFrame) -> DataFrame:
     """(id, label, key): key is a long whose order is the byte order of id."""
     ordered = vertices.select("id", "label").orderBy("id")
-    return materialize(ordered.withColumn("key", F.monotonically_increasing_id()), "vertex-keys")
+    return materialize(ordered.withColumn("key", F.monotonically_increasing_id()), "vertex-keys", SMALL_TASKS)
 
 
 def keyed_edges(edges: DataFrame, keys: DataFrame) -> DataFrame:
@@ -72,9 +72,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, label, component, size): component is the least vertex id of its group."""
     keys = keyed_vertices(vertices)
-    roots = materialize(keys.join(component_roots(keyed_edges(edges, keys)), "key", "left")
+    links = materialize(keyed_edges(edges, keys), "keyed-edges", SMALL_TASKS)
+    roots = materialize(keys.join(component_roots(links), "key", "left")
                         .select("key", F.coalesce("root", "key").alias("root"), "id", "label"),
-                        "component-members")
+                        "component-members", SMALL_TASKS)
     groups = (roots.groupBy("root").agg(F.count("*").alias("size"))
               .join(keys.select(F.col("key").alias("root"), F.col("id").alias("component")), "root"))
     return roots.join(groups, "root").select("id", "label", "component", "size")
@@ -92,7 +93,7 @@ def hop_distance(vertices: DataFrame, edges: DataFrame, source_id: str) -> DataF
     keys = keyed_vertices(vertices)
     pairs = keyed_edges(edges, keys)
     adjacent = materialize(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                           .where("a != b").distinct(), "adjacent")
+                           .where("a != b").distinct(), "adjacent", SMALL_TASKS)
     path = run_dir(spark, "reached")
     frontier = keys.where(F.col("id") == F.lit(source_id)).select(F.col("key").alias("a"))
     hop, found = 0, 1

@@ -13,7 +13,7 @@ from opsgraph import tables
 from opsgraph.operators import (analytics, approx, cleaning, graph, graph_algorithms, graph_ops,
                                 merge, quality, reports, unified, workforce)
 from opsgraph.plans import jobs, standings
-from opsgraph.session import SMALL_TASKS, materialize, run_dir
+from opsgraph.session import SMALL_TASKS, materialize, run_dir, session_settings
 from opsgraph.sources import csv, graph_files, graph_store
 
 HOP_SOURCE = "Customer:Quorvanta Industries"
@@ -339,8 +339,9 @@ def graph_upsert_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stored_graph(spark, tables_dir, name):
     root = f"{run_dir(spark, name)}/graph"
-    parts = _stored_clean_graph(spark, tables_dir)
-    graph_store.write_graph(root, parts.vertices(), parts.edges(), parts.rejects)
+    with session_settings(spark, SMALL_TASKS):
+        parts = _stored_clean_graph(spark, tables_dir)
+        graph_store.write_graph(root, parts.vertices(), parts.edges(), parts.rejects)
     return root
 
 
@@ -398,7 +399,7 @@ def _stored_parts(spark, tables_dir, name):
 
 def graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     vertices, edges = _stored_parts(spark, tables_dir, "graph_components")
-    return graph_algorithms.connected_components(vertices, edges)
+    return materialize(graph_algorithms.connected_components(vertices, edges), "graph-components", SMALL_TASKS)
 
 
 def customer_hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
